@@ -368,3 +368,23 @@ def latest_contacts(outcomes: DataFrame, requests: DataFrame, validated: DataFra
         F.col("c.clean_name").alias("name"), F.col("c.masked_phone").alias("phone"),
         F.col("c.request_id").alias("last_request_id"), F.col("c.submitted_at").alias("last_submitted_at"),
     )
+
+
+def decide_requests(requests: DataFrame, catalog: DataFrame, current: DataFrame,
+                    businesses: DataFrame) -> dict[str, DataFrame]:
+    """The whole intake chain over distinct requests, each step's result by name."""
+    validated = validate_requests(requests)
+    deduped = dedupe_submissions(requests, validated)
+    accepted = accepted_requests(requests, validated, deduped)
+    resolved = resolve_selection(accepted, catalog, businesses)
+    admission = admit_bookings(admission_candidates(resolved, requests, current, businesses))
+    outcomes = request_outcomes(requests, deduped, validated, resolved, admission)
+    return {
+        "validated": validated,
+        "deduped": deduped,
+        "accepted": accepted,
+        "payloads": booking_payloads(accepted),
+        "resolved": resolved,
+        "admission": admission,
+        "outcomes": outcomes,
+    }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,15 +37,19 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Written tables and streaming checkpoints live under it, so that they
-    survive the loss of any executor.
+    survive the loss of any executor. Only a single-machine (``local``)
+    session without the setting gets a fresh folder of its own; on a cluster
+    the setting is required.
     """
-    directory = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    directory = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not directory:
-        directory = spark.conf.get("spark.checkpoint.dir", None)
-    if not directory:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="slotwise-"))
+        directory = sc.getCheckpointDir()
     return directory.rstrip("/")
 
 

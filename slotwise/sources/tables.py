@@ -19,12 +19,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
 
 
+def stream_path(path: str) -> str:
+    """A path the file stream source accepts.
+
+    The stream source needs a folder or a glob; a single ``name.parquet`` file
+    is turned into a glob that matches exactly that file.
+    """
+    if path.endswith(".parquet"):
+        return path[:-1] + "[t]"
+    return path
+
+
 def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder (or file) of one raw table as a stream, with its declared schema."""
+    """Read a folder (or a single file) of one raw table as a stream, with its declared schema."""
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(stream_path(path))
 
 
 class Tables:
