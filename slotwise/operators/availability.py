@@ -117,7 +117,7 @@ def booking_minutes(current: DataFrame) -> DataFrame:
     start = slot_minute("slot_time")
     length = F.coalesce(F.when(F.col("duration_minutes") != 0, F.col("duration_minutes")), F.lit(1))
     return current.withColumn("start_minute", start).withColumn(
-        "end_minute", F.least(start + length, F.lit(DAY_MINUTES))
+        "end_minute", F.when(start.isNotNull(), F.least(start + length, F.lit(DAY_MINUTES)))
     )
 
 

@@ -71,7 +71,8 @@ def top_reviews(approved: DataFrame, k: int = FEED_SIZE) -> DataFrame:
 def age_days(created_at: Column, as_of: dt.datetime) -> Column:
     """Whole elapsed 24-hour periods from ``created_at`` to ``as_of``, at least 0."""
     elapsed = F.unix_micros(instant(as_of)) - F.unix_micros(created_at)
-    return F.greatest(F.floor(elapsed / F.lit(MICROS_PER_DAY)), F.lit(0)).cast("bigint")
+    days = F.greatest(F.floor(elapsed / F.lit(MICROS_PER_DAY)), F.lit(0)).cast("bigint")
+    return F.when(created_at.isNotNull(), days)
 
 
 def age_label(days: Column) -> Column:

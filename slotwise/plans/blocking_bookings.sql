@@ -9,7 +9,8 @@ h AS (
          END AS start_minute
   FROM cur c LEFT JOIN businesses b USING (business_id))
 SELECT booking_id, business_id, booking_date, start_minute,
-       CAST(least(start_minute + coalesce(nullif(duration_minutes, 0), 1), 1440) AS INTEGER) AS end_minute, status
+       CASE WHEN start_minute IS NOT NULL
+            THEN CAST(least(start_minute + coalesce(nullif(duration_minutes, 0), 1), 1440) AS INTEGER) END AS end_minute, status
 FROM h
 WHERE status = 'confirmed'
    OR (status = 'pending' AND TIMESTAMPTZ '2024-03-12 17:00:00+00' < created_at + to_minutes(CAST(hold AS BIGINT)))

@@ -67,7 +67,7 @@ def write_bookings(spark: SparkSession, root: str, out: str | None = None) -> Da
     data = BookingData(spark, root)
     rows = ops.stored_bookings(data.outcomes, data.requests, data.payloads, data.resolved)
     path = out or f"{run_dir(spark, 'bookings')}/bookings"
-    write_partitioned(rows, path, ["booking_date"])
+    write_partitioned(rows, path, ["booking_date"], replace_partitions=True)
     return read_partitioned(spark, path, STORED_BOOKING_SCHEMA)
 
 

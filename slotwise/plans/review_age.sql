@@ -1,7 +1,9 @@
 -- Whole elapsed days from creation to 2024-03-12 17:00 UTC, with the Portuguese age label.
 WITH d AS (
   SELECT review_id,
-         CAST(greatest(floor((epoch_us(TIMESTAMPTZ '2024-03-12 17:00:00+00') - epoch_us(created_at)) / 86400000000.0), 0) AS BIGINT) AS days
+         CASE WHEN created_at IS NOT NULL THEN
+           CAST(greatest(floor((epoch_us(TIMESTAMPTZ '2024-03-12 17:00:00+00') - epoch_us(created_at)) / 86400000000.0), 0) AS BIGINT)
+         END AS days
   FROM reviews)
 SELECT review_id, days,
   CASE WHEN days IS NULL THEN 'recentemente'

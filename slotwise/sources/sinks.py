@@ -14,16 +14,31 @@ from pyspark.sql import types as T
 RECORD_SEPARATOR = "\u001e"
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
+def _writer(df: DataFrame, replace_partitions: bool):
+    writer = df.write
+    if replace_partitions:
+        return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    return writer.mode("errorifexists")
+
+
+def _clustered(df: DataFrame, partition_cols: list[str]) -> DataFrame:
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(parallelism, 1), *partition_cols)
+
+
+def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet",
+                      replace_partitions: bool = False) -> None:
     """Write ``df`` under ``path`` partitioned by ``partition_cols``.
 
     Rows are clustered by the partition columns first, so every partition
-    folder receives few files instead of one per upstream task.
+    folder receives one file instead of one per upstream task. The cluster
+    count is fixed to the session's parallelism so that adaptive execution
+    does not fold a small result into one task that then writes every folder
+    alone. With ``replace_partitions`` the written partitions replace those
+    already under ``path`` (others stay); otherwise ``path`` must not exist yet.
     """
     (
-        df.repartition(*partition_cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        _writer(_clustered(df, partition_cols), replace_partitions)
         .partitionBy(*partition_cols)
         .format(fmt)
         .save(path)
@@ -39,17 +54,16 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def write_text_documents(df: DataFrame, text_col: str, path: str, partition_cols: list[str]) -> None:
+def write_text_documents(df: DataFrame, text_col: str, path: str, partition_cols: list[str],
+                         replace_partitions: bool = False) -> None:
     """Write one text document per row, grouped in one folder per partition value.
 
     Documents may contain line breaks, so records are separated by the ASCII
     record separator instead of a newline.
     """
+    rows = _clustered(df.select(*partition_cols, F.col(text_col).alias("value")), partition_cols)
     (
-        df.select(*partition_cols, F.col(text_col).alias("value"))
-        .repartition(*partition_cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        _writer(rows, replace_partitions)
         .option("lineSep", RECORD_SEPARATOR)
         .partitionBy(*partition_cols)
         .text(path)
