@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwise.functions.calendar import (
-    SLOT_TEMPLATE,
     is_past_slot,
     local_date,
     local_minute,
@@ -61,7 +60,7 @@ def slots_with_fallback(answered: DataFrame, businesses: DataFrame) -> DataFrame
     rows = answered.join(zones, "business_id", "left")
     zone = zone_or_default("timezone")
     now_date, now_minute = local_date("responded_at", zone), local_minute("responded_at", zone)
-    fallback = (F.col("failed") == F.lit(True)) | F.col("service_id").isNull()
+    fallback = F.coalesce(F.col("failed"), F.lit(False)) | F.col("service_id").isNull()
     template_left = F.filter(
         template_array(), lambda t: ~is_past_slot(F.col("booking_date"), slot_minute(t), now_date, now_minute)
     )
