@@ -102,7 +102,8 @@ def normalize_services(active: DataFrame, seed: DataFrame, matches: DataFrame |
         active.join(matches.select("service_id", "seed_id"), "service_id", "left")
         .join(_seed_values(seed), "seed_id", "left")
     )
-    m = normalized_minutes(F.col("duration_minutes"), F.col("seed_duration"))
+    joined = joined.withColumn("m", normalized_minutes(F.col("duration_minutes"), F.col("seed_duration")))
+    m = F.col("m")
     duration = (
         F.when(m > 0, F.concat(minutes_text(m), F.lit(" min")))
         .when(~is_blank("seed_duration"), F.col("seed_duration"))

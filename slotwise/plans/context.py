@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from slotwise.operators import availability, bookings, catalog, lookups, reviews, sessions
-from slotwise.session import prepare
+from slotwise.session import prepare, shared_dir
 from slotwise.sources import Tables
 
 # The instant at which published catalogs, free slots, feeds and exports are valued.
@@ -29,11 +29,26 @@ class BookingData:
         self.as_of = as_of
         self.t = Tables(spark, root)
 
+    def materialize(self, df: DataFrame) -> DataFrame:
+        """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+        Used for intermediates that several branches of one job read, so the
+        raw table behind them is scanned and shuffled once, and a lost
+        executor does not force recomputing them from the raw tables.
+        """
+        shared_dir(self.spark)
+        return df.checkpoint(eager=True)
+
     # catalog -------------------------------------------------------------
     @cached_property
     def catalog(self) -> DataFrame:
         return catalog.build_catalog(self.t.businesses, self.t.services, self.t.seed_services)
 
+    @cached_property
+    def stored_catalog(self) -> DataFrame:
+        """The catalog, computed once for jobs that join it several times."""
+        return self.materialize(self.catalog)
+
     @cached_property
     def active_services(self) -> DataFrame:
         return catalog.scan_services(self.t.services)
@@ -73,7 +88,8 @@ class BookingData:
     # booking requests --------------------------------------------------------
     @cached_property
     def requests(self) -> DataFrame:
-        return bookings.distinct_requests(self.t.booking_requests)
+        """Distinct requests, computed once: every step of the intake chain reads them."""
+        return self.materialize(bookings.distinct_requests(self.t.booking_requests))
 
     @cached_property
     def validated(self) -> DataFrame:
@@ -93,7 +109,7 @@ class BookingData:
 
     @cached_property
     def resolved(self) -> DataFrame:
-        return bookings.resolve_selection(self.accepted, self.catalog, self.t.businesses)
+        return bookings.resolve_selection(self.accepted, self.stored_catalog, self.t.businesses)
 
     @cached_property
     def admission(self) -> DataFrame:
@@ -102,7 +118,9 @@ class BookingData:
 
     @cached_property
     def outcomes(self) -> DataFrame:
-        return bookings.request_outcomes(self.requests, self.deduped, self.validated, self.resolved, self.admission)
+        return self.materialize(
+            bookings.request_outcomes(self.requests, self.deduped, self.validated, self.resolved, self.admission)
+        )
 
     @cached_property
     def admitted(self) -> DataFrame:
