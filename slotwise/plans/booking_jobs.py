@@ -93,3 +93,18 @@ def popular_slot_times(spark: SparkSession, root: str) -> DataFrame:
 def latest_contacts(spark: SparkSession, root: str) -> DataFrame:
     data = BookingData(spark, root)
     return ops.latest_contacts(data.outcomes, data.requests, data.validated)
+
+
+def category_demand(spark: SparkSession, root: str) -> DataFrame:
+    data = BookingData(spark, root)
+    return metrics.category_demand(data.outcomes, data.requests, data.stored_catalog)
+
+
+def booking_lead_time(spark: SparkSession, root: str) -> DataFrame:
+    data = BookingData(spark, root)
+    return metrics.booking_lead_time(data.outcomes, data.requests, data.t.businesses)
+
+
+def seed_fallback_coverage(spark: SparkSession, root: str) -> DataFrame:
+    data = BookingData(spark, root)
+    return metrics.seed_fallback_coverage(data.t.businesses, data.t.services, data.t.reviews)

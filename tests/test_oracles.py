@@ -33,6 +33,7 @@ JOBS = {
     "slots_with_fallback": session_jobs.slots_with_fallback,
     "drop_past_slots": availability_jobs.drop_past_slots,
     "slot_occupancy": availability_jobs.slot_occupancy,
+    "seed_fallback_coverage": booking_jobs.seed_fallback_coverage,
 }
 
 

@@ -85,3 +85,46 @@ def test_results_do_not_depend_on_partitioning(spark, data):
         assert {r.request_id: r.status for r in again.outcomes.collect()} == base
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_category_demand(spark, data):
+    from slotwise.operators import metrics
+
+    status = plain.outcomes(data.root)
+    categories = {(c["business_id"], c["service_id"]): c["category"] for c in plain.catalog(data.root)}
+    expected = collections.defaultdict(lambda: [0, 0, 0])
+    for r in {r["request_id"]: r for r in plain.load(data.root, "booking_requests")}.values():
+        key = (r["business_id"], r["service_id"])
+        if key in categories:
+            counts = expected[(r["business_id"], categories[key])]
+            counts[0] += 1
+            counts[1] += status[r["request_id"]] == "admitted"
+            counts[2] += status[r["request_id"]] == "conflict"
+    ours = {(r.business_id, r.category): [r.n_requests, r.n_admitted, r.n_conflicts]
+            for r in metrics.category_demand(data.outcomes, data.requests, data.catalog).collect()}
+    assert ours == dict(expected)
+
+
+def test_booking_lead_time(spark, data):
+    from slotwise.operators import metrics
+
+    status = plain.outcomes(data.root)
+    zones = {b["business_id"]: b["timezone"] for b in plain.load(data.root, "businesses")}
+    leads = collections.defaultdict(list)
+    for r in {r["request_id"]: r for r in plain.load(data.root, "booking_requests")}.values():
+        if status[r["request_id"]] == "admitted":
+            today = plain.local(r["submitted_at"], zones.get(r["business_id"])).date()
+            leads[r["business_id"]].append((r["booking_date"] - today).days)
+
+    def quantile(values, q):
+        ordered = sorted(values)
+        need = q * len(ordered)
+        return next(v for i, v in enumerate(ordered, start=1) if i >= need)
+
+    ours = {r.business_id: r for r in metrics.booking_lead_time(data.outcomes, data.requests, data.t.businesses).collect()}
+    assert set(ours) == set(leads)
+    for business, values in leads.items():
+        row = ours[business]
+        assert row.n_admitted == len(values) and row.max_days == max(values)
+        assert abs(row.mean_days - sum(values) / len(values)) < 1e-9
+        assert (row.p50_days, row.p90_days) == (quantile(values, 0.5), quantile(values, 0.9))
