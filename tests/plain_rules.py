@@ -297,3 +297,84 @@ def session_states(data_dir: str) -> dict[int, dict]:
         st["n_events"] = len(rows)
         out[sid] = st
     return out
+
+
+def review_feed(data_dir: str, as_of: dt.datetime, k: int = 29) -> list[dict]:
+    """Each business's published review feed, one review at a time."""
+    businesses = load(data_dir, "businesses")
+    titles = {s["service_id"]: s["title"] for s in load(data_dir, "services")}
+    seeds = sorted(load(data_dir, "seed_reviews"), key=lambda z: z["pos"])
+    approved: dict[int, list[dict]] = {}
+    for r in load(data_dir, "reviews"):
+        if r["status"] == "approved":
+            approved.setdefault(r["business_id"], []).append(r)
+    out = []
+    for b in businesses:
+        rows = approved.get(b["business_id"], [])
+        if rows:
+            def key(r):
+                featured = {None: 0, True: 1, False: 2}[r["is_featured"]]
+                created = r["created_at"]
+                return (featured, created is not None, -(created.timestamp() if created else 0), r["review_id"])
+            for pos, r in enumerate(sorted(rows, key=key)[:k], start=1):
+                title = titles.get(r["service_id"]) if r["service_id"] is not None else None
+                title = title if title is not None else ""
+                if r["created_at"] is None:
+                    label = "recentemente"
+                else:
+                    days = max(math.floor((as_of - r["created_at"]).total_seconds() / 86400), 0)
+                    if days == 0:
+                        label = "hoje"
+                    elif days == 1:
+                        label = "ontem"
+                    elif days < 30:
+                        label = f"há {days} dias"
+                    elif days < 365:
+                        label = "há 1 mês" if days // 30 == 1 else f"há {days // 30} meses"
+                    else:
+                        label = "há 1 ano" if days // 365 == 1 else f"há {days // 365} anos"
+                out.append(dict(
+                    business_id=b["business_id"], pos=pos, review_id=r["review_id"],
+                    name="Cliente" if blank(r["public_name"]) else clean(r["public_name"]),
+                    meta=title if title != "" else "Avaliação verificada", time=label,
+                    rating=5 if r["rating"] in (None, 0) else r["rating"],
+                    text="Avaliação 5 estrelas sem comentário público." if blank(r["comment"]) else clean(r["comment"]),
+                    owner_reply=clean(r["admin_reply"]), from_seed=False,
+                ))
+        else:
+            for z in seeds:
+                out.append(dict(business_id=b["business_id"], pos=z["pos"] + 1, review_id=None, name=z["name"],
+                                meta=z["meta"], time=z["time"], rating=z["rating"], text=z["text"],
+                                owner_reply=z["owner_reply"], from_seed=True))
+    return out
+
+
+def session_flags(data_dir: str) -> dict[int, dict]:
+    """Per session: its business and whether a service, date and time selection took effect, and success."""
+    businesses = {b["business_id"]: b for b in load(data_dir, "businesses")}
+    services = {(c["business_id"], c["service_id"]) for c in catalog(data_dir)}
+    events = {}
+    for e in load(data_dir, "session_events"):
+        events.setdefault(e["event_id"], e)
+    by_session: dict[int, list[dict]] = {}
+    for e in events.values():
+        by_session.setdefault(e["session_id"], []).append(e)
+    out = {}
+    for sid, rows in by_session.items():
+        rows.sort(key=lambda e: (e["ts"], e["event_id"]))
+        zone = businesses.get(rows[0]["business_id"], {}).get("timezone")
+        days = open_days(local(rows[0]["ts"], zone).date())
+        flags = dict(business_id=min(e["business_id"] for e in rows), s=False, d=False, t=False, ok=False)
+        for e in rows:
+            a, arg = e["action"], e["arg"]
+            if a == "select_service" and arg is not None and re.fullmatch(r"-?[0-9]+", arg) \
+                    and str(int(arg)) == arg and (e["business_id"], int(arg)) in services:
+                flags["s"] = True
+            elif a == "select_date" and arg is not None and re.fullmatch(r"[0-9]+", arg) and int(arg) < len(days):
+                flags["d"] = True
+            elif a == "select_time" and not blank(arg):
+                flags["t"] = True
+            elif a == "booking_succeeded":
+                flags["ok"] = True
+        out[sid] = flags
+    return out
