@@ -9,7 +9,6 @@ from slotwise.operators import availability as ops
 from slotwise.plans.context import BookingData
 from slotwise.schemas import BOOKINGS
 from slotwise.session import run_dir
-from slotwise.sources import read_partitioned, write_partitioned
 
 FREE_SLOT_SCHEMA = T.StructType([
     T.StructField("business_id", T.LongType()),
@@ -23,8 +22,7 @@ def publish_free_slots(spark: SparkSession, root: str, out: str | None = None) -
     """Free start times of every catalog service and open day, written per business and date."""
     data = BookingData(spark, root)
     path = out or f"{run_dir(spark, 'free-slots')}/free_slots"
-    write_partitioned(data.free_slots.select(*FREE_SLOT_SCHEMA.fieldNames()), path, ["business_id", "booking_date"])
-    return read_partitioned(spark, path, FREE_SLOT_SCHEMA)
+    return data.publish(data.free_slots.select(*FREE_SLOT_SCHEMA.fieldNames()), path, ["business_id", "booking_date"])
 
 
 def booking_calendar(spark: SparkSession, root: str) -> DataFrame:

@@ -3,37 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from slotwise.operators import catalog as ops
 from slotwise.plans.context import BookingData
 from slotwise.session import run_dir
-from slotwise.sources import read_partitioned, write_partitioned
-
-CATALOG_SCHEMA = T.StructType([
-    T.StructField("business_id", T.LongType()),
-    T.StructField("service_id", T.LongType()),
-    T.StructField("pos", T.IntegerType()),
-    T.StructField("title", T.StringType()),
-    T.StructField("price", T.DecimalType(12, 2)),
-    T.StructField("duration", T.StringType()),
-    T.StructField("description", T.StringType()),
-    T.StructField("category", T.StringType()),
-    T.StructField("icon", T.StringType()),
-    T.StructField("popular", T.BooleanType()),
-    T.StructField("media", T.ArrayType(T.StringType())),
-    T.StructField("from_seed", T.BooleanType()),
-])
 
 DEFAULT_CATEGORY_CHOICE = "Cabelo"
 
 
 def publish_catalog(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Build every business's catalog, write it partitioned by business, and read it back."""
+    """Build every business's catalog, write it partitioned by business, and return it."""
     data = BookingData(spark, root)
     path = out or f"{run_dir(spark, 'catalog')}/catalog"
-    write_partitioned(data.catalog, path, ["business_id"])
-    return read_partitioned(spark, path, CATALOG_SCHEMA)
+    return data.publish(data.catalog, path, ["business_id"])
 
 
 def scan_services(spark: SparkSession, root: str) -> DataFrame:

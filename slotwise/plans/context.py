@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotwise.operators import availability, bookings, catalog, lookups, reviews, sessions
 from slotwise.session import prepare, shared_dir
-from slotwise.sources import Tables
+from slotwise.sources import Tables, write_partitioned
 
 # The instant at which published catalogs, free slots, feeds and exports are valued.
 DEFAULT_AS_OF = dt.datetime(2024, 3, 12, 17, 0, 0, tzinfo=dt.timezone.utc)
@@ -39,6 +39,16 @@ class BookingData:
         shared_dir(self.spark)
         return df.checkpoint(eager=True)
 
+    def publish(self, df: DataFrame, path: str, partition_cols: list[str]) -> DataFrame:
+        """Compute ``df`` once, write it under ``path`` partitioned by ``partition_cols``, return it.
+
+        The returned rows are the materialized copy that was written, so
+        callers neither recompute the job nor list every partition folder.
+        """
+        stored = self.materialize(df)
+        write_partitioned(stored, path, partition_cols)
+        return stored
+
     # catalog -------------------------------------------------------------
     @cached_property
     def catalog(self) -> DataFrame:

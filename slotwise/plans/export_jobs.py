@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from slotwise.operators import exports as ops
 from slotwise.plans.context import BookingData
 from slotwise.session import run_dir
-from slotwise.sources import read_text_documents, write_partitioned, write_text_documents
+from slotwise.sources import read_text_documents, write_text_documents
 
 
 def _appointments(data: BookingData) -> DataFrame:
@@ -26,12 +26,7 @@ def export_confirmations(spark: SparkSession, root: str, out: str | None = None,
     outbox = ops.confirmation_outbox(data.admitted, data.requests, data.resolved, data.validated,
                                      data.t.businesses, template)
     path = out or f"{run_dir(spark, 'outbox')}/outbox"
-    write_partitioned(outbox, path, ["business_id"])
-    return (
-        spark.read.schema("request_id bigint, summary string, message string, chat_link string, business_id bigint")
-        .parquet(path)
-        .select("request_id", "business_id", "summary", "message", "chat_link")
-    )
+    return data.publish(outbox, path, ["business_id"])
 
 
 def calendar_links(spark: SparkSession, root: str) -> DataFrame:

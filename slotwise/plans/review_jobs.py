@@ -3,33 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from slotwise.operators import reviews as ops
 from slotwise.plans.context import BookingData
 from slotwise.session import run_dir
-from slotwise.sources import read_partitioned, write_partitioned
-
-FEED_SCHEMA = T.StructType([
-    T.StructField("business_id", T.LongType()),
-    T.StructField("pos", T.IntegerType()),
-    T.StructField("review_id", T.LongType()),
-    T.StructField("name", T.StringType()),
-    T.StructField("meta", T.StringType()),
-    T.StructField("time", T.StringType()),
-    T.StructField("rating", T.IntegerType()),
-    T.StructField("text", T.StringType()),
-    T.StructField("owner_reply", T.StringType()),
-    T.StructField("from_seed", T.BooleanType()),
-])
 
 
 def publish_review_feed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Build every business's review feed, write it partitioned by business, and read it back."""
+    """Build every business's review feed, write it partitioned by business, and return it."""
     data = BookingData(spark, root)
     path = out or f"{run_dir(spark, 'review-feed')}/feed"
-    write_partitioned(data.review_feed, path, ["business_id"])
-    return read_partitioned(spark, path, FEED_SCHEMA)
+    return data.publish(data.review_feed, path, ["business_id"])
 
 
 def scan_reviews(spark: SparkSession, root: str) -> DataFrame:
