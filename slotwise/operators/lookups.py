@@ -132,6 +132,7 @@ def unoffered_time_selections(events: DataFrame, displayed: DataFrame, lookups:
         F.lit(None).cast("string").alias("slot_time"),
         F.lit(None).cast("bigint").alias("business_id"),
         F.lit(0).alias("kind_order"),
+        F.col("request_seq").alias("seq"),
     )
     picks = events.where((F.col("action") == "select_time") & F.col("arg").isNotNull() & (F.col("arg") != "")).select(
         "session_id",
@@ -141,8 +142,9 @@ def unoffered_time_selections(events: DataFrame, displayed: DataFrame, lookups:
         F.col("arg").alias("slot_time"),
         "business_id",
         F.lit(1).alias("kind_order"),
+        F.lit(None).cast("bigint").alias("seq"),
     )
-    timeline = Window.partitionBy("session_id").orderBy("at", "kind_order", "event_id").rowsBetween(
+    timeline = Window.partitionBy("session_id").orderBy("at", "kind_order", "seq", "event_id").rowsBetween(
         Window.unboundedPreceding, 0
     )
     merged = shown.unionByName(picks).withColumn("page", F.last("answer", ignorenulls=True).over(timeline))
