@@ -4,8 +4,9 @@ A session's final state is rebuilt without replaying events one by one: every
 event is turned into *writes* of the fields it changes (step, category,
 service, date, time), and each field's final value is the one written by its
 last writer in ``(ts, event_id)`` order. That is a ``max_by`` per field, a
-partial aggregate Spark combines map-side, so late and out-of-order events
-need no sorting and the same rule serves the streaming form.
+partial aggregate Spark combines map-side and keeps in a streaming state
+store, so late and out-of-order events need no sorting and the batch and
+streaming forms share one definition.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ DETAILS_STEP = "service-details"
 SUCCESS_STEP = "3"
 CONFLICT_STEP = "1"
 LATE_AFTER_SECONDS = 600
+# A 20-day horizon without Sundays and Mondays always keeps at least 14 open days.
+SURE_DAYS = 14
 
 STATE_COLUMNS = [
     "session_id", "business_id", "client_id", "step", "category", "service_id", "booking_date",
@@ -75,50 +78,89 @@ def annotate_events(events: DataFrame, catalog: DataFrame, businesses: DataFrame
     return rows
 
 
+def event_writes(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each event with the field writes it makes, before the session's calendar is known.
+
+    A session's calendar depends on its first event, which a stream may see
+    late. It always holds 14 or 15 open days, so a date index up to 13 is
+    valid in any case, while index 14 is valid only with 15 open days; the two
+    are kept apart and resolved once the first event is known.
+    """
+    services = catalog.select(
+        "business_id", F.col("service_id").cast("string").alias("arg"), F.col("service_id").alias("known_service")
+    )
+    rows = events.join(services, ["business_id", "arg"], "left")
+    action, arg = F.col("action"), F.col("arg")
+    index = F.when(arg.rlike("^[0-9]+$"), arg.try_cast("int"))
+    return rows.select(
+        "event_id", "session_id", "client_id", "business_id", "ts", "arg",
+        F.struct("ts", "event_id").alias("ord"),
+        ((action == "select_service") & F.col("known_service").isNotNull()).alias("service_ok"),
+        ((action == "select_date") & (index <= SURE_DAYS - 1)).alias("date_sure"),
+        ((action == "select_date") & (index == SURE_DAYS)).alias("date_last"),
+        index.alias("day_index"),
+        ((action == "select_time") & _nonblank(arg)).alias("time_ok"),
+        ((action == "set_category") & _nonblank(arg)).alias("category_ok"),
+        ((action == "go_to_step") & _nonblank(arg)).alias("step_ok"),
+        (action == "booking_succeeded").alias("succeeded"),
+        (action == "booking_conflicted").alias("conflicted"),
+        (action == "reset").alias("reset"),
+        F.col("known_service"),
+    )
+
+
 def _last_write(writes: Column, value: Column) -> Column:
-    """Value written by the last event that writes the field; null when none did."""
-    return F.max_by(F.when(writes, F.struct(value.alias("v"))), F.when(writes, F.col("ord")))
+    """Value and order of the last event that writes the field; null when none did."""
+    return F.max_by(F.when(writes, F.struct(value.alias("v"), F.col("ord").alias("ord"))), F.when(writes, F.col("ord")))
 
 
-def field_writes(annotated: DataFrame) -> list[Column]:
-    """Per-field last-write aggregates over annotated events."""
-    svc, dte, tme = F.col("service_ok"), F.col("date_ok"), F.col("time_ok")
+def state_aggregates() -> list[Column]:
+    """Per-session partial aggregates of the field writes; all combine map-side and in state stores."""
+    svc, sure, last, tme = F.col("service_ok"), F.col("date_sure"), F.col("date_last"), F.col("time_ok")
     cat, stp = F.col("category_ok"), F.col("step_ok")
     ok, bad, rst = F.col("succeeded"), F.col("conflicted"), F.col("reset")
-    null_str, null_long, null_date = F.lit(None).cast("string"), F.lit(None).cast("bigint"), F.lit(None).cast("date")
+    null_str, null_long, null_int = F.lit(None).cast("string"), F.lit(None).cast("bigint"), F.lit(None).cast("int")
     step_value = (
         F.when(svc, F.lit(DETAILS_STEP)).when(stp, F.col("arg")).when(ok, F.lit(SUCCESS_STEP))
         .when(bad, F.lit(CONFLICT_STEP)).otherwise(F.lit(INITIAL_STEP))
     )
     return [
+        F.min("business_id").alias("business_id"),
+        F.min("client_id").alias("client_id"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.count(F.lit(1)).alias("n_events"),
         _last_write(svc | stp | ok | bad | rst, step_value).alias("w_step"),
         _last_write(cat | rst, F.when(cat, F.col("arg")).otherwise(F.lit(INITIAL_CATEGORY))).alias("w_category"),
         _last_write(svc | rst, F.when(svc, F.col("known_service")).otherwise(null_long)).alias("w_service"),
-        _last_write(svc | dte | rst, F.when(dte, F.col("chosen_date")).otherwise(null_date)).alias("w_date"),
-        _last_write(svc | dte | tme | bad | rst, F.when(tme, F.col("arg")).otherwise(null_str)).alias("w_time"),
+        _last_write(svc | sure | rst, F.when(sure, F.col("day_index")).otherwise(null_int)).alias("w_date"),
+        F.max(F.when(last, F.col("ord"))).alias("w_last_day"),
+        _last_write(svc | sure | tme | bad | rst, F.when(tme, F.col("arg")).otherwise(null_str)).alias("w_time"),
     ]
 
 
-def session_state(annotated: DataFrame) -> DataFrame:
-    """Final selection, step and readiness of every session."""
-    agg = annotated.groupBy("session_id").agg(
-        F.min("business_id").alias("business_id"),
-        F.min("client_id").alias("client_id"),
-        *field_writes(annotated),
-        F.count(F.lit(1)).alias("n_events"),
-        F.max("ts").alias("last_ts"),
-    )
-    return finish_state(agg)
+def session_partials(writes: DataFrame) -> DataFrame:
+    return writes.groupBy("session_id").agg(*state_aggregates())
 
 
-def finish_state(agg: DataFrame) -> DataFrame:
-    state = agg.select(
+def resolve_state(partials: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Final state from the per-session aggregates, with dates from the first event's calendar."""
+    zones = businesses.select("business_id", F.col("timezone"))
+    rows = partials.join(zones, "business_id", "left")
+    days = open_days(local_date("first_ts", zone_or_default("timezone")))
+    last_day_wins = (F.size(days) > SURE_DAYS) & F.col("w_last_day").isNotNull()
+    date_from_last = last_day_wins & (F.col("w_date").isNull() | (F.col("w_last_day") > F.col("w_date.ord")))
+    time_cleared = last_day_wins & (F.col("w_time").isNull() | (F.col("w_last_day") > F.col("w_time.ord")))
+    booking_date = F.when(date_from_last, F.element_at(days, SURE_DAYS + 1)).otherwise(
+        F.element_at(days, F.col("w_date.v") + 1)
+    )
+    state = rows.select(
         "session_id", "business_id", "client_id",
         F.coalesce(F.col("w_step.v"), F.lit(INITIAL_STEP)).alias("step"),
         F.when(F.col("w_category").isNull(), F.lit(INITIAL_CATEGORY)).otherwise(F.col("w_category.v")).alias("category"),
         F.col("w_service.v").alias("service_id"),
-        F.col("w_date.v").alias("booking_date"),
-        F.col("w_time.v").alias("slot_time"),
+        booking_date.alias("booking_date"),
+        F.when(time_cleared, F.lit(None).cast("string")).otherwise(F.col("w_time.v")).alias("slot_time"),
         F.col("n_events").cast("bigint").alias("n_events"),
         "last_ts",
     )
@@ -128,6 +170,11 @@ def finish_state(agg: DataFrame) -> DataFrame:
     ).select(*STATE_COLUMNS)
 
 
+def session_state(events: DataFrame, catalog: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Final selection, step and readiness of every session, from its distinct events."""
+    return resolve_state(session_partials(event_writes(events, catalog)), businesses)
+
+
 def booking_funnel(annotated: DataFrame) -> DataFrame:
     """Per business: sessions, and sessions whose service, date and time selections took effect."""
     per_session = annotated.groupBy("session_id").agg(

@@ -147,7 +147,7 @@ class BookingData:
 
     @cached_property
     def session_states(self) -> DataFrame:
-        return sessions.session_state(self.annotated_events)
+        return sessions.session_state(self.events, self.catalog, self.t.businesses)
 
     @cached_property
     def lookups(self) -> DataFrame:

@@ -12,10 +12,13 @@ Two patterns are used:
   :func:`active_sessions_stream`) are native streaming aggregations: repeats
   are dropped with a watermarked de-duplication and per-session counts per
   window are kept in the state store, updated as late rows arrive.
-* Order-dependent jobs (session replay, slot-lookup replay, intake and
-  contacts) append their input to a log and re-derive only the keys a
-  micro-batch touches (:class:`~slotwise.streaming.versioned.KeyedRecompute`),
-  so their final tables equal the batch results whatever the arrival order.
+* Session replay is a native streaming aggregation too: each session's
+  per-field last writes are mergeable aggregates kept in the state store.
+* Order-dependent jobs whose rows can change each other's result (slot-lookup
+  replay, intake and contacts) append their input to a log and re-derive only
+  the keys a micro-batch touches
+  (:class:`~slotwise.streaming.versioned.KeyedRecompute`), so their final
+  tables equal the batch results whatever the arrival order.
 """
 
 from __future__ import annotations
@@ -183,19 +186,35 @@ SESSION_STATE_SCHEMA = T.StructType([
 
 
 def replay_sessions(spark: SparkSession, root: str, source: str | None = None, work: str | None = None,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Session states from the interaction stream, upserted per session_id."""
+                    max_files_per_trigger: int | None = None, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """Session states from the interaction stream, upserted per session_id.
+
+    Repeated deliveries are dropped by ``event_id`` under a watermark on the
+    arrival time; each session's per-field last writes are then kept in the
+    state store by a streaming aggregation, so events may arrive in any order.
+    Every micro-batch writes the sessions it updated; the current table is the
+    latest version of each session, resolved against its calendar.
+    """
     run = _run(spark, root, "session_events", "session-replay", source, work, max_files_per_trigger)
     businesses = read_table(spark, root, "businesses")
     catalog = build_catalog(businesses, read_table(spark, root, "services"), read_table(spark, root, "seed_services"))
-
-    def compute(log: DataFrame, keys: DataFrame) -> DataFrame:
-        touched = log.join(keys, "session_id", "left_semi")
-        return sessions.session_state(sessions.annotate_events(touched, catalog, businesses))
-
-    handler = KeyedRecompute(run.work, schemas.SESSION_EVENTS, ["event_id"], ["session_id"], compute, ["session_id"])
-    _recompute_job(spark, run, "session_events", handler)
-    return handler.current(spark, SESSION_STATE_SCHEMA)
+    stream = read_stream(spark, run.source, "session_events", run.max_files_per_trigger)
+    deduped = stream.withWatermark("ingested_at", lateness).dropDuplicates(["event_id", "ingested_at"])
+    partials = sessions.session_partials(sessions.event_writes(deduped, catalog))
+    out = f"{run.work}/sessions"
+    query = (
+        partials.writeStream.outputMode("update")
+        .foreachBatch(lambda df, batch_id: write_batch(df, out, batch_id))
+        .option("checkpointLocation", run.checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    _drain(query)
+    rows = read_batches(spark, out, partials.schema)
+    if rows is None:
+        return spark.createDataFrame([], SESSION_STATE_SCHEMA)
+    current = latest_per_key(rows, ["session_id"], partials.schema.fieldNames())
+    return sessions.resolve_state(current, businesses)
 
 
 DISPLAYED_SCHEMA = T.StructType([

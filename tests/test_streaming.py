@@ -102,6 +102,6 @@ def test_active_sessions_equal_batch(spark, sf001):
 
 def test_session_state_ignores_arrival_order(spark, small):
     shuffled = small.t.session_events.orderBy(F.rand(7)).repartition(5)
-    annotated = sessions.annotate_events(sessions.distinct_events(shuffled), small.catalog, small.t.businesses)
+    state = sessions.session_state(sessions.distinct_events(shuffled), small.catalog, small.t.businesses)
     columns = small.session_states.columns
-    assert rows_of(sessions.session_state(annotated), columns) == rows_of(small.session_states, columns)
+    assert rows_of(state, columns) == rows_of(small.session_states, columns)
