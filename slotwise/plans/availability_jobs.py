@@ -26,14 +26,17 @@ def publish_free_slots(spark: SparkSession, root: str, out: str | None = None) -
 
 
 def booking_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Each business's bookable days over the 20-day horizon, with Portuguese labels."""
     return BookingData(spark, root).calendar
 
 
 def candidate_slots(spark: SparkSession, root: str) -> DataFrame:
+    """Open days times the daily slot template, minus today's passed starts."""
     return BookingData(spark, root).candidates
 
 
 def drop_past_slots(spark: SparkSession, root: str) -> DataFrame:
+    """Offered times of answered lookups that had not passed when the answer arrived."""
     data = BookingData(spark, root)
     return ops.drop_past_slots(data.lookups, data.t.businesses)
 
@@ -51,19 +54,23 @@ def current_bookings(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def blocking_bookings(spark: SparkSession, root: str) -> DataFrame:
+    """Current bookings that occupy time at the valuation instant, with minute intervals."""
     return BookingData(spark, root).blocking
 
 
 def day_status(spark: SparkSession, root: str) -> DataFrame:
+    """Free-slot count per catalog service and open day; full when none is left."""
     data = BookingData(spark, root)
     return ops.day_status(data.catalog, data.calendar, data.free_slots)
 
 
 def next_free_slot(spark: SparkSession, root: str) -> DataFrame:
+    """Earliest free start per catalog service, and the number of dates with one."""
     data = BookingData(spark, root)
     return ops.next_free_slot(data.catalog, data.free_slots)
 
 
 def slot_occupancy(spark: SparkSession, root: str) -> DataFrame:
+    """Per business and open day: candidate starts, those taken by bookings, bookings."""
     data = BookingData(spark, root)
     return ops.slot_occupancy(data.calendar, data.candidates, data.blocking)

@@ -26,6 +26,7 @@ STORED_BOOKING_SCHEMA = T.StructType([
 
 
 def normalize_phones(spark: SparkSession, root: str) -> DataFrame:
+    """Brazilian display mask of every request's phone, and whether it is usable."""
     return ops.normalize_phones(BookingData(spark, root).requests)
 
 
@@ -38,18 +39,22 @@ def validate_requests(spark: SparkSession, root: str, rejects: str | None = None
 
 
 def dedupe_submissions(spark: SparkSession, root: str) -> DataFrame:
+    """Which submits the double-submit guard keeps, and why the others were dropped."""
     return BookingData(spark, root).deduped
 
 
 def booking_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Canonical six-field record of each accepted, valid request."""
     return BookingData(spark, root).payloads
 
 
 def resolve_selection(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted requests whose service and date were on offer when they were submitted."""
     return BookingData(spark, root).resolved
 
 
 def admit_bookings(spark: SparkSession, root: str) -> DataFrame:
+    """First-come-first-served decision for every resolved request."""
     return BookingData(spark, root).admission
 
 
@@ -72,39 +77,47 @@ def write_bookings(spark: SparkSession, root: str, out: str | None = None) -> Da
 
 
 def rejected_request_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Per business, why requests did not become bookings."""
     return metrics.rejected_request_reasons(BookingData(spark, root).outcomes)
 
 
 def conflict_rate_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per business and booking date, how often requests lost their slot."""
     data = BookingData(spark, root)
     return metrics.conflict_rate_daily(data.outcomes, data.requests)
 
 
 def service_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Per requested service: requests, sessions, admissions and demand rank."""
     data = BookingData(spark, root)
     return metrics.service_demand(data.requests, data.outcomes)
 
 
 def popular_slot_times(spark: SparkSession, root: str) -> DataFrame:
+    """Per business, admitted start times ranked by how often they were booked."""
     data = BookingData(spark, root)
     return metrics.popular_slot_times(data.outcomes, data.requests)
 
 
 def latest_contacts(spark: SparkSession, root: str) -> DataFrame:
+    """Name and phone of each client's latest admitted request (batch form)."""
     data = BookingData(spark, root)
     return ops.latest_contacts(data.outcomes, data.requests, data.validated)
 
 
 def category_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Per business and catalog category: requests, admissions and conflict rate."""
     data = BookingData(spark, root)
     return metrics.category_demand(data.outcomes, data.requests, data.stored_catalog)
 
 
 def booking_lead_time(spark: SparkSession, root: str) -> DataFrame:
+    """Per business: days from submission to the booked date of admitted requests."""
     data = BookingData(spark, root)
     return metrics.booking_lead_time(data.outcomes, data.requests, data.t.businesses)
 
 
 def seed_fallback_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per business: whether its catalog and review feed come from the seed lists, and why."""
     data = BookingData(spark, root)
     return metrics.seed_fallback_coverage(data.t.businesses, data.t.services, data.t.reviews)

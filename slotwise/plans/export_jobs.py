@@ -16,6 +16,7 @@ def _appointments(data: BookingData) -> DataFrame:
 
 
 def appointment_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Wall-clock start and end, UTC stamps, title and description of each admitted booking."""
     return _appointments(BookingData(spark, root))
 
 
@@ -30,6 +31,7 @@ def export_confirmations(spark: SparkSession, root: str, out: str | None = None,
 
 
 def calendar_links(spark: SparkSession, root: str) -> DataFrame:
+    """An add-to-calendar link for each admitted booking."""
     data = BookingData(spark, root)
     return ops.calendar_links(_appointments(data), data.t.businesses)
 
