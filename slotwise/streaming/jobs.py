@@ -46,6 +46,9 @@ from slotwise.streaming.versioned import (
 # Rows may arrive up to two days after they happened; the state of a window is
 # kept for a day longer than that.
 DEFAULT_LATENESS = "3 days"
+# Session-keyed logs are cut into this many buckets so a micro-batch reads only
+# the buckets of the sessions it touches.
+LOG_BUCKETS = 64
 
 
 @dataclass
@@ -239,7 +242,7 @@ def replay_availability_log(spark: SparkSession, root: str, source: str | None =
         return lookups.displayed_slots(log.join(keys, "session_id", "left_semi"), businesses)
 
     handler = KeyedRecompute(run.work, schemas.AVAILABILITY_REQUESTS, ["session_id", "request_seq"],
-                             ["session_id"], compute, ["session_id"], snapshot=True)
+                             ["session_id"], compute, ["session_id"], snapshot=True, buckets=LOG_BUCKETS)
     _recompute_job(spark, run, "availability_requests", handler)
     return handler.current(spark, DISPLAYED_SCHEMA)
 

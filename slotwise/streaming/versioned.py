@@ -20,15 +20,19 @@ from pyspark.sql import types as T
 
 BATCH_COL = "batch_id"
 MARKER_COL = "is_marker"
+BUCKET_COL = "key_bucket"
 
 
 def batch_folder(path: str, batch_id: int) -> str:
     return f"{path}/{BATCH_COL}={batch_id}"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: list[str] | None = None) -> None:
     """Write one micro-batch's rows into its own folder, replacing an earlier attempt."""
-    df.write.mode("overwrite").parquet(batch_folder(path, batch_id))
+    writer = df.write.mode("overwrite")
+    if partition_cols:
+        writer = writer.partitionBy(*partition_cols)
+    writer.parquet(batch_folder(path, batch_id))
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType, below: int | None = None) -> DataFrame | None:
@@ -74,9 +78,11 @@ class KeyedRecompute:
 
     def __init__(self, base: str, input_schema: T.StructType, id_cols: list[str], key_cols: list[str],
                  compute: Callable[[DataFrame, DataFrame], DataFrame], output_keys: list[str],
-                 snapshot: bool = False, side_effects: Callable[[DataFrame, DataFrame, int], None] | None = None):
+                 snapshot: bool = False, side_effects: Callable[[DataFrame, DataFrame, int], None] | None = None,
+                 buckets: int | None = None):
         self.log_path = f"{base}/log"
         self.out_path = f"{base}/out"
+        self.buckets = buckets
         self.input_schema = input_schema
         self.id_cols = id_cols
         self.key_cols = key_cols
@@ -85,17 +91,39 @@ class KeyedRecompute:
         self.snapshot = snapshot
         self.side_effects = side_effects
 
+    def _log_schema(self) -> T.StructType:
+        if not self.buckets:
+            return self.input_schema
+        return T.StructType(list(self.input_schema.fields) + [T.StructField(BUCKET_COL, T.IntegerType())])
+
+    def _read_log(self, spark: SparkSession, below: int, touched: list[int] | None) -> DataFrame | None:
+        log = read_batches(spark, self.log_path, self._log_schema(), below=below)
+        if log is not None and touched is not None:
+            log = log.where(F.col(BUCKET_COL).isin(touched))
+        return log
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = batch.select(*self.input_schema.fieldNames()).dropDuplicates(self.id_cols)
-        prior = read_batches(spark, self.log_path, self.input_schema, below=batch_id)
+        touched = None
+        if self.buckets:
+            # Rows of one key always share a bucket, so a batch only needs the
+            # log folders of the buckets its own keys fall in (at most ``buckets``
+            # small integers come back to the driver).
+            bucket = F.pmod(F.xxhash64(*self.key_cols), F.lit(self.buckets)).cast("int")
+            fresh = fresh.withColumn(BUCKET_COL, bucket)
+            touched = [row[0] for row in fresh.select(BUCKET_COL).distinct().collect()]
+        prior = self._read_log(spark, batch_id, touched)
         if prior is not None:
             fresh = fresh.join(prior.select(*self.id_cols), self.id_cols, "left_anti")
-        write_batch(fresh, self.log_path, batch_id)
-        log = read_batches(spark, self.log_path, self.input_schema, below=batch_id + 1)
+        write_batch(fresh, self.log_path, batch_id, [BUCKET_COL] if self.buckets else None)
+        log = self._read_log(spark, batch_id + 1, touched)
         new_rows = log.where(F.col(BATCH_COL) == batch_id).drop(BATCH_COL)
         keys = new_rows.select(*self.key_cols).distinct()
-        result = self.compute(log.drop(BATCH_COL), keys)
+        log = log.drop(BATCH_COL)
+        if self.buckets:
+            log, new_rows = log.drop(BUCKET_COL), new_rows.drop(BUCKET_COL)
+        result = self.compute(log, keys)
         if self.snapshot:
             result = with_markers(result, keys)
         write_batch(result, self.out_path, batch_id)
@@ -103,7 +131,10 @@ class KeyedRecompute:
             self.side_effects(new_rows, result, batch_id)
 
     def log(self, spark: SparkSession) -> DataFrame | None:
-        return read_batches(spark, self.log_path, self.input_schema)
+        rows = read_batches(spark, self.log_path, self._log_schema())
+        if rows is not None and self.buckets:
+            rows = rows.drop(BUCKET_COL)
+        return rows
 
     def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """The current result table: latest version of every output key."""
