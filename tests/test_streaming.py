@@ -105,3 +105,23 @@ def test_session_state_ignores_arrival_order(spark, small):
     state = sessions.session_state(sessions.distinct_events(shuffled), small.catalog, small.t.businesses)
     columns = small.session_states.columns
     assert rows_of(state, columns) == rows_of(small.session_states, columns)
+
+
+def test_intake_side_tables(spark, small):
+    """The quarantine holds the invalid requests; the bookings change log ends with exactly the admitted."""
+    files = split_by_arrival(f"{small.root}/booking_requests.parquet", 3)
+    feed = Path(tempfile.mkdtemp(prefix="run-"))
+    for f in files:
+        shutil.copy(f, feed / f.name)
+    work = tempfile.mkdtemp(prefix="run-")
+    run = jobs.StreamRun(source=str(feed), work=work, max_files_per_trigger=1)
+    intake = jobs.IntakeStream(spark, small.root, run)
+    intake.start(spark)
+    quarantined = spark.read.parquet(intake.quarantine).select("request_id").distinct()
+    invalid = small.validated.where("NOT is_valid").select("request_id")
+    assert sorted(r[0] for r in quarantined.collect()) == sorted(r[0] for r in invalid.collect())
+    log = spark.read.parquet(intake.bookings_log)
+    latest = log.groupBy("booking_id").agg(F.max_by("status", "updated_at").alias("status"))
+    confirmed = {r.booking_id for r in latest.where("status = 'confirmed'").collect()}
+    admitted = {r.request_id for r in small.outcomes.where("status = 'admitted'").collect()}
+    assert confirmed == admitted
