@@ -92,24 +92,22 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-# Fold over one session's submits in order. The accumulator carries the lock
-# end (null: none yet), whether an unanswered submit holds it for good, and the
-# decisions so far.
+# Fold over one session's complete submits in order. The accumulator carries
+# the lock end (null: none yet), whether an unanswered submit holds it for
+# good, and the decisions so far.
 _DEDUPE_FOLD = """
 aggregate(
   array_sort(subs),
   named_struct('lock_end', CAST(NULL AS TIMESTAMP), 'forever', false,
-               'out', CAST(array() AS ARRAY<STRUCT<request_id: BIGINT, kept: BOOLEAN, reason: STRING>>)),
+               'out', CAST(array() AS ARRAY<STRUCT<request_id: BIGINT, kept: BOOLEAN>>)),
   (acc, x) -> CASE
-    WHEN NOT x.complete THEN named_struct('lock_end', acc.lock_end, 'forever', acc.forever,
-         'out', array_append(acc.out, named_struct('request_id', x.request_id, 'kept', false, 'reason', 'incomplete')))
     WHEN acc.forever OR (acc.lock_end IS NOT NULL AND x.submitted_at < acc.lock_end) THEN
          named_struct('lock_end', acc.lock_end, 'forever', acc.forever,
-         'out', array_append(acc.out, named_struct('request_id', x.request_id, 'kept', false, 'reason', 'in_flight')))
+         'out', array_append(acc.out, named_struct('request_id', x.request_id, 'kept', false)))
     WHEN x.valid THEN named_struct('lock_end', x.finished_at, 'forever', x.finished_at IS NULL,
-         'out', array_append(acc.out, named_struct('request_id', x.request_id, 'kept', true, 'reason', CAST(NULL AS STRING))))
+         'out', array_append(acc.out, named_struct('request_id', x.request_id, 'kept', true)))
     ELSE named_struct('lock_end', acc.lock_end, 'forever', acc.forever,
-         'out', array_append(acc.out, named_struct('request_id', x.request_id, 'kept', true, 'reason', CAST(NULL AS STRING))))
+         'out', array_append(acc.out, named_struct('request_id', x.request_id, 'kept', true)))
   END,
   acc -> acc.out)
 """
@@ -118,24 +116,29 @@ aggregate(
 def dedupe_submissions(requests: DataFrame, validated: DataFrame | None = None) -> DataFrame:
     """Drop submits a session sent while its last accepted, valid submit was still in flight.
 
-    Incomplete submits are not kept and take no lock; a kept valid submit
-    holds the lock until it finished (for good when it never did). The fold
-    runs per session, and a session is one browser tab's handful of submits.
+    Incomplete submits are not kept and take no lock, so they are decided
+    without the fold. A kept valid submit holds the lock until it finished
+    (for good when it never did). The fold runs per session over its complete
+    submits only; a session is one browser tab's handful of submits.
     """
     if validated is None:
         validated = validate_requests(requests)
     rows = requests.select(
         "request_id", "session_id", "submitted_at", "finished_at",
         has_selection(F.col("service_id"), F.col("booking_date"), F.col("slot_time")).alias("complete"),
-    ).join(validated.select("request_id", F.col("is_valid").alias("valid")), "request_id")
-    per_session = rows.groupBy("session_id").agg(
-        F.collect_list(F.struct("submitted_at", "request_id", "complete", "valid", "finished_at")).alias("subs")
     )
-    decided = per_session.select("session_id", F.explode(F.expr(_DEDUPE_FOLD)).alias("d"))
-    return decided.select(
-        F.col("d.request_id").alias("request_id"), "session_id",
-        F.col("d.kept").alias("kept"), F.col("d.reason").alias("reason"),
+    incomplete = rows.where(~F.col("complete")).select(
+        "request_id", "session_id", F.lit(False).alias("kept"), F.lit("incomplete").alias("reason")
+    )
+    complete = rows.where("complete").join(validated.select("request_id", F.col("is_valid").alias("valid")), "request_id")
+    per_session = complete.groupBy("session_id").agg(
+        F.collect_list(F.struct("submitted_at", "request_id", "valid", "finished_at")).alias("subs")
+    )
+    decided = per_session.select("session_id", F.explode(F.expr(_DEDUPE_FOLD)).alias("d")).select(
+        F.col("d.request_id").alias("request_id"), "session_id", F.col("d.kept").alias("kept"),
+        F.when(~F.col("d.kept"), F.lit("in_flight")).alias("reason"),
     )
+    return decided.unionByName(incomplete)
 
 
 def accepted_requests(requests: DataFrame, validated: DataFrame, deduped: DataFrame) -> DataFrame:
