@@ -42,15 +42,17 @@ def shared_dir(spark: SparkSession) -> str:
     the setting is required.
     """
     sc = spark.sparkContext
-    directory = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not directory:
-        if not sc.master.startswith("local"):
+    if not sc.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="slotwise-"))
+        else:
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
             )
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="slotwise-"))
-        directory = sc.getCheckpointDir()
-    return directory.rstrip("/")
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
