@@ -128,3 +128,14 @@ def test_local_clock_per_zone(spark):
 @pytest.mark.parametrize("text, minute", [("9:00", 540), ("09:30", 570), ("19:00", 1140), ("abc", None), ("", None)])
 def test_slot_minutes(spark, text, minute):
     assert one(spark, text, slot_minute) == minute
+
+
+def test_fixed_list_fan_out(spark):
+    from slotwise.operators.catalog import fan_out_fixed_list
+
+    keys = spark.createDataFrame([(1,), (2,)], "business_id bigint")
+    fixed = spark.createDataFrame([(0, "a"), (2, "c"), (2, "d")], "seed_pos int, v string")
+    rows = sorted(tuple(r) for r in fan_out_fixed_list(keys, fixed, "seed_pos").select("business_id", "seed_pos", "v").collect())
+    assert rows == [(1, 0, "a"), (1, 2, "c"), (1, 2, "d"), (2, 0, "a"), (2, 2, "c"), (2, 2, "d")]
+    empty = fixed.limit(0)
+    assert fan_out_fixed_list(keys, empty, "seed_pos").count() == 0
