@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.llm import piece_codec
-from slotwise.session import prepare
+from slotwise.llm import chat_masks, line_rules, main_text, piece_codec, token_records, web_archive, word_search
+from slotwise.session import prepare, run_dir
 
 #: Rows handed to a Python worker at once; texts can be long.
 ROWS_PER_BATCH = "1000"
@@ -40,3 +40,68 @@ def encode_pieces(spark: SparkSession, data_dir: str, model_path: str | None = N
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def judge_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of every document and whether line-first cleaning keeps it."""
+    cleaned = line_rules.clean_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "cleaned.*").drop("text")
+
+
+def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that lie in passages of the benchmark, and the items they come from."""
+    found = word_search.find_benchmark_words(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    )
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def write_token_ids(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None, end_id: int = 2) -> DataFrame:
+    """Write the token ids of all documents as binary records and describe what the files hold."""
+    folder = run_dir(spark, "token-records")
+    token_records.write_records(
+        read_table(spark, data_dir, "documents"), folder, tokenizer_path or tokenizer_file("word_bpe_49k.json"), end_id
+    )
+    read = token_records.read_records(spark, folder)
+    return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    texts = main_text.extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every web page, then read each capture back through the index."""
+    pages, folder = read_table(spark, data_dir, "pages"), run_dir(spark, "web-archive")
+    web_archive.write_archive(pages, folder)
+    records = web_archive.read_captures(pages, folder, id_col="page_id")
+    return records.select(
+        F.col("record").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def format_chats(turns: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """Format conversations for training and describe what the formatted text and its loss mask hold."""
+    path = tokenizer_path or tokenizer_file("byte_bpe_50k.json")
+    formatted = chat_masks.format_conversations(turns, path)
+    read = chat_masks.read_conversations(formatted, path).join(
+        formatted.select("conv_id", F.length("formatted").cast("long").alias("formatted_chars")), "conv_id"
+    )
+    spoken = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(spoken, ""), 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
