@@ -11,7 +11,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.llm import chat_masks, line_rules, main_text, piece_codec, token_records, web_archive, word_search
+from slotwise.llm import (
+    chat_masks,
+    katz_model,
+    line_rules,
+    main_text,
+    piece_codec,
+    token_records,
+    web_archive,
+    word_search,
+)
 from slotwise.session import prepare, run_dir
 
 #: Rows handed to a Python worker at once; texts can be long.
@@ -105,3 +114,19 @@ def format_chats(turns: DataFrame, tokenizer_path: str | None = None) -> DataFra
         F.sha2("loss_text", 256).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model score of every document; a tenth of them, by checksum of the id, is held out of training."""
+    remainder = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 10
+    docs, folder = read_table(spark, data_dir, "documents"), run_dir(spark, "katz-model")
+    model = katz_model.fit(docs.where(remainder != 0), folder)
+    return katz_model.score(docs, model, folder).select(
+        "doc_id",
+        (remainder == 0).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )

@@ -22,59 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slotwise.llm.shared_files import file_system
+from slotwise.llm.word_stream import MIX, Words, byte_slices, chain
 from slotwise.session import run_dir
 
 WINDOW = 10
 #: Benchmark items searched for in one go; a larger benchmark is searched in blocks.
 ITEMS_PER_BLOCK = 20_000
-#: Bytes of text tokenized at once.
-SLICE_BYTES = 4_000_000
-
-#: Lower-cased byte of each word byte (digits, letters, everything outside ASCII), 0 for all others.
-WORD_BYTE = np.zeros(256, np.uint8)
-WORD_BYTE[48:58] = np.arange(48, 58)
-WORD_BYTE[65:91] = np.arange(97, 123)
-WORD_BYTE[97:123] = np.arange(97, 123)
-WORD_BYTE[128:] = np.arange(128, 256)
-BASE, MIX, CHAIN = (np.uint64(x) for x in (0x100000001B3, 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93))
-
-
-class Words:
-    """The words of several texts in one stream: hash, bytes and text number of each."""
-
-    def __init__(self, texts: list[bytes]):
-        data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
-        self.bytes = WORD_BYTE[data]
-        inside = np.concatenate(([False], self.bytes > 0))
-        edges = np.flatnonzero(inside[1:] != inside[:-1])
-        self.starts, self.ends = edges[::2], edges[1::2]
-        text_ends = np.cumsum([len(t) + 1 for t in texts])
-        self.text = np.searchsorted(text_ends, self.starts, side="right")
-        self.counts = np.bincount(self.text, minlength=len(texts))
-        letters = self.bytes[inside[1:]].astype(np.uint64)
-        lengths = self.ends - self.starts
-        first = np.cumsum(lengths) - lengths
-        if len(lengths):
-            powers = np.cumprod(np.full(int(lengths.max()), BASE, np.uint64))
-            letters *= powers[np.arange(len(letters)) - np.repeat(first, lengths)]
-            self.hash = np.add.reduceat(letters, first) * MIX
-            self.hash ^= self.hash >> np.uint64(29)
-        else:
-            self.hash = np.zeros(0, np.uint64)
-
-    def between(self, first: int, last: int) -> tuple[bytes, ...]:
-        return tuple(
-            self.bytes[s:e].tobytes() for s, e in zip(self.starts[first : last + 1], self.ends[first : last + 1])
-        )
-
-
-def _chain(hashes: np.ndarray, last: np.ndarray, length: int) -> np.ndarray:
-    """One hash for the ``length`` words that end at each position of ``last``."""
-    total = np.zeros(len(last), np.uint64)
-    for back in range(length - 1, -1, -1):
-        total = total * CHAIN + hashes[last - back]
-    return total
-
 
 class Patterns:
     """Wu-Manber tables for the windows of one length."""
@@ -86,13 +39,13 @@ class Patterns:
         flat, ends = hashes.ravel(), np.arange(1, len(windows) + 1) * length - 1
         shifts: dict[int, int] = {}
         for back in range(self.skip - 1, -1, -1):
-            shifts |= dict.fromkeys(_chain(flat, ends - back, self.block).tolist(), back)
+            shifts |= dict.fromkeys(chain(flat, ends - back, self.block).tolist(), back)
         self.block_keys = np.array(sorted(shifts), np.uint64)
         self.shifts = np.array([shifts[k] for k in self.block_keys.tolist()], np.int64)
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self._slot(self.block_keys)] = True
         self.buckets = defaultdict(list)
-        for key, window in zip(_chain(flat, ends, length).tolist(), windows.items(), strict=True):
+        for key, window in zip(chain(flat, ends, length).tolist(), windows.items(), strict=True):
             self.buckets[key].append(window)
         self.window_keys = np.array(sorted(self.buckets), np.uint64)
 
@@ -101,7 +54,7 @@ class Patterns:
         return (keys * MIX) >> np.uint64(44)
 
     def _shift(self, words: Words, at: np.ndarray) -> np.ndarray:
-        keys = _chain(words.hash, at, self.block)
+        keys = chain(words.hash, at, self.block)
         shift = np.full(len(at), self.skip, np.int64)
         likely = np.flatnonzero(self.maybe[self._slot(keys)])
         slot = np.minimum(np.searchsorted(self.block_keys, keys[likely]), len(self.block_keys) - 1)
@@ -117,9 +70,9 @@ class Patterns:
             shift = self._shift(words, at)
             ends = at[shift == 0]
             ends = ends[words.text[ends] == words.text[ends - self.length + 1]]
-            for position in ends[np.isin(_chain(words.hash, ends, self.length), self.window_keys)].tolist():
+            for position in ends[np.isin(chain(words.hash, ends, self.length), self.window_keys)].tolist():
                 found = words.between(position - self.length + 1, position)
-                key = int(_chain(words.hash, np.array([position]), self.length)[0])
+                key = int(chain(words.hash, np.array([position]), self.length)[0])
                 for window, items in self.buckets[key]:
                     if window == found:
                         yield position, items
@@ -199,17 +152,12 @@ def find_benchmark_words(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).cast(pa.large_binary()).to_pylist()
-            done, taken, size = 0, [], 0
-            for i, text in enumerate(texts):
-                taken.append(text or b"")
-                size += len(taken[-1])
-                if size < SLICE_BYTES and i + 1 < len(texts):
-                    continue
-                found = _search(taken, (_patterns_of_block(folder, b, window) for b in filled))
+            done = 0
+            for texts in byte_slices(batch.column(1).cast(pa.large_binary()).to_pylist()):
+                found = _search(texts, (_patterns_of_block(folder, b, window) for b in filled))
                 columns = [pa.array(c, t) for c, t in zip(found, types, strict=True)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(taken)), *columns], names=names)
-                done, taken, size = i + 1, [], 0
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(texts)), *columns], names=names)
+                done += len(texts)
 
     names, types = ["key", "n_words", "n_hit", "items"], [pa.int64(), pa.int64(), pa.list_(pa.string())]
     rows = docs.select(F.col(id_col).alias("key"), F.col(text_col).cast("string").alias("text"))
