@@ -16,6 +16,8 @@ from slotwise.llm import (
     katz_model,
     line_rules,
     main_text,
+    order_minhash,
+    phrase_parsing,
     piece_codec,
     token_records,
     web_archive,
@@ -130,3 +132,14 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("unigram_score").alias("base_score"),
         "score",
     )
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate class of every document, named by the smallest document id in it."""
+    return order_minhash.near_duplicates(read_table(spark, data_dir, "documents")).drop("text_key")
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that stand elsewhere too."""
+    left = phrase_parsing.remove_repeats(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
