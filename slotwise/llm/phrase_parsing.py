@@ -4,16 +4,18 @@ A rolling hash over short byte strings triggers phrases: the start of every
 string of ``LENGTH`` bytes belongs to the phrase of the smallest hash inside the
 string. Phrases overlap so far that each of these strings lies whole in one
 phrase, and equal strings always lie in phrases with the same trigger. Triggers
-that occur once cannot be part of a repeat and fall away. The distinct phrases
-that remain form the dictionary; the suffixes of phrases with one trigger are
-ranked by prefix doubling, and strings with the same rank at full length are
-repeats. The parse, which says where each phrase stands, carries them back.
+that occur once cannot be part of a repeat and fall away, and where all phrases
+with a trigger are equal, all of each is a repeat. The other distinct phrases
+form the dictionary; the suffixes of phrases with one trigger are ranked by
+prefix doubling, and strings with the same rank at full length are repeats. The
+parse, which says where each phrase stands, carries them back.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +32,13 @@ GRAM = 51
 #: Phrases with one trigger that a task ranks together; more are compared string by string over all tasks.
 MOST_PHRASES = 100_000
 #: Bytes of phrases ranked at once.
-RANKED_BYTES = 8_000_000
+RANKED_BYTES = 2_000_000
+#: Bytes of text parsed at once.
+PARSED_BYTES = 2_000_000
 POSITION = np.uint64(0xFFFFFFFF)
+BYTE_VALUES = np.random.default_rng(5).integers(1, 1 << 63, 256, np.uint64)
+#: Columns that name a text: a hash and its size.
+TEXT = ["node", "size"]
 
 
 def spread(values: np.ndarray, reach: int, size: int, join) -> np.ndarray:
@@ -60,11 +67,31 @@ def grams(data: bytes) -> np.ndarray:
     return join(joined := spread(words, 8, GRAM, join), joined)
 
 
+@lru_cache(maxsize=1)
+def powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of ``MIX`` and of its inverse."""
+    inverse = np.uint64(pow(int(MIX), -1, 1 << 64))
+    return tuple(np.cumprod(np.concatenate(([np.uint64(1)], np.full((1 << bits) - 1, base)))) for base in (MIX, inverse))
+
+
+def names(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the bytes between each start and end, from sums over all bytes before."""
+    up, down = powers(max(21, len(data).bit_length()))
+    letters = BYTE_VALUES[np.frombuffer(data, np.uint8)]
+    letters *= up[: len(data)]
+    sums = np.concatenate(([np.uint64(0)], np.cumsum(letters)))
+    return (sums[ends] - sums[starts]) * down[starts]
+
+
 def parse(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, ...]:
-    """Phrases of the texts: text number, first byte, number of ``length``-byte strings that start in it, trigger."""
+    """Phrases of the texts.
+
+    Arrays of the text number, the first byte, the number of ``length``-byte
+    strings that start in the phrase, the trigger and a hash of the whole phrase.
+    """
     data = b"".join(texts)
     if len(data) < length:
-        return tuple(np.zeros(0, np.int64) for _ in range(4))
+        return tuple(np.zeros(0, np.int64) for _ in range(5))
     hashes = grams(data)
     keys = hashes & ~POSITION | np.arange(len(hashes), dtype=np.uint64)
     trigger = (spread(keys, 1, length - GRAM + 1, np.minimum) & POSITION).astype(np.int64)
@@ -77,7 +104,8 @@ def parse(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, ...]:
     starts, widths = starts[whole], widths[whole]
     text = np.searchsorted(ends, starts, side="right")
     first = starts - np.concatenate(([0], ends[:-1]))[text]
-    return text, first, widths, hashes[trigger[starts]].view(np.int64)
+    name = names(data, starts, starts + widths + length - 1)
+    return text, first, widths, hashes[trigger[starts]].view(np.int64), name.view(np.int64)
 
 
 def ranked_repeats(phrases: list[bytes], length: int = LENGTH) -> np.ndarray:
@@ -139,58 +167,62 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     spark = docs.sparkSession
     folder = run_dir(spark, "phrases")
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    keyed = docs.select(F.col(id_col).alias("key"), F.unhex(F.md5(text)).alias("node"), text.cast("binary").alias("text"))
-    long = keyed.where(F.octet_length("text") >= LENGTH).select("node", "text")
+    keyed = docs.select(
+        F.col(id_col).alias("key"), F.xxhash64(text).alias("node"), F.octet_length(text).alias("size"), text.cast("binary").alias("text")
+    )
+    long = keyed.where(F.col("size") >= LENGTH).select("node", "size", "text")
 
     def phrase_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, done = batch.column(0), 0
-            for texts in byte_slices(batch.column(1).to_pylist()):
-                text, first, width, trigger = parse(texts)
+            done = 0
+            for texts in byte_slices(batch.column(2).to_pylist(), PARSED_BYTES):
+                number, first, width, trigger, name = parse(texts)
+                named = batch.select([0, 1]).take(pa.array(number + done))
+                places = [pa.array(first.astype(np.int32)), pa.array(width.astype(np.int32))]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(trigger), nodes.take(pa.array(text + done)), pa.array(first.astype(np.int32)), pa.array(width.astype(np.int32))],
-                    names=["trigger", "node", "first", "width"],
+                    [pa.array(trigger), pa.array(name), *named.columns, *places],
+                    names=["trigger", "name", "node", "size", "first", "width"],
                 )
                 done += len(texts)
 
-    long.mapInArrow(phrase_rows, "trigger long, node binary, first int, width int").write.parquet(f"{folder}/phrases")
+    columns = "trigger long, name long, node long, size int, first int, width int"
+    long.mapInArrow(phrase_rows, columns).write.parquet(f"{folder}/phrases")
     phrases = spark.read.parquet(f"{folder}/phrases")
-    often = phrases.groupBy("trigger").count().where("count > 1").select("trigger")
-    places = phrases.join(often, "trigger").groupBy("node").agg(F.collect_set(F.struct("first", "width", "trigger")).alias("places"))
+    groups = phrases.groupBy("trigger").agg(F.count("*").alias("times"), (F.min("name") != F.max("name")).alias("mixed"))
+    groups.where("times > 1").drop("times").write.parquet(f"{folder}/triggers")  # a table of its own, so that the join can split hot triggers
+    phrases.join(spark.read.parquet(f"{folder}/triggers"), "trigger").write.parquet(f"{folder}/shared")
+    shared = spark.read.parquet(f"{folder}/shared")
+    mixed = shared.where("mixed")
+    places = mixed.groupBy(TEXT).agg(F.collect_set(F.struct("first", "width", "trigger", "name")).alias("places"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The parse; the bytes of a phrase come with its first row in the task."""
-        seen: set[bytes] = set()
+        """The bytes of each phrase, once for each task that meets it."""
+        seen: set[tuple[int, int]] = set()
         for batch in batches:
-            rows = {"trigger": [], "node": [], "first": [], "width": [], "phrase": [], "bytes": []}
-            for node, data, held in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            rows = {"trigger": [], "name": [], "bytes": []}
+            for data, held in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 for place in held:
-                    part = data[place["first"] : place["first"] + place["width"] + LENGTH - 1]
-                    name = hashlib.md5(part).digest()
-                    values = (place["trigger"], node, place["first"], place["width"], name, None if name in seen else part)
-                    seen.add(name)
-                    for column, value in zip(rows.values(), values, strict=True):
-                        column.append(value)
-            yield pa.RecordBatch.from_pydict(rows, schema=parsed)
-
-    parsed = pa.schema(
-        [("trigger", pa.int64()), ("node", pa.binary()), ("first", pa.int32()), ("width", pa.int32()), ("phrase", pa.binary()), ("bytes", pa.binary())]
-    )
-    columns = "trigger long, node binary, first int, width int, phrase binary, bytes binary"
-    long.join(places, "node").select("node", "text", "places").mapInArrow(cut, columns).write.parquet(f"{folder}/parse")
-    parse_rows = spark.read.parquet(f"{folder}/parse")
-    times = parse_rows.groupBy("phrase").agg(F.count("*").alias("times"))
-    dictionary = parse_rows.where("bytes is not null").select("trigger", "phrase", "bytes").dropDuplicates(["phrase"])
-    dictionary.write.parquet(f"{folder}/dictionary")
+                    phrase = place["trigger"], place["name"]
+                    if phrase not in seen:
+                        seen.add(phrase)
+                        part = data[place["first"] : place["first"] + place["width"] + LENGTH - 1]
+                        for column, value in zip(rows.values(), (*phrase, part), strict=True):
+                            column.append(value)
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(rows.values(), cut_kinds, strict=True)], names=list(rows))
+
+    cut_kinds = [pa.int64(), pa.int64(), pa.binary()]
+    texts = long.join(places, TEXT).select("text", "places")
+    texts.mapInArrow(cut, "trigger long, name long, bytes binary").write.parquet(f"{folder}/dictionary")
     dictionary = spark.read.parquet(f"{folder}/dictionary")
-    sizes = dictionary.groupBy("trigger").count()
-    hot = sizes.where(F.col("count") > MOST_PHRASES).select("trigger")
+    hot = dictionary.groupBy("trigger").count().where(F.col("count") > MOST_PHRASES).select("trigger")
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[int, bytes, bytes]] = []
+        held: list[tuple[int, int, bytes]] = []
         size = 0
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if held and row[:2] == held[-1][:2]:
+                    continue
                 if size > RANKED_BYTES and row[0] != held[-1][0]:
                     yield ranked(held)
                     held, size = [], 0
@@ -199,34 +231,38 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         if held:
             yield ranked(held)
 
-    def ranked(held: list[tuple[int, bytes, bytes]]) -> pa.RecordBatch:
+    def ranked(held: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
         flags, end, spans = ranked_repeats([p for _, _, p in held]), 0, []
         for _, _, phrase in held:
             spans.append(runs(flags[end : end + len(phrase) - LENGTH + 1]).astype(np.int32))
             end += len(phrase)
-        return pa.RecordBatch.from_arrays(
-            [pa.array([n for _, n, _ in held], pa.binary()), pa.array(spans, pa.list_(pa.int32()))], names=["phrase", "spans"]
-        )
+        numbers = [pa.array([row[i] for row in held], pa.int64()) for i in (0, 1)]
+        return pa.RecordBatch.from_arrays([*numbers, pa.array(spans, pa.list_(pa.int32()))], names=["trigger", "name", "spans"])
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, phrase in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            for trigger, name, phrase in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 digests = [hashlib.md5(phrase[i : i + LENGTH]).digest() for i in range(len(phrase) - LENGTH + 1)]
+                size = len(digests)
                 yield pa.RecordBatch.from_pydict(
-                    {"phrase": [name] * len(digests), "at": pa.array(range(len(digests)), pa.int32()), "string": digests}
+                    {"trigger": [trigger] * size, "name": [name] * size, "at": pa.array(range(size), pa.int32()), "string": digests}
                 )
 
-    cold = dictionary.join(hot, "trigger", "left_anti").select("trigger", "phrase", "bytes")
-    found = cold.repartition("trigger").sortWithinPartitions("trigger").mapInArrow(rank, "phrase binary, spans array<int>")
-    single = dictionary.join(hot, "trigger", "left_semi").select("phrase", "bytes").mapInArrow(strings, "phrase binary, at int, string binary")
+    phrase = ["trigger", "name"]
+    cold = dictionary.join(hot, "trigger", "left_anti").select(*phrase, "bytes")
+    found = cold.repartition("trigger").sortWithinPartitions(phrase).mapInArrow(rank, "trigger long, name long, spans array<int>")
+    single = dictionary.join(hot, "trigger", "left_semi").select(*phrase, "bytes").dropDuplicates(phrase)
+    single = single.mapInArrow(strings, "trigger long, name long, at int, string binary")
     twice = single.groupBy("string").count().where("count > 1").select("string")
     at = F.array(F.col("at"), F.col("at") + 1)
-    found = found.union(single.join(twice, "string").groupBy("phrase").agg(F.flatten(F.collect_list(at)).alias("spans")))
-    found = found.join(times, "phrase", "right").where("times > 1 or size(spans) > 0")
-    spans = F.when(F.col("times") > 1, F.array(F.lit(0), F.col("width"))).otherwise(F.col("spans"))
-    repeats = parse_rows.select("phrase", "node", "first", "width").join(found, "phrase")
-    repeats = repeats.select("node", F.transform(spans, lambda s: s + F.col("first")).alias("spans"))
-    repeats = repeats.groupBy("node").agg(F.flatten(F.collect_set("spans")).alias("spans"))
+    found = found.union(single.join(twice, "string").groupBy(phrase).agg(F.flatten(F.collect_list(at)).alias("spans")))
+    times = mixed.groupBy(phrase).agg(F.count("*").alias("times"))
+    found = times.join(found, phrase, "left").where("times > 1 or size(spans) > 0")
+    whole = F.array(F.lit(0), F.col("width"))
+    parsed = mixed.join(found, phrase).withColumn("spans", F.when(F.col("times") > 1, whole).otherwise(F.col("spans")))
+    parsed = parsed.select(*TEXT, "first", "spans").union(shared.where("not mixed").select(*TEXT, "first", whole))
+    placed = F.transform("spans", lambda s: s + F.col("first"))
+    repeats = parsed.select(*TEXT, placed.alias("spans")).groupBy(TEXT).agg(F.flatten(F.collect_set("spans")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -244,7 +280,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, rows.values(), kinds)], names=["key", *rows])
 
     kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string() if as_text else pa.binary()]
-    joined = keyed.join(repeats, "node", "left").select("key", "text", "spans")
+    joined = keyed.join(repeats, TEXT, "left").select("key", "text", "spans")
     counts = [T.StructField(name, T.LongType()) for name in ("n_bytes", "n_removed", "n_spans")]
     result = T.StructType([keyed.schema["key"], *counts, T.StructField("kept", T.StringType() if as_text else T.BinaryType())])
     return joined.mapInArrow(remove, result).withColumnRenamed("key", id_col)
