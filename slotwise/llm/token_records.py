@@ -38,6 +38,15 @@ def masked(data: bytes) -> int:
     return ((crc >> 15 | crc << 17) + 0xA282EAD8) & 0xFFFFFFFF
 
 
+def is_latin(text: str) -> bool:
+    """Whether all characters are Latin-1, where lower-casing and normalisation do not affect each other."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 class WordEncoder:
     """Ids of whole texts, equal to ``Tokenizer.encode(text, add_special_tokens=False)``.
 
@@ -45,14 +54,15 @@ class WordEncoder:
     more: each distinct word is encoded once and remembered as packed ids.
     """
 
-    #: A full stop or comma after an ASCII word is a token run of its own.
-    STOP = re.compile(r"[.,](?=[ \n]|$)(?<=[a-z0-9].)")
+    #: A full stop or comma after a letter or digit is a token run of its own.
+    STOP = re.compile(r"[.,](?=[ \n]|$)(?<=[a-z0-9ß-öø-ÿ].)")
 
     def __init__(self, tokenizer_path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.lower_cases = "Lowercase" in str(self.tokenizer.normalizer)
         probe = "Two  words,\n one's 3rd."
         whole = self.tokenizer.encode(probe, add_special_tokens=False).ids
         if whole != [i for w in probe.split() for i in self.tokenizer.encode(w, add_special_tokens=False).ids]:
@@ -60,14 +70,10 @@ class WordEncoder:
         self.known: dict[str, bytes] = {"": b""}
 
     def words(self, text: str) -> list[str]:
-        if text.isascii() and "<|" not in text and self.lower_cases:
+        if self.lower_cases and is_latin(text) and "<|" not in text:
             text = self.STOP.sub(r" \g<0>", text.lower())
         return text.replace("\n", " ").split(" ")
 
-    @property
-    def lower_cases(self) -> bool:
-        return "Lowercase" in str(self.tokenizer.normalizer)
-
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed ids of each text, as little-endian integers of ``dtype``."""
         words = [self.words(t) for t in texts]
