@@ -43,7 +43,8 @@ def with_freshness(lookups: DataFrame) -> DataFrame:
     later-numbered requests of either kind; an answer that arrived at or after
     it was overtaken.
     """
-    later = Window.partitionBy("session_id").orderBy("request_seq").rowsBetween(1, Window.unboundedFollowing)
+    # Counted from the last request back, the frame only ever grows, so a session takes linear time.
+    later = Window.partitionBy("session_id").orderBy(F.desc("request_seq")).rowsBetween(Window.unboundedPreceding, -1)
     marked = lookups.withColumn("next_issued", F.min("issued_at").over(later))
     return answers(marked).withColumn(
         "is_fresh", F.col("next_issued").isNull() | (F.col("next_issued") > F.col("responded_at"))
@@ -62,7 +63,8 @@ def slots_with_fallback(answered: DataFrame, businesses: DataFrame) -> DataFrame
     now_date, now_minute = local_date("responded_at", zone), local_minute("responded_at", zone)
     fallback = F.coalesce(F.col("failed"), F.lit(False)) | F.col("service_id").isNull()
     template_left = F.filter(
-        template_array(), lambda t: ~is_past_slot(F.col("booking_date"), slot_minute(t), now_date, now_minute)
+        template_array(),
+        lambda t: ~F.coalesce(is_past_slot(F.col("booking_date"), slot_minute(t), now_date, now_minute), F.lit(False)),
     )
     offered = F.filter(F.coalesce("slots", F.array().cast("array<string>")), lambda s: s.isNotNull() & (s != ""))
     shown = F.when(fallback, template_left).otherwise(offered)
@@ -117,38 +119,50 @@ def response_delay_quantiles(lookups: DataFrame, accuracy: int = 100_000) -> Dat
 def unoffered_time_selections(events: DataFrame, displayed: DataFrame, lookups: DataFrame) -> DataFrame:
     """Time selections whose time the page was not offering at that moment.
 
-    The page at a selection shows the session's latest displayed answer that
-    had arrived by then; the selection is flagged when there was no such
-    answer, or when its time is not among the answer's shown times.
+    An answer is on the page from its arrival until the session issues its next
+    request, which clears the page. A selection is flagged when nothing was
+    shown at its moment, or when its time is not among the times shown.
     """
+    answer_type = "struct<request_seq:bigint,booking_date:date,shown:array<string>>"
+    distinct = lookups.dropDuplicates(["session_id", "request_seq"])
+    cleared = distinct.where(F.col("issued_at").isNotNull()).select(
+        "session_id",
+        F.col("issued_at").alias("at"),
+        F.lit(None).cast("bigint").alias("event_id"),
+        F.struct(F.lit(None).cast(answer_type).alias("answer")).alias("page"),
+        F.lit(None).cast("string").alias("slot_time"),
+        F.lit(None).cast("bigint").alias("business_id"),
+        F.lit(0).alias("kind_order"),
+        F.col("request_seq").alias("seq"),
+    )
     shown = displayed.join(
-        lookups.select("session_id", "request_seq", "responded_at").dropDuplicates(["session_id", "request_seq"]),
-        ["session_id", "request_seq"],
+        distinct.select("session_id", "request_seq", "responded_at"), ["session_id", "request_seq"]
     ).select(
         "session_id",
         F.col("responded_at").alias("at"),
         F.lit(None).cast("bigint").alias("event_id"),
-        F.struct("request_seq", "booking_date", "shown").alias("answer"),
+        F.struct(F.struct("request_seq", "booking_date", "shown").alias("answer")).alias("page"),
         F.lit(None).cast("string").alias("slot_time"),
         F.lit(None).cast("bigint").alias("business_id"),
-        F.lit(0).alias("kind_order"),
+        F.lit(1).alias("kind_order"),
         F.col("request_seq").alias("seq"),
     )
     picks = events.where((F.col("action") == "select_time") & F.col("arg").isNotNull() & (F.col("arg") != "")).select(
         "session_id",
         F.col("ts").alias("at"),
         "event_id",
-        F.lit(None).cast("struct<request_seq:bigint,booking_date:date,shown:array<string>>").alias("answer"),
+        F.lit(None).cast(f"struct<answer:{answer_type}>").alias("page"),
         F.col("arg").alias("slot_time"),
         "business_id",
-        F.lit(1).alias("kind_order"),
+        F.lit(2).alias("kind_order"),
         F.lit(None).cast("bigint").alias("seq"),
     )
     timeline = Window.partitionBy("session_id").orderBy("at", "kind_order", "seq", "event_id").rowsBetween(
         Window.unboundedPreceding, 0
     )
-    merged = shown.unionByName(picks).withColumn("page", F.last("answer", ignorenulls=True).over(timeline))
-    flagged = merged.where(F.col("kind_order") == 1).select(
+    merged = cleared.unionByName(shown).unionByName(picks)
+    merged = merged.withColumn("page", F.last("page", ignorenulls=True).over(timeline)["answer"])
+    flagged = merged.where(F.col("kind_order") == 2).select(
         "session_id", "event_id", "business_id", F.col("at").alias("ts"), "slot_time",
         F.col("page.request_seq").alias("request_seq"),
         F.col("page.booking_date").alias("booking_date"),

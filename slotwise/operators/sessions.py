@@ -143,6 +143,20 @@ def session_partials(writes: DataFrame) -> DataFrame:
     return writes.groupBy("session_id").agg(*state_aggregates())
 
 
+def merge_partials(partials: DataFrame) -> DataFrame:
+    """One row per session from several, each made from other events of it by :func:`session_partials`."""
+    fields = [c for c in partials.columns if c.startswith("w_") and c != "w_last_day"]
+    return partials.groupBy("session_id").agg(
+        F.min("business_id").alias("business_id"),
+        F.min("client_id").alias("client_id"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.sum("n_events").alias("n_events"),
+        F.max("w_last_day").alias("w_last_day"),
+        *(F.max_by(c, F.col(f"{c}.ord")).alias(c) for c in fields),
+    )
+
+
 def resolve_state(partials: DataFrame, businesses: DataFrame) -> DataFrame:
     """Final state from the per-session aggregates, with dates from the first event's calendar."""
     zones = businesses.select("business_id", F.col("timezone"))

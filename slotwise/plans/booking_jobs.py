@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slotwise.operators import bookings as ops
@@ -63,19 +66,27 @@ def request_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return BookingData(spark, root).outcomes
 
 
-def write_bookings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def write_bookings(spark: SparkSession, root: str, out: str | None = None, batch: str | None = None) -> DataFrame:
     """Persist admitted requests as stored bookings partitioned by date, and read them back.
 
-    Each write replaces exactly the date partitions it covers, so repeating
-    or retrying it leaves the same rows.
+    ``batch`` names the requests being written, by default after their folder.
+    A repeated or retried write replaces what its own batch wrote before and
+    leaves all other batches of the same dates alone.
     """
     data = BookingData(spark, root)
     rows = ops.stored_bookings(data.outcomes, data.requests, data.payloads, data.resolved)
     path = out or f"{run_dir(spark, 'bookings')}/bookings"
-    write_partitioned(rows, path, ["booking_date"], replace_partitions=True)
+    name = batch or hashlib.md5(root.encode()).hexdigest()
+    write_partitioned(rows.withColumn("batch", F.lit(name)), path, ["batch", "booking_date"], replace_partitions=True)
     return read_partitioned(spark, path, STORED_BOOKING_SCHEMA)
 
 
+def pending_hold_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Per business, how its pending holds ended and how long they lasted."""
+    tables = BookingData(spark, root).t
+    return metrics.pending_hold_outcomes(tables.bookings, tables.businesses)
+
+
 def rejected_request_reasons(spark: SparkSession, root: str) -> DataFrame:
     """Per business, why requests did not become bookings."""
     return metrics.rejected_request_reasons(BookingData(spark, root).outcomes)

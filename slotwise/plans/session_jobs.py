@@ -66,6 +66,11 @@ def response_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return lookups.response_delay_quantiles(BookingData(spark, root).lookups)
 
 
+def session_time_to_book(spark: SparkSession, root: str) -> DataFrame:
+    """Per business, minutes from a session's first event to its first successful booking."""
+    return metrics.session_time_to_book(BookingData(spark, root).events)
+
+
 def unoffered_time_selections(spark: SparkSession, root: str) -> DataFrame:
     """Time selections the page was not offering at that moment."""
     data = BookingData(spark, root)

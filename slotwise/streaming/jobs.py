@@ -8,12 +8,10 @@ continuously with another trigger.
 
 Two patterns are used:
 
-* Windowed counts (:func:`submissions_per_hour_stream`,
-  :func:`active_sessions_stream`) are native streaming aggregations: repeats
-  are dropped with a watermarked de-duplication and per-session counts per
-  window are kept in the state store, updated as late rows arrive.
-* Session replay is a native streaming aggregation too: each session's
-  per-field last writes are mergeable aggregates kept in the state store.
+* Counts and session states (:func:`submissions_per_hour_stream`,
+  :func:`active_sessions_stream`, :func:`replay_sessions`) are sums of parts:
+  each micro-batch drops the ids it has seen before and writes partial results
+  of the rest, which merge into the same table in any order. No row is too late.
 * Order-dependent jobs whose rows can change each other's result (slot-lookup
   replay, intake and contacts) append their input to a log and re-derive only
   the keys a micro-batch touches
@@ -23,6 +21,7 @@ Two patterns are used:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,14 +37,12 @@ from slotwise.sources.tables import table_path
 from slotwise.streaming.versioned import (
     BATCH_COL,
     KeyedRecompute,
+    keep_unseen,
     latest_per_key,
     read_batches,
     write_batch,
 )
 
-# Rows may arrive up to two days after they happened; the state of a window is
-# kept for a day longer than that.
-DEFAULT_LATENESS = "3 days"
 # Session-keyed logs are cut into this many buckets so a micro-batch reads only
 # the buckets of the sessions it touches.
 LOG_BUCKETS = 64
@@ -92,16 +89,10 @@ WINDOW_PARTIAL = T.StructType([
 ])
 
 
-def windowed_distinct_counts(stream: DataFrame, id_col: str, time_col: str, width: str,
-                             lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Per business, window of ``time_col`` and session: distinct ``id_col`` count.
-
-    The watermark bounds the de-duplication and window state; a row counts as
-    long as it arrives within ``lateness`` of the newest event seen.
-    """
-    deduped = stream.withWatermark(time_col, lateness).dropDuplicates([id_col, time_col])
+def window_counts(rows: DataFrame, time_col: str, width: str) -> DataFrame:
+    """Per business, window of ``time_col`` and session: number of rows."""
     return (
-        deduped.groupBy("business_id", F.window(time_col, width).alias("w"), "session_id")
+        rows.groupBy("business_id", F.window(time_col, width).alias("w"), "session_id")
         .agg(F.count(F.lit(1)).alias("n"))
         .select(
             "business_id",
@@ -118,44 +109,48 @@ def _window_table(spark: SparkSession, out: str, count_name: str) -> DataFrame:
     if rows is None:
         return spark.createDataFrame([], "business_id bigint, window_start timestamp, window_end timestamp, "
                                          f"{count_name} bigint, n_sessions bigint")
-    current = latest_per_key(rows, ["business_id", "window_start", "session_id"], WINDOW_PARTIAL.fieldNames())
-    return current.groupBy("business_id", "window_start", "window_end").agg(
+    sessions_in_window = rows.groupBy("business_id", "window_start", "window_end", "session_id").agg(F.sum("n").alias("n"))
+    return sessions_in_window.groupBy("business_id", "window_start", "window_end").agg(
         F.sum("n").cast("bigint").alias(count_name),
         F.count(F.lit(1)).alias("n_sessions"),
     )
 
 
-def _windowed_job(spark: SparkSession, run: StreamRun, table: str, id_col: str, time_col: str,
-                  width: str, count_name: str, lateness: str) -> DataFrame:
-    stream = read_stream(spark, run.source, table, run.max_files_per_trigger)
-    partial = windowed_distinct_counts(stream, id_col, time_col, width, lateness)
-    out = f"{run.work}/windows"
+def _partials_job(spark: SparkSession, run: StreamRun, table: str, id_col: str, time_col: str,
+                  partials: Callable[[DataFrame], DataFrame]) -> str:
+    """Write the partial results of every micro-batch's unseen rows; they add up whatever the arrival order."""
+    out = f"{run.work}/partials"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(partials(keep_unseen(batch, f"{run.work}/seen", batch_id, id_col, time_col)), out, batch_id)
+
     query = (
-        partial.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: write_batch(df, out, batch_id))
+        read_stream(spark, run.source, table, run.max_files_per_trigger)
+        .writeStream.foreachBatch(handle)
         .option("checkpointLocation", run.checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     _drain(query)
-    return _window_table(spark, out, count_name)
+    return out
 
 
 def submissions_per_hour_stream(spark: SparkSession, root: str, source: str | None = None,
-                                work: str | None = None, max_files_per_trigger: int | None = None,
-                                lateness: str = DEFAULT_LATENESS) -> DataFrame:
+                                work: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Booking submissions per business and UTC hour of ``submitted_at``, from the request stream."""
     run = _run(spark, root, "booking_requests", "submissions-per-hour", source, work, max_files_per_trigger)
-    return _windowed_job(spark, run, "booking_requests", "request_id", "submitted_at", "1 hour",
-                         "n_requests", lateness)
+    out = _partials_job(spark, run, "booking_requests", "request_id", "submitted_at",
+                        lambda rows: window_counts(rows, "submitted_at", "1 hour"))
+    return _window_table(spark, out, "n_requests")
 
 
 def active_sessions_stream(spark: SparkSession, root: str, source: str | None = None,
-                           work: str | None = None, max_files_per_trigger: int | None = None,
-                           lateness: str = DEFAULT_LATENESS) -> DataFrame:
+                           work: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Active sessions and events per business in 15-minute windows of ``ts``, from the event stream."""
     run = _run(spark, root, "session_events", "active-sessions", source, work, max_files_per_trigger)
-    return _windowed_job(spark, run, "session_events", "event_id", "ts", "15 minutes", "n_events", lateness)
+    out = _partials_job(spark, run, "session_events", "event_id", "ts",
+                        lambda rows: window_counts(rows, "ts", "15 minutes"))
+    return _window_table(spark, out, "n_events")
 
 
 # ---------------------------------------------------------------------------
@@ -189,35 +184,26 @@ SESSION_STATE_SCHEMA = T.StructType([
 
 
 def replay_sessions(spark: SparkSession, root: str, source: str | None = None, work: str | None = None,
-                    max_files_per_trigger: int | None = None, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Session states from the interaction stream, upserted per session_id.
-
-    Repeated deliveries are dropped by ``event_id`` under a watermark on the
-    arrival time; each session's per-field last writes are then kept in the
-    state store by a streaming aggregation, so events may arrive in any order.
-    Every micro-batch writes the sessions it updated; the current table is the
-    latest version of each session, resolved against its calendar.
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Session states from the interaction stream.
+
+    Every micro-batch writes, for the sessions of its unseen events, each
+    field's last write in event order. These partial states merge in any order,
+    so late events count however late they come; the merged states are resolved
+    against their calendars.
     """
     run = _run(spark, root, "session_events", "session-replay", source, work, max_files_per_trigger)
     businesses = read_table(spark, root, "businesses")
     catalog = build_catalog(businesses, read_table(spark, root, "services"), read_table(spark, root, "seed_services"))
-    stream = read_stream(spark, run.source, "session_events", run.max_files_per_trigger)
-    deduped = stream.withWatermark("ingested_at", lateness).dropDuplicates(["event_id", "ingested_at"])
-    partials = sessions.session_partials(sessions.event_writes(deduped, catalog))
-    out = f"{run.work}/sessions"
-    query = (
-        partials.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: write_batch(df, out, batch_id))
-        .option("checkpointLocation", run.checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _drain(query)
-    rows = read_batches(spark, out, partials.schema)
+
+    def partials(events: DataFrame) -> DataFrame:
+        return sessions.session_partials(sessions.event_writes(events, catalog))
+
+    out = _partials_job(spark, run, "session_events", "event_id", "ts", partials)
+    rows = read_batches(spark, out, partials(read_table(spark, root, "session_events")).schema)
     if rows is None:
         return spark.createDataFrame([], SESSION_STATE_SCHEMA)
-    current = latest_per_key(rows, ["session_id"], partials.schema.fieldNames())
-    return sessions.resolve_state(current, businesses)
+    return sessions.resolve_state(sessions.merge_partials(rows), businesses)
 
 
 DISPLAYED_SCHEMA = T.StructType([

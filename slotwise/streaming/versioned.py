@@ -65,6 +65,25 @@ def latest_per_key(rows: DataFrame, key_cols: list[str], value_cols: list[str])
     return current.select(*value_cols)
 
 
+def keep_unseen(batch: DataFrame, path: str, batch_id: int, id_col: str, time_col: str) -> DataFrame:
+    """Rows whose id no earlier micro-batch had, however late they are.
+
+    The ids are logged under ``path`` by the day of ``time_col``, so a batch
+    reads back only the days of its own rows. Repeats of a row are identical
+    copies and so fall on the same day.
+    """
+    spark = batch.sparkSession
+    day = F.coalesce(F.to_date(time_col), F.lit("1970-01-01").cast("date"))
+    fresh = batch.dropDuplicates([id_col]).withColumn("day", day)
+    days = [row[0] for row in fresh.select("day").distinct().collect()]
+    schema = T.StructType([batch.schema[id_col], T.StructField("day", T.DateType())])
+    seen = read_batches(spark, path, schema, below=batch_id)
+    if seen is not None:
+        fresh = fresh.join(seen.where(F.col("day").isin(days)).select(id_col), id_col, "left_anti")
+    write_batch(fresh.select(id_col, "day"), path, batch_id, ["day"])
+    return fresh.select(batch.columns)
+
+
 class KeyedRecompute:
     """``foreachBatch`` handler: append new input to a log, re-derive the keys it touches.
 

@@ -98,12 +98,17 @@ def test_unoffered_time_selections(data):
     by_session = {}
     for (sid, seq), at in answers.items():
         by_session.setdefault(sid, []).append((at, seq))
+    issued = {}
+    for r in plain.load(data.root, "availability_requests"):
+        if r["issued_at"] is not None:
+            issued.setdefault(r["session_id"], []).append(r["issued_at"])
     expected = {}
     for e in {e["event_id"]: e for e in plain.load(data.root, "session_events")}.values():
         if e["action"] != "select_time" or plain.blank(e["arg"]):
             continue
         seen = [(at, seq) for at, seq in by_session.get(e["session_id"], []) if at <= e["ts"]]
-        if not seen:
+        # A request issued after the answer arrived, and no later than the selection, has cleared the page.
+        if not seen or any(max(seen)[0] < at <= e["ts"] for at in issued.get(e["session_id"], [])):
             expected[e["event_id"]] = "nothing_shown"
         else:
             page = shown[(e["session_id"], max(seen)[1])]

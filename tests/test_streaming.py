@@ -100,6 +100,30 @@ def test_active_sessions_equal_batch(spark, sf001):
     assert rows_of(streamed, expected.columns) == rows_of(expected, expected.columns)
 
 
+def run_newest_first(spark, job, root, table):
+    """Run ``job`` on files that arrive newest first, one in each micro-batch, with a restart half way."""
+    files = split_by_arrival(f"{root}/{table}.parquet", 4)[::-1]
+    feed, work = Path(tempfile.mkdtemp(prefix="run-")), tempfile.mkdtemp(prefix="run-")
+    for half in (files[:2], files[2:]):
+        for f in half:
+            shutil.copyfile(f, feed / f.name)
+            result = job(spark, root, source=str(feed), work=work)
+    return result
+
+
+def test_no_row_is_too_late(spark, small):
+    """A backlog fed newest first gives the same tables as the batch form."""
+    hourly = window_counts(small.t.booking_requests, "request_id", "submitted_at", "1 hour", "n_requests")
+    active = window_counts(small.t.session_events, "event_id", "ts", "15 minutes", "n_events")
+    for job, table, expected in (
+        (jobs.submissions_per_hour_stream, "booking_requests", hourly),
+        (jobs.active_sessions_stream, "session_events", active),
+        (jobs.replay_sessions, "session_events", small.session_states),
+    ):
+        streamed = run_newest_first(spark, job, small.root, table)
+        assert rows_of(streamed, expected.columns) == rows_of(expected, expected.columns)
+
+
 def test_session_state_ignores_arrival_order(spark, small):
     shuffled = small.t.session_events.orderBy(F.rand(7)).repartition(5)
     state = sessions.session_state(sessions.distinct_events(shuffled), small.catalog, small.t.businesses)
