@@ -124,8 +124,8 @@ def masked_texts(coder, ids: np.ndarray, mask: np.ndarray) -> list[str]:
 def read_conversations(formatted: DataFrame, tokenizer_path: str, conv_col: str = "conv_id") -> DataFrame:
     """Read formatted conversations back.
 
-    Returns ``conv_col``, ``turns`` (role and text, parsed from ``formatted``)
-    and ``loss_text`` (decoded from the masked ids).
+    Returns ``conv_col``, ``formatted`` as it was, ``turns`` (role and text,
+    parsed from it) and ``loss_text`` (decoded from the masked ids).
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,14 +135,13 @@ def read_conversations(formatted: DataFrame, tokenizer_path: str, conv_col: str
             turns = [[{"role": unescape(r), "text": unescape(t)} for r, t in TURN.findall(text)] for text in texts]
             trained = ["".join(masked_texts(coder, np.array(i), np.array(m, np.int8))) for i, m in zip(ids, masks)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(turns, pa.list_(turn)), pa.array(trained, pa.string())],
-                names=["conv", "turns", "loss_text"],
+                [batch.column(0), batch.column(1), pa.array(turns, pa.list_(turn)), pa.array(trained, pa.string())],
+                names=["conv", "formatted", "turns", "loss_text"],
             )
 
     turn = pa.struct([("role", pa.string()), ("text", pa.string())])
     rows = formatted.select(F.col(conv_col).alias("conv"), "formatted", "ids", "loss_mask")
     kind = T.StructType([T.StructField("role", T.StringType()), T.StructField("text", T.StringType())])
-    schema = T.StructType(
-        [rows.schema["conv"], T.StructField("turns", T.ArrayType(kind)), T.StructField("loss_text", T.StringType())]
-    )
+    read = [T.StructField("turns", T.ArrayType(kind)), T.StructField("loss_text", T.StringType())]
+    schema = T.StructType([rows.schema["conv"], rows.schema["formatted"], *read])
     return rows.mapInArrow(run, schema).withColumnRenamed("conv", conv_col)

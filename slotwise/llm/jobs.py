@@ -103,10 +103,7 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def format_chats(turns: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Format conversations for training and describe what the formatted text and its loss mask hold."""
     path = tokenizer_path or tokenizer_file("byte_bpe_50k.json")
-    formatted = chat_masks.format_conversations(turns, path)
-    read = chat_masks.read_conversations(formatted, path).join(
-        formatted.select("conv_id", F.length("formatted").cast("long").alias("formatted_chars")), "conv_id"
-    )
+    read = chat_masks.read_conversations(chat_masks.format_conversations(turns, path), path)
     spoken = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
     return read.select(
         "conv_id",
@@ -114,7 +111,7 @@ def format_chats(turns: DataFrame, tokenizer_path: str | None = None) -> DataFra
         F.sha2(F.array_join(spoken, ""), 256).alias("turns_sha256"),
         F.length("loss_text").cast("long").alias("loss_chars"),
         F.sha2("loss_text", 256).alias("loss_sha256"),
-        "formatted_chars",
+        F.length("formatted").cast("long").alias("formatted_chars"),
     )
 
 
