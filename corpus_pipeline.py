@@ -24,7 +24,9 @@ def _with_text(docs: DataFrame, row: str, text: Column) -> list[Column]:
 def keep_sound_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Clean documents line by line and drop those that are junk."""
     judged = line_rules.clean_lines(docs.select(F.struct(*docs.columns).alias("row"), F.col("text").alias("text")))
-    return judged.where("cleaned.kept").select(_with_text(docs, "row", F.col("cleaned.text")))
+    # A filter on the verdict would compute it once more than this does.
+    kept = F.explode(F.filter(F.array("cleaned"), lambda c: c["kept"])).alias("cleaned")
+    return judged.select("row", kept).select(_with_text(docs, "row", F.col("cleaned.text")))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
