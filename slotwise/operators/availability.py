@@ -99,12 +99,11 @@ def current_bookings(bookings: DataFrame) -> DataFrame:
     return latest.select(*[F.col(f"b.{c}").alias(c) for c in BOOKING_COLUMNS])
 
 
-def merge_booking_log(current: DataFrame | None, log: DataFrame) -> DataFrame:
-    """Upsert a change log into a current-bookings table; merging the same log again changes nothing."""
-    rows = log.select(*BOOKING_COLUMNS)
-    if current is not None:
-        rows = current.select(*BOOKING_COLUMNS).unionByName(rows)
-    return current_bookings(rows)
+def booking_changes(stored: DataFrame, log: DataFrame) -> DataFrame:
+    """Latest versions in a change log that a stored bookings table does not have yet."""
+    known = current_bookings(stored).select("booking_id", F.col("updated_at").alias("known_at"))
+    rows = current_bookings(log).join(known, "booking_id", "left")
+    return rows.where("known_at IS NULL OR updated_at > known_at").select(*BOOKING_COLUMNS)
 
 
 def hold_minutes(c: Column) -> Column:

@@ -17,6 +17,10 @@ or with each other:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from math import inf
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,83 +74,72 @@ def normalize_phones(requests: DataFrame) -> DataFrame:
     )
 
 
-def validate_requests(requests: DataFrame) -> DataFrame:
-    """Selection, name and phone checks per request; rejects are kept with their flags."""
-    checked = requests.select(
-        "request_id",
-        "business_id",
-        clean("customer_name").alias("clean_name"),
-        mask_phone("customer_phone").alias("masked_phone"),
-        has_selection(F.col("service_id"), F.col("booking_date"), F.col("slot_time")).alias("has_selection"),
+def with_checks(requests: DataFrame) -> DataFrame:
+    """Requests with their cleaned name, masked phone and the outcome of each check as further columns."""
+    checked = (
+        requests.withColumn("clean_name", clean("customer_name"))
+        .withColumn("masked_phone", mask_phone("customer_phone"))
+        .withColumn("has_selection", has_selection(F.col("service_id"), F.col("booking_date"), F.col("slot_time")))
     )
     checked = checked.withColumn("name_ok", F.col("clean_name") != "").withColumn(
         "phone_ok", is_valid_mask(F.col("masked_phone"))
     )
-    return checked.withColumn(
-        "is_valid", F.col("has_selection") & F.col("name_ok") & F.col("phone_ok")
-    ).withColumn(
-        "reason",
+    return checked.withColumn("is_valid", F.col("has_selection") & F.col("name_ok") & F.col("phone_ok"))
+
+
+def validate_requests(requests: DataFrame) -> DataFrame:
+    """Selection, name and phone checks per request; rejects are kept with their flags."""
+    return with_checks(requests).select(
+        "request_id", "business_id", "clean_name", "masked_phone", "has_selection", "name_ok", "phone_ok", "is_valid",
         F.when(~F.col("has_selection"), F.lit("incomplete_selection"))
         .when(~F.col("name_ok"), F.lit("blank_name"))
-        .when(~F.col("phone_ok"), F.lit("short_phone")),
+        .when(~F.col("phone_ok"), F.lit("short_phone"))
+        .alias("reason"),
     )
 
 
-# Fold over one session's complete submits in order. The accumulator carries
-# the lock end (null: none yet), whether an unanswered submit holds it for
-# good, and the decisions so far.
-_DEDUPE_FOLD = """
-aggregate(
-  array_sort(subs),
-  named_struct('lock_end', CAST(NULL AS TIMESTAMP), 'forever', false,
-               'out', CAST(array() AS ARRAY<STRUCT<request_id: BIGINT, kept: BOOLEAN>>)),
-  (acc, x) -> CASE
-    WHEN acc.forever OR (acc.lock_end IS NOT NULL AND x.submitted_at < acc.lock_end) THEN
-         named_struct('lock_end', acc.lock_end, 'forever', acc.forever,
-         'out', array_append(acc.out, named_struct('request_id', x.request_id, 'kept', false)))
-    WHEN x.valid THEN named_struct('lock_end', x.finished_at, 'forever', x.finished_at IS NULL,
-         'out', array_append(acc.out, named_struct('request_id', x.request_id, 'kept', true)))
-    ELSE named_struct('lock_end', acc.lock_end, 'forever', acc.forever,
-         'out', array_append(acc.out, named_struct('request_id', x.request_id, 'kept', true)))
-  END,
-  acc -> acc.out)
-"""
-
-
-def dedupe_submissions(requests: DataFrame, validated: DataFrame | None = None) -> DataFrame:
+def dedupe_submissions(requests: DataFrame) -> DataFrame:
     """Drop submits a session sent while its last accepted, valid submit was still in flight.
 
-    Incomplete submits are not kept and take no lock, so they are decided
-    without the fold. A kept valid submit holds the lock until it finished
-    (for good when it never did). The fold runs per session over its complete
-    submits only; a session is one browser tab's handful of submits.
+    Incomplete submits are not kept and take no lock, so they are decided apart.
+    A kept valid submit holds the lock until it finished (for good when it never
+    did). Complete submits are sorted within their sessions, which spills to
+    disk, and pass through one at a time, so a session may have any number.
     """
-    if validated is None:
-        validated = validate_requests(requests)
-    rows = requests.select(
-        "request_id", "session_id", "submitted_at", "finished_at",
-        has_selection(F.col("service_id"), F.col("booking_date"), F.col("slot_time")).alias("complete"),
+
+    def hold_locks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Decide submits that come session by session in order, remembering only the end of the current lock."""
+        session, lock_end = None, -inf
+        for batch in batches:
+            kept = []
+            columns = (batch.column(name).to_pylist() for name in ("session_id", "start", "end", "is_valid"))
+            for current, start, end, is_valid in zip(*columns, strict=True):
+                if current != session:
+                    session, lock_end = current, -inf
+                in_flight = lock_end == inf or (start is not None and start < lock_end)
+                if is_valid and not in_flight:
+                    lock_end = inf if end is None else end
+                kept.append(not in_flight)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("request_id"), batch.column("session_id"), pa.array(kept, pa.bool_())],
+                names=["request_id", "session_id", "kept"],
+            )
+
+    rows = with_checks(requests).select(
+        "request_id", "session_id", "has_selection", "is_valid",
+        F.unix_micros("submitted_at").alias("start"), F.unix_micros("finished_at").alias("end"),
     )
-    incomplete = rows.where(~F.col("complete")).select(
+    incomplete = rows.where(~F.col("has_selection")).select(
         "request_id", "session_id", F.lit(False).alias("kept"), F.lit("incomplete").alias("reason")
     )
-    complete = rows.where("complete").join(validated.select("request_id", F.col("is_valid").alias("valid")), "request_id")
-    per_session = complete.groupBy("session_id").agg(
-        F.collect_list(F.struct("submitted_at", "request_id", "valid", "finished_at")).alias("subs")
-    )
-    decided = per_session.select("session_id", F.explode(F.expr(_DEDUPE_FOLD)).alias("d")).select(
-        F.col("d.request_id").alias("request_id"), "session_id", F.col("d.kept").alias("kept"),
-        F.when(~F.col("d.kept"), F.lit("in_flight")).alias("reason"),
-    )
-    return decided.unionByName(incomplete)
+    in_order = rows.where("has_selection").repartition("session_id").sortWithinPartitions("session_id", "start", "request_id")
+    decided = in_order.mapInArrow(hold_locks, "request_id bigint, session_id bigint, kept boolean")
+    return decided.withColumn("reason", F.when(~F.col("kept"), F.lit("in_flight"))).unionByName(incomplete)
 
 
-def accepted_requests(requests: DataFrame, validated: DataFrame, deduped: DataFrame) -> DataFrame:
-    """Requests kept by the double-submit guard and valid."""
-    keep = deduped.where("kept").select("request_id").join(
-        validated.where("is_valid").select("request_id", "clean_name", "masked_phone"), "request_id"
-    )
-    return requests.join(keep, "request_id")
+def accepted_requests(requests: DataFrame, deduped: DataFrame) -> DataFrame:
+    """Requests kept by the double-submit guard and valid, with their checks."""
+    return with_checks(requests).where("is_valid").join(deduped.where("kept").select("request_id"), "request_id")
 
 
 def booking_payloads(accepted: DataFrame) -> DataFrame:
@@ -162,7 +155,7 @@ def booking_payloads(accepted: DataFrame) -> DataFrame:
     )
 
 
-def resolve_selection(accepted: DataFrame, catalog: DataFrame, businesses: DataFrame) -> DataFrame:
+def offered_selections(accepted: DataFrame, catalog: DataFrame, businesses: DataFrame) -> DataFrame:
     """Accepted requests whose service is in their business catalog and whose date was offered.
 
     The offered days are the booking calendar as of the request's own
@@ -175,11 +168,16 @@ def resolve_selection(accepted: DataFrame, catalog: DataFrame, businesses: DataF
     offered = open_days(today)
     rows = rows.withColumn("day_index", F.array_position(offered, F.col("booking_date")) - 1)
     return rows.where(F.col("day_index") >= 0).select(
-        "request_id", "business_id", "service_id", "booking_date", "title", "duration",
+        "request_id", "business_id", "service_id", "booking_date", "slot_time", "submitted_at", "title", "duration",
         label_minutes("duration").alias("minutes"), F.col("day_index").cast("int").alias("day_index"),
     )
 
 
+def resolve_selection(offered: DataFrame) -> DataFrame:
+    """What each offered selection refers to: the service's title and length, and the day's place in the calendar."""
+    return offered.drop("slot_time", "submitted_at")
+
+
 def booking_block_summaries(current: DataFrame, businesses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Bounded summaries of when stored bookings block each template start.
 
@@ -225,16 +223,14 @@ def booking_block_summaries(current: DataFrame, businesses: DataFrame) -> tuple[
     return confirmed, pending
 
 
-def admission_candidates(resolved: DataFrame, requests: DataFrame, current: DataFrame,
-                         businesses: DataFrame) -> DataFrame:
-    """Resolved requests with their start, whole-minute length and own eligibility."""
+def admission_candidates(offered: DataFrame, current: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Offered selections with their start, whole-minute length and own eligibility."""
     zones = businesses.select(
         "business_id", zone_or_default("timezone").alias("zone"),
         hold_minutes(F.col("pending_hold_minutes")).alias("hold"),
     )
     rows = (
-        resolved.select("request_id", "business_id", "booking_date", "minutes")
-        .join(requests.select("request_id", "slot_time", "submitted_at"), "request_id")
+        offered.select("request_id", "business_id", "booking_date", "slot_time", "submitted_at", "minutes")
         .join(zones, "business_id", "left")
         .withColumn("zone", zone_or_default("zone"))
         .withColumn("hold", F.coalesce("hold", F.lit(DEFAULT_HOLD_MINUTES)))
@@ -312,20 +308,17 @@ def admit_bookings(candidates: DataFrame) -> DataFrame:
     )
 
 
-def request_outcomes(requests: DataFrame, deduped: DataFrame, validated: DataFrame,
-                     resolved: DataFrame, admission: DataFrame) -> DataFrame:
+def request_outcomes(requests: DataFrame, deduped: DataFrame, admission: DataFrame) -> DataFrame:
     """One outcome per distinct request: the first step that stopped it, else admitted or conflict."""
     rows = (
-        requests.select("request_id", "business_id", "session_id")
+        with_checks(requests).select("request_id", "business_id", "session_id", "is_valid")
         .join(deduped.select("request_id", "kept", F.col("reason").alias("dedupe_reason")), "request_id", "left")
-        .join(validated.select("request_id", "is_valid"), "request_id", "left")
-        .join(resolved.select("request_id", F.lit(True).alias("resolved")), "request_id", "left")
         .join(admission.select("request_id", "success"), "request_id", "left")
     )
     status = (
         F.when(~F.col("kept"), F.col("dedupe_reason"))
         .when(~F.col("is_valid"), F.lit("invalid"))
-        .when(F.col("resolved").isNull(), F.lit("unavailable"))
+        .when(F.col("success").isNull(), F.lit("unavailable"))
         .when(F.col("success"), F.lit("admitted"))
         .otherwise(F.lit("conflict"))
     )
@@ -375,18 +368,12 @@ def latest_contacts(outcomes: DataFrame, requests: DataFrame, validated: DataFra
 def decide_requests(requests: DataFrame, catalog: DataFrame, current: DataFrame,
                     businesses: DataFrame) -> dict[str, DataFrame]:
     """The whole intake chain over distinct requests, each step's result by name."""
-    validated = validate_requests(requests)
-    deduped = dedupe_submissions(requests, validated)
-    accepted = accepted_requests(requests, validated, deduped)
-    resolved = resolve_selection(accepted, catalog, businesses)
-    admission = admit_bookings(admission_candidates(resolved, requests, current, businesses))
-    outcomes = request_outcomes(requests, deduped, validated, resolved, admission)
+    deduped = dedupe_submissions(requests)
+    accepted = accepted_requests(requests, deduped)
+    offered = offered_selections(accepted, catalog, businesses)
+    admission = admit_bookings(admission_candidates(offered, current, businesses))
     return {
-        "validated": validated,
-        "deduped": deduped,
-        "accepted": accepted,
         "payloads": booking_payloads(accepted),
-        "resolved": resolved,
-        "admission": admission,
-        "outcomes": outcomes,
+        "resolved": resolve_selection(offered),
+        "outcomes": request_outcomes(requests, deduped, admission),
     }

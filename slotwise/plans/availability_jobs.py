@@ -42,15 +42,17 @@ def drop_past_slots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_bookings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Merge the booking change log into a current-bookings table and read the table back.
+    """Upsert the booking change log into the current-bookings table at ``out`` and read the table back.
 
-    The merge keeps the latest version per booking, so merging the same log
-    into the table again leaves it unchanged.
+    Only bookings that are new or newer than the stored ones are added, and the
+    table is read as the latest version of each, so the same log adds nothing
+    when it comes again.
     """
-    data = BookingData(spark, root)
+    log = BookingData(spark, root).t.bookings
     path = out or f"{run_dir(spark, 'current-bookings')}/current_bookings"
-    ops.merge_booking_log(None, data.t.bookings).write.mode("errorifexists").parquet(path)
-    return spark.read.schema(BOOKINGS).parquet(path)
+    spark.createDataFrame([], BOOKINGS).write.mode("ignore").parquet(path)
+    ops.booking_changes(spark.read.schema(BOOKINGS).parquet(path), log).write.mode("append").parquet(path)
+    return ops.current_bookings(spark.read.schema(BOOKINGS).parquet(path))
 
 
 def blocking_bookings(spark: SparkSession, root: str) -> DataFrame:

@@ -30,15 +30,15 @@ STORED_BOOKING_SCHEMA = T.StructType([
 
 def normalize_phones(spark: SparkSession, root: str) -> DataFrame:
     """Brazilian display mask of every request's phone, and whether it is usable."""
-    return ops.normalize_phones(BookingData(spark, root).requests)
+    return ops.normalize_phones(ops.distinct_requests(BookingData(spark, root).t.booking_requests))
 
 
 def validate_requests(spark: SparkSession, root: str, rejects: str | None = None) -> DataFrame:
     """Check every request; invalid ones are also written, with their flags, to a reject table."""
-    data = BookingData(spark, root)
+    validated = ops.validate_requests(ops.distinct_requests(BookingData(spark, root).t.booking_requests))
     path = rejects or f"{run_dir(spark, 'rejects')}/rejected_requests"
-    data.validated.where("NOT is_valid").write.mode("errorifexists").parquet(path)
-    return data.validated
+    validated.where("NOT is_valid").write.mode("errorifexists").parquet(path)
+    return validated
 
 
 def dedupe_submissions(spark: SparkSession, root: str) -> DataFrame:

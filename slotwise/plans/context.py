@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotwise.operators import availability, bookings, catalog, lookups, reviews, sessions
 from slotwise.session import prepare, shared_dir
-from slotwise.sources import Tables, write_partitioned
+from slotwise.sources import Tables, read_partitioned, write_partitioned
 
 # The instant at which published catalogs, free slots, feeds and exports are valued.
 DEFAULT_AS_OF = dt.datetime(2024, 3, 12, 17, 0, 0, tzinfo=dt.timezone.utc)
@@ -40,14 +40,9 @@ class BookingData:
         return df.checkpoint(eager=True)
 
     def publish(self, df: DataFrame, path: str, partition_cols: list[str]) -> DataFrame:
-        """Compute ``df`` once, write it under ``path`` partitioned by ``partition_cols``, return it.
-
-        The returned rows are the materialized copy that was written, so
-        callers neither recompute the job nor list every partition folder.
-        """
-        stored = self.materialize(df)
-        write_partitioned(stored, path, partition_cols)
-        return stored
+        """Write ``df`` under ``path`` partitioned by ``partition_cols`` and return the written table."""
+        write_partitioned(df, path, partition_cols)
+        return read_partitioned(self.spark, path, df.schema)
 
     # catalog -------------------------------------------------------------
     @cached_property
@@ -107,30 +102,32 @@ class BookingData:
 
     @cached_property
     def deduped(self) -> DataFrame:
-        return bookings.dedupe_submissions(self.requests, self.validated)
+        return self.materialize(bookings.dedupe_submissions(self.requests))
 
     @cached_property
     def accepted(self) -> DataFrame:
-        return bookings.accepted_requests(self.requests, self.validated, self.deduped)
+        return bookings.accepted_requests(self.requests, self.deduped)
 
     @cached_property
     def payloads(self) -> DataFrame:
         return bookings.booking_payloads(self.accepted)
 
+    @cached_property
+    def offered(self) -> DataFrame:
+        return bookings.offered_selections(self.accepted, self.stored_catalog, self.t.businesses)
+
     @cached_property
     def resolved(self) -> DataFrame:
-        return bookings.resolve_selection(self.accepted, self.stored_catalog, self.t.businesses)
+        return bookings.resolve_selection(self.offered)
 
     @cached_property
     def admission(self) -> DataFrame:
-        cands = bookings.admission_candidates(self.resolved, self.requests, self.current_bookings, self.t.businesses)
+        cands = bookings.admission_candidates(self.offered, self.current_bookings, self.t.businesses)
         return bookings.admit_bookings(cands)
 
     @cached_property
     def outcomes(self) -> DataFrame:
-        return self.materialize(
-            bookings.request_outcomes(self.requests, self.deduped, self.validated, self.resolved, self.admission)
-        )
+        return self.materialize(bookings.request_outcomes(self.requests, self.deduped, self.admission))
 
     @cached_property
     def admitted(self) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,21 +36,13 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Written tables and streaming checkpoints live under it, so that they
-    survive the loss of any executor. Only a single-machine (``local``)
-    session without the setting gets a fresh folder of its own; on a cluster
-    the setting is required.
+    survive the loss of any executor. Without the setting they go to the
+    warehouse folder (``spark.sql.warehouse.dir``), which is shared too.
     """
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured:
-            sc.setCheckpointDir(configured)
-        elif sc.master.startswith("local"):
-            sc.setCheckpointDir(tempfile.mkdtemp(prefix="slotwise-"))
-        else:
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-            )
+        sc.setCheckpointDir(configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/work")
     return sc.getCheckpointDir().rstrip("/")
 
 

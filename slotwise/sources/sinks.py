@@ -7,11 +7,16 @@ every other partition alone.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RECORD_SEPARATOR = "\u001e"
+#: How the separator and the character that marks a replacement are written inside a document.
+REPLACEMENTS = {"\u001f": "\u001fu", RECORD_SEPARATOR: "\u001fs"}
 
 
 def _writer(df: DataFrame, replace_partitions: bool):
@@ -22,27 +27,33 @@ def _writer(df: DataFrame, replace_partitions: bool):
 
 
 def _clustered(df: DataFrame, partition_cols: list[str]) -> DataFrame:
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(max(parallelism, 1), *partition_cols)
+    """Rows of one folder together, but a folder with many rows spread over several tasks."""
+    return df.hint("rebalance", *partition_cols)
+
+
+@contextmanager
+def _all_cores(spark: SparkSession) -> Iterator[None]:
+    """Spread small results over all cores too: opening a folder's file costs more than writing its rows."""
+    name = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "4k")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet",
                       replace_partitions: bool = False) -> None:
     """Write ``df`` under ``path`` partitioned by ``partition_cols``.
 
-    Rows are clustered by the partition columns first, so every partition
-    folder receives one file instead of one per upstream task. The cluster
-    count is fixed to the session's parallelism so that adaptive execution
-    does not fold a small result into one task that then writes every folder
-    alone. With ``replace_partitions`` the written partitions replace those
+    Rows are rebalanced by the partition columns first, so a small folder
+    receives one file and a large one is written by several tasks. With ``replace_partitions`` the written partitions replace those
     already under ``path`` (others stay); otherwise ``path`` must not exist yet.
     """
-    (
-        _writer(_clustered(df, partition_cols), replace_partitions)
-        .partitionBy(*partition_cols)
-        .format(fmt)
-        .save(path)
-    )
+    writer = _writer(_clustered(df, partition_cols), replace_partitions).partitionBy(*partition_cols)
+    with _all_cores(df.sparkSession):
+        writer.format(fmt).save(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -59,17 +70,21 @@ def write_text_documents(df: DataFrame, text_col: str, path: str, partition_cols
     """Write one text document per row, grouped in one folder per partition value.
 
     Documents may contain line breaks, so records are separated by the ASCII
-    record separator instead of a newline.
+    record separator instead of a newline. One inside a document is written in
+    another form, which :func:`read_text_documents` turns back.
     """
-    rows = _clustered(df.select(*partition_cols, F.col(text_col).alias("value")), partition_cols)
-    (
-        _writer(rows, replace_partitions)
-        .option("lineSep", RECORD_SEPARATOR)
-        .partitionBy(*partition_cols)
-        .text(path)
-    )
+    value = F.col(text_col)
+    for plain, written in REPLACEMENTS.items():
+        value = F.replace(value, F.lit(plain), F.lit(written))
+    rows = _clustered(df.select(*partition_cols, value.alias("value")), partition_cols)
+    writer = _writer(rows, replace_partitions).partitionBy(*partition_cols)
+    with _all_cores(df.sparkSession):
+        writer.option("lineSep", RECORD_SEPARATOR).text(path)
 
 
 def read_text_documents(spark: SparkSession, path: str) -> DataFrame:
     """Read documents written by :func:`write_text_documents`; one row per document."""
-    return spark.read.option("lineSep", RECORD_SEPARATOR).text(path)
+    value = F.col("value")
+    for plain, written in reversed(REPLACEMENTS.items()):
+        value = F.replace(value, F.lit(written), F.lit(plain))
+    return spark.read.option("lineSep", RECORD_SEPARATOR).text(path).withColumn("value", value)

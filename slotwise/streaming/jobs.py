@@ -289,18 +289,19 @@ class IntakeStream:
         validated = bookings.validate_requests(new_rows)
         write_batch(validated.where("NOT is_valid"), self.quarantine, batch_id)
         outcomes = read_batches(spark, self.handler.out_path, OUTCOME_SCHEMA, below=batch_id + 1)
-        before = read_batches(spark, self.handler.out_path, OUTCOME_SCHEMA, below=batch_id)
         now = outcomes.where(F.col(BATCH_COL) == batch_id)
         admitted = bookings.stored_bookings(
             now, self._needed, self._steps["payloads"], self._steps["resolved"]
         ).withColumn("status", F.lit("confirmed"))
         changes = admitted
-        if before is not None:
-            was = latest_per_key(before, ["request_id"], OUTCOME_SCHEMA.fieldNames()).where(F.col("status") == "admitted")
-            revoked = was.join(now.where(F.col("status") != "admitted"), "request_id", "left_semi").select(
-                F.col("request_id").alias("booking_id"), "business_id", F.lit("cancelled").alias("status")
+        logged = read_batches(spark, self.bookings_log, admitted.schema, below=batch_id)
+        if logged is not None:
+            # A booking that lost its slot to an earlier request is logged again, whole, as cancelled.
+            lost = now.where(F.col("status") != "admitted").select(F.col("request_id").alias("booking_id"))
+            was = latest_per_key(logged, ["booking_id"], admitted.columns).where(F.col("status") == "confirmed")
+            changes = admitted.unionByName(
+                was.join(lost, "booking_id", "left_semi").withColumn("status", F.lit("cancelled"))
             )
-            changes = admitted.unionByName(revoked, allowMissingColumns=True)
         write_batch(changes.withColumn("updated_at", F.current_timestamp()), self.bookings_log, batch_id)
 
     def start(self, spark: SparkSession) -> None:

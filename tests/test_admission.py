@@ -65,11 +65,11 @@ def blocking_inputs(spark, booking_rows, request_rows, hold=15):
         "duration_minutes int, status string, customer_name string, customer_phone string, customer_notes string, "
         "created_at timestamp, updated_at timestamp",
     )
-    resolved = spark.createDataFrame([(rid, 7, DAY, minutes) for rid, _, _, minutes in request_rows],
-                                     "request_id bigint, business_id bigint, booking_date date, minutes double")
-    requests = spark.createDataFrame([(rid, slot, at) for rid, slot, at, _ in request_rows],
-                                     "request_id bigint, slot_time string, submitted_at timestamp")
-    cands = bookings.admission_candidates(resolved, requests, current, businesses)
+    offered = spark.createDataFrame(
+        [(rid, 7, DAY, slot, at, minutes) for rid, slot, at, minutes in request_rows],
+        "request_id bigint, business_id bigint, booking_date date, slot_time string, submitted_at timestamp, minutes double",
+    )
+    cands = bookings.admission_candidates(offered, current, businesses)
     return {r.request_id: r.eligible for r in cands.collect()}
 
 

@@ -51,3 +51,18 @@ def test_hot_day_bookings_reduce_to_one_gap_per_start(spark):
     assert len(gaps) <= 10
     by_start = {r.slot_minute: r.gap for r in gaps}
     assert by_start[540] == 60 and by_start[600] == 0 and 660 not in by_start
+
+
+def test_one_session_with_most_submits(spark):
+    """Submits every second, each in flight for 2.5 seconds: every third one is kept."""
+    n = 300_000
+    at = F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id"))
+    submits = spark.range(n).select(
+        F.col("id").alias("request_id"), F.lit(1).cast("long").alias("session_id"), F.lit(5).alias("service_id"),
+        F.lit(DAY).alias("booking_date"), F.lit("10:00").alias("slot_time"), F.lit("Ana").alias("customer_name"),
+        F.lit("11900001234").alias("customer_phone"), at.alias("submitted_at"),
+        (at + F.expr("INTERVAL 2.5 SECOND")).alias("finished_at"),
+    )
+    decided = bookings.dedupe_submissions(submits.repartition(8))
+    assert decided.count() == n
+    assert decided.where(F.col("kept") != (F.col("request_id") % 3 == 0)).count() == 0

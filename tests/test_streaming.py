@@ -149,3 +149,4 @@ def test_intake_side_tables(spark, small):
     confirmed = {r.booking_id for r in latest.where("status = 'confirmed'").collect()}
     admitted = {r.request_id for r in small.outcomes.where("status = 'admitted'").collect()}
     assert confirmed == admitted
+    assert log.where("booking_date IS NULL OR service_id IS NULL OR created_at IS NULL").count() == 0
