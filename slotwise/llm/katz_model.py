@@ -2,20 +2,21 @@
 
 Seen pairs keep their Good-Turing discounted share of their first word's count;
 what that leaves goes to all other words by the unigram model, with a weight
-that makes every distribution sum to exactly one. Words and pairs take part in
-the bigram level when they make up at least a given share of all tokens, so the
-tables that every scoring task holds have a size bound that does not depend on
-the corpus. The counts of all other words stay in a table and are joined.
+that makes every distribution sum to exactly one. The vocabulary of the bigram
+level is every word that makes up at least a given share of all tokens, and all
+pairs of such words count, however rare. Counts of words and pairs are tables
+that grow with the corpus. Scoring tasks hold the vocabulary and the frequent
+pairs, both of bounded size, and look up everything else by joins.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,29 +25,34 @@ from slotwise.llm.word_stream import NONBLANK, Words, byte_slices
 
 #: Least share of all tokens for a word to take part in pairs: at most a million words do.
 WORD_SHARE = 1e-6
-#: Least share for a pair to be held: at most five million pairs are.
+#: Least share for a pair to be held by every task, at most five million; the others are joined, with the same scores.
 PAIR_SHARE = 2e-7
 #: What the unigram model adds to every count.
 ADDED = 0.1
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
 END = np.uint64(1)
+#: The half of a pair's key that holds its second word.
+SECOND = 0xFFFFFFFF
 #: Distinct entries a counting task gathers before it hands them on.
 GATHERED = 4_000_000
 
 
 @dataclass
 class KatzModel:
-    """A fitted model: arrays of the common words and held pairs, and the table of all word counts."""
+    """A fitted model: tables of all word and pair counts, and arrays over the common words and frequent pairs."""
 
     counts: DataFrame
+    pairs: DataFrame
     tokens: int
     distinct: int
     words: np.ndarray
     word_counts: np.ndarray
-    pairs: np.ndarray
-    pair_scores: np.ndarray
+    factors: np.ndarray
+    divisors: np.ndarray
     backoff: np.ndarray
+    frequent: np.ndarray
+    frequent_scores: np.ndarray
 
     def unigram(self, counts):
         """Probability of a word with this count; ``counts`` may be a number, an array or a column."""
@@ -120,6 +126,22 @@ def discounts(times: dict[int, int]) -> np.ndarray:
     return factors
 
 
+def pair_shares(keys: np.ndarray, counts: np.ndarray, factors: np.ndarray, divisors: np.ndarray) -> np.ndarray:
+    """Probability of the second word of each pair after the first, from the pair's discounted count."""
+    return factors[np.where(counts <= DISCOUNTED, counts, 0)] * counts / divisors[keys >> 32]
+
+
+def _map_pairs(pairs: DataFrame, work, schema: str) -> DataFrame:
+    """Columns that ``work`` makes of the keys and counts of a batch of pairs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            made = work(*(batch.column(c).to_numpy(zero_copy_only=False) for c in ("key", "n")))
+            yield pa.RecordBatch.from_arrays([pa.array(m) for m in made], names=[c.split()[0] for c in schema.split(", ")])
+
+    return pairs.select("key", "n").mapInArrow(run, schema)
+
+
 def fit(docs: DataFrame, folder: str, text_col: str = "text") -> KatzModel:
     """Learn a model from whole texts; the count tables are written under ``folder``.
 
@@ -135,28 +157,36 @@ def fit(docs: DataFrame, folder: str, text_col: str = "text") -> KatzModel:
     order = np.argsort(words)
     words, word_counts = words[order], common["n"].to_numpy(np.int64)[order]
 
-    held = spark.sparkContext.broadcast(words)
+    vocabulary = spark.sparkContext.broadcast(words)
 
     def common_pairs(stream: np.ndarray) -> np.ndarray:
-        keys = pair_keys(held.value, stream)[2]
+        keys = pair_keys(vocabulary.value, stream)[2]
         return keys[keys >= 0]
 
     _count(docs, text_col, common_pairs).write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
     few = pairs.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()
     factors = discounts({r["n"]: r["count"] for r in few})
-    kept = pairs.where(F.col("n") >= PAIR_SHARE * tokens).toPandas().sort_values("key")
-    keys, seen = kept["key"].to_numpy(np.int64), kept["n"].to_numpy(np.int64)
 
-    model = KatzModel(counts, tokens, distinct, words, word_counts, keys, np.zeros(0), np.zeros(0))
-    before, after = keys >> 32, keys & 0xFFFFFFFF
-    share = factors[np.where(seen <= DISCOUNTED, seen, 0)] * seen / word_counts[before]
-    taken = np.bincount(before, share, len(words))
+    model = KatzModel(counts, pairs, tokens, distinct, words, word_counts, factors, *[np.zeros(0)] * 4)
+    tables = spark.sparkContext.broadcast((word_counts, model.unigram(word_counts)))
+
+    def by_first_word(keys: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, ...]:
+        divisors, unigram = tables.value
+        first, at = np.unique(keys >> 32, return_inverse=True)
+        shares = pair_shares(keys, seen, factors, divisors)
+        return first, np.bincount(at, shares, len(first)), np.bincount(at, unigram[keys & SECOND], len(first))
+
+    sums = _map_pairs(pairs, by_first_word, "first long, taken double, lower double").groupBy("first")
+    sums = sums.agg(F.sum("taken").alias("taken"), F.sum("lower").alias("lower")).toPandas()
+    taken, lower = np.zeros(len(words)), np.zeros(len(words))
+    taken[sums["first"]], lower[sums["first"]] = sums["taken"], sums["lower"]
     full = taken > 1 - 1e-9  # nothing left for other words: act as if the first word had been seen once more
-    share *= np.where(full, word_counts / (word_counts + 1), 1.0)[before]
-    taken = np.bincount(before, share, len(words))
-    lower = np.bincount(before, model.unigram(word_counts[after]), len(words))
-    model.pair_scores, model.backoff = np.log10(share), np.log10((1 - taken) / (1 - lower))
+    model.divisors = word_counts + full
+    model.backoff = np.log10((1 - taken * word_counts / model.divisors) / (1 - lower))
+    held = pairs.where(F.col("n") >= PAIR_SHARE * tokens).toPandas().sort_values("key")
+    model.frequent = held["key"].to_numpy(np.int64)
+    model.frequent_scores = np.log10(pair_shares(model.frequent, held["n"].to_numpy(np.int64), factors, model.divisors))
     return model
 
 
@@ -170,12 +200,19 @@ def score(docs: DataFrame, model: KatzModel, folder: str, id_col: str = "doc_id"
     """
     spark = docs.sparkSession
     tables = spark.sparkContext.broadcast(
-        (model.words, np.log10(model.unigram(model.word_counts)), model.pairs, model.pair_scores, model.backoff)
+        (model.words, np.log10(model.unigram(model.word_counts)), model.frequent, model.frequent_scores, model.backoff)
     )
+    factors, divisors = model.factors, spark.sparkContext.broadcast(model.divisors)
+
+    def gains(keys: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How much more a pair scores than backing off does."""
+        _, unigram, _, _, backoff = tables.value
+        scores = np.log10(pair_shares(keys, seen, factors, divisors.value))
+        return keys, scores - backoff[keys >> 32] - unigram[keys & SECOND]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, unigram, pairs, pair_scores, backoff = tables.value
-        task, row = uuid.uuid4().hex, 0
+        row = TaskContext.get().partitionId() << 40
         for batch in batches:
             done = 0
             for texts in byte_slices(batch.column(1).cast(pa.large_binary()).to_pylist()):
@@ -186,39 +223,47 @@ def score(docs: DataFrame, model: KatzModel, folder: str, id_col: str = "doc_id"
                 base = np.where(common, unigram[number], 0.0) if len(words) else np.zeros(len(stream))
                 weight = np.where(before >= 0, backoff[before], 0.0) if len(words) else base
                 full = np.where(held >= 0, pair_scores[held], base + weight) if len(pairs) else base + weight
-                rare = np.split(stream[~common].astype(np.int64), np.cumsum(np.bincount(text[~common], minlength=len(texts)))[:-1])
+                open_pairs = (keys >= 0) & (held < 0)
+                lists = []
+                for values, chosen in ((stream.astype(np.int64), ~common), (keys, open_pairs)):
+                    offsets = np.concatenate(([0], np.cumsum(np.bincount(text[chosen], minlength=len(texts)))))
+                    lists.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values[chosen])))
                 sums = [np.bincount(text, v, len(texts)) for v in (common, base, full)]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array([f"{task}-{row + i}" for i in range(len(texts))]),
+                        pa.array(np.arange(row, row + len(texts))),
                         batch.column(0).slice(done, len(texts)),
                         pa.array(sizes.astype(np.int64)),
                         pa.array(sums[0].astype(np.int64)),
                         pa.array(sums[1]),
                         pa.array(sums[2]),
-                        pa.array(rare, pa.list_(pa.int64())),
+                        *lists,
                     ],
-                    names=["row", "key", "tokens", "known", "base", "full", "rare"],
+                    names=["row", "key", "tokens", "known", "base", "full", "rare", "pairs"],
                 )
                 done, row = done + len(texts), row + len(texts)
 
     rows = docs.select(F.col(id_col).alias("key"), F.col(text_col).cast("string").alias("text"))
-    kinds = {"tokens": T.LongType(), "known": T.LongType(), "base": T.DoubleType(), "full": T.DoubleType(), "rare": T.ArrayType(T.LongType())}
-    schema = T.StructType([T.StructField("row", T.StringType()), rows.schema["key"], *(T.StructField(k, t) for k, t in kinds.items())])
+    numbers = {"tokens": T.LongType(), "known": T.LongType(), "base": T.DoubleType(), "full": T.DoubleType()}
+    kinds = numbers | dict.fromkeys(("rare", "pairs"), T.ArrayType(T.LongType()))
+    schema = T.StructType([T.StructField("row", T.LongType()), rows.schema["key"], *(T.StructField(k, t) for k, t in kinds.items())])
     rows.mapInArrow(run, schema).write.parquet(f"{folder}/sums")
     sums = spark.read.parquet(f"{folder}/sums")
 
     def log_unigram(count: Column) -> Column:
         return F.log10(model.unigram(F.coalesce(count, F.lit(0))))
 
-    rare = sums.select("row", F.explode("rare").alias("word"))
-    found = rare.join(model.counts.withColumnRenamed("key", "word"), "word", "left").groupBy("row")
-    found = found.agg(F.count("n").alias("rare_known"), F.sum(log_unigram(F.col("n"))).alias("rare_score"))
-    more = F.coalesce("rare_score", F.lit(0.0))
+    rare = sums.select("row", F.explode("rare").alias("word")).join(model.counts.withColumnRenamed("key", "word"), "word", "left")
+    rare = rare.select("row", F.col("n").isNotNull().cast("long").alias("hits"), log_unigram(F.col("n")).alias("lower"), F.lit(0.0).alias("gain"))
+    others = _map_pairs(model.pairs.where(F.col("n") < PAIR_SHARE * model.tokens), gains, "pair long, gain double")
+    seen = sums.select("row", F.explode("pairs").alias("pair")).join(others, "pair")
+    found = rare.union(seen.select("row", F.lit(0).cast("long"), F.lit(0.0), "gain")).groupBy("row")
+    found = found.agg(*(F.sum(c).alias(c) for c in ("hits", "lower", "gain")))
+    more = lambda name: F.coalesce(name, F.lit(0))
     return sums.join(found, "row", "left").select(
         F.col("key").alias(id_col),
         F.col("tokens").alias("n_tokens"),
-        (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        (F.col("base") + more).alias("unigram_score"),
-        (F.col("full") + more).alias("score"),
+        (F.col("known") + more("hits")).alias("n_known"),
+        (F.col("base") + more("lower")).alias("unigram_score"),
+        (F.col("full") + more("lower") + more("gain")).alias("score"),
     )

@@ -19,7 +19,7 @@ def tokens(text):
     return [*WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or "")), None]
 
 
-@pytest.mark.parametrize("shares", [(0.0, 0.0), (2e-3, 1e-3)])
+@pytest.mark.parametrize("shares", [(0.0, 0.0), (0.0, 1.0), (2e-3, 1e-3)])
 def test_equals_plain(spark, tmp_path, monkeypatch, shares):
     monkeypatch.setattr(katz_model, "WORD_SHARE", shares[0])
     monkeypatch.setattr(katz_model, "PAIR_SHARE", shares[1])
@@ -35,9 +35,8 @@ def test_equals_plain(spark, tmp_path, monkeypatch, shares):
     common = {w for w, n in counts.items() if n >= shares[0] * total}
     inner = {p: n for p, n in pairs.items() if set(p) <= common}
     factors = katz_model.discounts(Counter(inner.values()))
-    kept = {p: n for p, n in inner.items() if n >= shares[1] * total}
     base = lambda w: (counts[w] + 0.1) / (total + 0.1 * (distinct + 1))
-    share = {p: (factors[n] if n <= 5 else 1) * n / counts[p[0]] for p, n in kept.items()}
+    share = {p: (factors[n] if n <= 5 else 1) * n / counts[p[0]] for p, n in inner.items()}
     taken = Counter()
     for (h, _), s in share.items():
         taken[h] += s
