@@ -131,15 +131,15 @@ def pair_shares(keys: np.ndarray, counts: np.ndarray, factors: np.ndarray, divis
     return factors[np.where(counts <= DISCOUNTED, counts, 0)] * counts / divisors[keys >> 32]
 
 
-def _map_pairs(pairs: DataFrame, work, schema: str) -> DataFrame:
-    """Columns that ``work`` makes of the keys and counts of a batch of pairs."""
+def _map_arrays(rows: DataFrame, work, schema: str) -> DataFrame:
+    """Columns that ``work`` makes of the columns of each batch, all of them arrays of numbers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = work(*(batch.column(c).to_numpy(zero_copy_only=False) for c in ("key", "n")))
+            made = work(*(column.to_numpy(zero_copy_only=False) for column in batch.columns))
             yield pa.RecordBatch.from_arrays([pa.array(m) for m in made], names=[c.split()[0] for c in schema.split(", ")])
 
-    return pairs.select("key", "n").mapInArrow(run, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def fit(docs: DataFrame, folder: str, text_col: str = "text") -> KatzModel:
@@ -177,7 +177,7 @@ def fit(docs: DataFrame, folder: str, text_col: str = "text") -> KatzModel:
         shares = pair_shares(keys, seen, factors, divisors)
         return first, np.bincount(at, shares, len(first)), np.bincount(at, unigram[keys & SECOND], len(first))
 
-    sums = _map_pairs(pairs, by_first_word, "first long, taken double, lower double").groupBy("first")
+    sums = _map_arrays(pairs.select("key", "n"), by_first_word, "first long, taken double, lower double").groupBy("first")
     sums = sums.agg(F.sum("taken").alias("taken"), F.sum("lower").alias("lower")).toPandas()
     taken, lower = np.zeros(len(words)), np.zeros(len(words))
     taken[sums["first"]], lower[sums["first"]] = sums["taken"], sums["lower"]
@@ -204,11 +204,11 @@ def score(docs: DataFrame, model: KatzModel, folder: str, id_col: str = "doc_id"
     )
     factors, divisors = model.factors, spark.sparkContext.broadcast(model.divisors)
 
-    def gains(keys: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How much more a pair scores than backing off does."""
+    def gains(rows: np.ndarray, keys: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How much more the pair in each row scores than backing off does."""
         _, unigram, _, _, backoff = tables.value
         scores = np.log10(pair_shares(keys, seen, factors, divisors.value))
-        return keys, scores - backoff[keys >> 32] - unigram[keys & SECOND]
+        return rows, scores - backoff[keys >> 32] - unigram[keys & SECOND]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, unigram, pairs, pair_scores, backoff = tables.value
@@ -255,8 +255,9 @@ def score(docs: DataFrame, model: KatzModel, folder: str, id_col: str = "doc_id"
 
     rare = sums.select("row", F.explode("rare").alias("word")).join(model.counts.withColumnRenamed("key", "word"), "word", "left")
     rare = rare.select("row", F.col("n").isNotNull().cast("long").alias("hits"), log_unigram(F.col("n")).alias("lower"), F.lit(0.0).alias("gain"))
-    others = _map_pairs(model.pairs.where(F.col("n") < PAIR_SHARE * model.tokens), gains, "pair long, gain double")
-    seen = sums.select("row", F.explode("pairs").alias("pair")).join(others, "pair")
+    others = model.pairs.where(F.col("n") < PAIR_SHARE * model.tokens)
+    seen = sums.select("row", F.explode("pairs").alias("key")).join(others, "key").select("row", "key", "n")
+    seen = _map_arrays(seen, gains, "row long, gain double")
     found = rare.union(seen.select("row", F.lit(0).cast("long"), F.lit(0.0), "gain")).groupBy("row")
     found = found.agg(*(F.sum(c).alias(c) for c in ("hits", "lower", "gain")))
     more = lambda name: F.coalesce(name, F.lit(0))
