@@ -2,11 +2,10 @@
 
 Seen pairs keep their Good-Turing discounted share of their first word's count;
 what that leaves goes to all other words by the unigram model, with a weight
-that makes every distribution sum to exactly one. The vocabulary of the bigram
-level is every word that makes up at least a given share of all tokens, and all
-pairs of such words count, however rare. Counts of words and pairs are tables
-that grow with the corpus. Scoring tasks hold the vocabulary and the frequent
-pairs, both of bounded size, and look up everything else by joins.
+that makes every distribution sum to exactly one. All words and all pairs count,
+however rare. Their counts are tables that grow with the corpus. Tasks hold the
+common words and the frequent pairs, both of bounded size, and look up everything
+else by joins, with the same scores.
 """
 
 from __future__ import annotations
@@ -16,16 +15,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from slotwise.llm.word_stream import NONBLANK, Words, byte_slices
+from slotwise.llm.word_stream import CHAIN, MIX, NONBLANK, Words, byte_slices
 
-#: Least share of all tokens for a word to take part in pairs: at most a million words do.
+#: Least share of all tokens for a word to be held by every task, at most a million; the others are joined.
 WORD_SHARE = 1e-6
-#: Least share for a pair to be held by every task, at most five million; the others are joined, with the same scores.
+#: Least share for a pair to be held by every task, at most five million; the others are joined.
 PAIR_SHARE = 2e-7
 #: What the unigram model adds to every count.
 ADDED = 0.1
@@ -40,10 +39,14 @@ GATHERED = 4_000_000
 
 @dataclass
 class KatzModel:
-    """A fitted model: tables of all word and pair counts, and arrays over the common words and frequent pairs."""
+    """A fitted model: tables of rare words and of all pairs, and arrays over the common words and frequent pairs.
 
-    counts: DataFrame
+    ``pairs`` has the pairs of two common words, ``rare_pairs`` all others.
+    """
+
+    rare_words: DataFrame
     pairs: DataFrame
+    rare_pairs: DataFrame
     tokens: int
     distinct: int
     words: np.ndarray
@@ -58,6 +61,28 @@ class KatzModel:
         """Probability of a word with this count; ``counts`` may be a number, an array or a column."""
         return (counts + ADDED) / (self.tokens + ADDED * (self.distinct + 1))
 
+    def kept(self, count: Column) -> Column:
+        """What discounting leaves of the count of a pair."""
+        factors = F.array(*(F.lit(f) for f in self.factors.tolist()))
+        return count * F.when(count <= DISCOUNTED, F.get(factors, count.cast("int"))).otherwise(1.0)
+
+    def rare_gains(self) -> DataFrame:
+        """How much more each pair with a rare word scores than backing off does."""
+        tables = self.pairs.sparkSession.sparkContext.broadcast((self.words, np.log10(self.divisors) + self.backoff))
+
+        def look_up(first: np.ndarray, *others: np.ndarray) -> tuple[np.ndarray, ...]:
+            words, prices = tables.value
+            return *others, prices[find(words, first.view(np.uint64))]
+
+        own = F.log10(self.kept(F.col("n"))) - F.log10(self.unigram(F.col("second_n")))
+        pairs = self.rare_pairs.select("first", "common", "key", own.alias("own"))
+        price = (F.log10("divisor") + F.col("backoff")).alias("price")
+        after_common = _map_arrays(
+            pairs.where("common").select("first", "key", "own"), look_up, "key long, own double, price double"
+        )
+        after_rare = pairs.where("not common").join(self.rare_words.select(F.col("key").alias("first"), price), "first")
+        return after_common.union(after_rare.select("key", "own", "price")).select("key", (F.col("own") - F.col("price")).alias("gain"))
+
 
 def token_stream(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the tokens of all texts, each closed by an end token, and the number of tokens of each."""
@@ -74,10 +99,23 @@ def find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def pair_keys(words: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each token: its common-word number, that of the token before it, and the pair's key (-1 if either is rare)."""
+    """For each token: its common-word number, that of the token before it, and the pair's key (below 0 if either is rare)."""
     number = find(words, tokens)
     before = np.concatenate((find(words, np.array([END])), number[:-1]))
-    return number, before, np.where((number >= 0) & (before >= 0), before << 32 | number, -1)
+    keys = np.where((number >= 0) & (before >= 0), before << 32 | number, -1)
+    rare = keys < 0
+    keys[rare] = rare_keys(tokens_before(tokens)[rare], tokens[rare])
+    return number, before, keys
+
+
+def tokens_before(tokens: np.ndarray) -> np.ndarray:
+    return np.concatenate((np.array([END]), tokens[:-1]))
+
+
+def rare_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Keys, all below 0, of pairs that are known by the hashes of their words."""
+    mixed = (first * CHAIN + second) * MIX
+    return ((mixed ^ mixed >> np.uint64(31)) | np.uint64(1 << 63)).view(np.int64)
 
 
 def _count(docs: DataFrame, text_col: str, keys_of) -> DataFrame:
@@ -110,6 +148,38 @@ def _count(docs: DataFrame, text_col: str, keys_of) -> DataFrame:
     return counted.groupBy("key").agg(F.sum("n").alias("n"))
 
 
+def _count_rare_pairs(docs: DataFrame, text_col: str, counts: DataFrame, common: Broadcast) -> DataFrame:
+    """Every pair with a rare word: hash of the first word, whether that is common, key, count, and the second word's count.
+
+    Pairs are gathered by their rare word, which never has many, so no task gets
+    all pairs of a common one.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, _ = common.value
+        for batch in batches:
+            for texts in byte_slices(batch.column(0).cast(pa.large_binary()).to_pylist()):
+                stream = token_stream(texts)[0]
+                number, _, keys = pair_keys(words, stream)
+                chosen = keys < 0
+                first, second, after = tokens_before(stream)[chosen], stream[chosen], number[chosen] < 0
+                sides = np.where(after, second, first), np.where(after, first, second)
+                columns = [*(pa.array(side.view(np.int64)) for side in sides), pa.array(after)]
+                yield pa.RecordBatch.from_arrays(columns, names=["key", "other", "after"])
+
+    def place(rare: np.ndarray, other: np.ndarray, after: np.ndarray, n: np.ndarray, rare_n: np.ndarray) -> tuple[np.ndarray, ...]:
+        words, word_counts = common.value
+        first, second = np.where(after, other, rare).view(np.uint64), np.where(after, rare, other).view(np.uint64)
+        number = find(words, other.view(np.uint64))
+        other_n = word_counts[number] if len(words) else rare_n
+        return first.view(np.int64), after & (number >= 0), rare_keys(first, second), n, np.where(after, rare_n, other_n)
+
+    found = docs.select(F.col(text_col).cast("string")).mapInArrow(run, "key long, other long, after boolean")
+    found = found.repartition("key").groupBy("key", "other", "after").agg(F.count("*").alias("n"))
+    found = found.join(counts.withColumnRenamed("n", "rare_n"), "key").select("key", "other", "after", "n", "rare_n")
+    return _map_arrays(found, place, "first long, common boolean, key long, n long, second_n long")
+
+
 def discounts(times: dict[int, int]) -> np.ndarray:
     """Good-Turing factor of each count up to ``DISCOUNTED``; ``times`` has the number of pairs by count.
 
@@ -157,18 +227,20 @@ def fit(docs: DataFrame, folder: str, text_col: str = "text") -> KatzModel:
     order = np.argsort(words)
     words, word_counts = words[order], common["n"].to_numpy(np.int64)[order]
 
-    vocabulary = spark.sparkContext.broadcast(words)
+    vocabulary = spark.sparkContext.broadcast((words, word_counts))
 
     def common_pairs(stream: np.ndarray) -> np.ndarray:
-        keys = pair_keys(vocabulary.value, stream)[2]
+        keys = pair_keys(vocabulary.value[0], stream)[2]
         return keys[keys >= 0]
 
     _count(docs, text_col, common_pairs).write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
-    few = pairs.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()
+    _count_rare_pairs(docs, text_col, counts, vocabulary).write.parquet(f"{folder}/rare-pairs")
+    rare_pairs = spark.read.parquet(f"{folder}/rare-pairs")
+    few = pairs.select("n").union(rare_pairs.select("n")).where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()
     factors = discounts({r["n"]: r["count"] for r in few})
 
-    model = KatzModel(counts, pairs, tokens, distinct, words, word_counts, factors, *[np.zeros(0)] * 4)
+    model = KatzModel(counts, pairs, rare_pairs, tokens, distinct, words, word_counts, factors, *[np.zeros(0)] * 4)
     tables = spark.sparkContext.broadcast((word_counts, model.unigram(word_counts)))
 
     def by_first_word(keys: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -181,9 +253,22 @@ def fit(docs: DataFrame, folder: str, text_col: str = "text") -> KatzModel:
     sums = sums.agg(F.sum("taken").alias("taken"), F.sum("lower").alias("lower")).toPandas()
     taken, lower = np.zeros(len(words)), np.zeros(len(words))
     taken[sums["first"]], lower[sums["first"]] = sums["taken"], sums["lower"]
+    sums = rare_pairs.groupBy(F.col("first").alias("key"), "common").agg(
+        F.sum(model.kept(F.col("n"))).alias("kept"), F.sum(model.unigram(F.col("second_n"))).alias("lower")
+    )
+    sums.join(counts, "key").write.parquet(f"{folder}/first-words")
+    sums = spark.read.parquet(f"{folder}/first-words")
+    more = sums.where("common").select("key", "kept", "lower").toPandas()
+    at = find(words, more["key"].to_numpy(np.int64).view(np.uint64))
+    taken[at] += more["kept"].to_numpy() / word_counts[at]
+    lower[at] += more["lower"].to_numpy()
     full = taken > 1 - 1e-9  # nothing left for other words: act as if the first word had been seen once more
     model.divisors = word_counts + full
     model.backoff = np.log10((1 - taken * word_counts / model.divisors) / (1 - lower))
+    divisor = F.col("n") + (F.col("kept") > (1 - 1e-9) * F.col("n")).cast("int")
+    model.rare_words = sums.where("not common").select("key", "n", divisor.alias("divisor"), "kept", "lower").select(
+        "key", "n", "divisor", F.log10((1 - F.col("kept") / F.col("divisor")) / (1 - F.col("lower"))).alias("backoff")
+    )
     held = pairs.where(F.col("n") >= PAIR_SHARE * tokens).toPandas().sort_values("key")
     model.frequent = held["key"].to_numpy(np.int64)
     model.frequent_scores = np.log10(pair_shares(model.frequent, held["n"].to_numpy(np.int64), factors, model.divisors))
@@ -204,11 +289,13 @@ def score(docs: DataFrame, model: KatzModel, folder: str, id_col: str = "doc_id"
     )
     factors, divisors = model.factors, spark.sparkContext.broadcast(model.divisors)
 
-    def gains(rows: np.ndarray, keys: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How much more the pair in each row scores than backing off does."""
+    def gains(rows: np.ndarray, keys: np.ndarray, seen: np.ndarray, gain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How much more the pair in each row scores than backing off does; known already for pairs with a rare word."""
         _, unigram, _, _, backoff = tables.value
-        scores = np.log10(pair_shares(keys, seen, factors, divisors.value))
-        return rows, scores - backoff[keys >> 32] - unigram[keys & SECOND]
+        common, gain = keys >= 0, gain.copy()
+        keys, seen = keys[common], seen[common]
+        gain[common] = np.log10(pair_shares(keys, seen, factors, divisors.value)) - backoff[keys >> 32] - unigram[keys & SECOND]
+        return rows, gain
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, unigram, pairs, pair_scores, backoff = tables.value
@@ -223,7 +310,7 @@ def score(docs: DataFrame, model: KatzModel, folder: str, id_col: str = "doc_id"
                 base = np.where(common, unigram[number], 0.0) if len(words) else np.zeros(len(stream))
                 weight = np.where(before >= 0, backoff[before], 0.0) if len(words) else base
                 full = np.where(held >= 0, pair_scores[held], base + weight) if len(pairs) else base + weight
-                open_pairs = (keys >= 0) & (held < 0)
+                open_pairs = held < 0
                 lists = []
                 for values, chosen in ((stream.astype(np.int64), ~common), (keys, open_pairs)):
                     offsets = np.concatenate(([0], np.cumsum(np.bincount(text[chosen], minlength=len(texts)))))
@@ -253,10 +340,13 @@ def score(docs: DataFrame, model: KatzModel, folder: str, id_col: str = "doc_id"
     def log_unigram(count: Column) -> Column:
         return F.log10(model.unigram(F.coalesce(count, F.lit(0))))
 
-    rare = sums.select("row", F.explode("rare").alias("word")).join(model.counts.withColumnRenamed("key", "word"), "word", "left")
-    rare = rare.select("row", F.col("n").isNotNull().cast("long").alias("hits"), log_unigram(F.col("n")).alias("lower"), F.lit(0.0).alias("gain"))
-    others = model.pairs.where(F.col("n") < PAIR_SHARE * model.tokens)
-    seen = sums.select("row", F.explode("pairs").alias("key")).join(others, "key").select("row", "key", "n")
+    # Each rare word of a text is also the one before another token, which backs off from it.
+    rare = sums.select("row", F.explode("rare").alias("key")).join(model.rare_words, "key", "left")
+    weight = F.coalesce("backoff", F.lit(0.0)).alias("gain")
+    rare = rare.select("row", F.col("n").isNotNull().cast("long").alias("hits"), log_unigram(F.col("n")).alias("lower"), weight)
+    others = model.pairs.where(F.col("n") < PAIR_SHARE * model.tokens).select("key", "n", F.lit(0.0).alias("gain"))
+    others = others.union(model.rare_gains().select("key", F.lit(0).cast("long"), "gain"))
+    seen = sums.select("row", F.explode("pairs").alias("key")).join(others, "key").select("row", "key", "n", "gain")
     seen = _map_arrays(seen, gains, "row long, gain double")
     found = rare.union(seen.select("row", F.lit(0).cast("long"), F.lit(0.0), "gain")).groupBy("row")
     found = found.agg(*(F.sum(c).alias(c) for c in ("hits", "lower", "gain")))

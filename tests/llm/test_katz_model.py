@@ -19,7 +19,7 @@ def tokens(text):
     return [*WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or "")), None]
 
 
-@pytest.mark.parametrize("shares", [(0.0, 0.0), (0.0, 1.0), (2e-3, 1e-3)])
+@pytest.mark.parametrize("shares", [(0.0, 0.0), (0.0, 1.0), (2e-3, 1e-3), (1.0, 1.0)])
 def test_equals_plain(spark, tmp_path, monkeypatch, shares):
     monkeypatch.setattr(katz_model, "WORD_SHARE", shares[0])
     monkeypatch.setattr(katz_model, "PAIR_SHARE", shares[1])
@@ -32,20 +32,18 @@ def test_equals_plain(spark, tmp_path, monkeypatch, shares):
     counts = Counter(t for ts in lists for t in ts)
     total, distinct = sum(counts.values()), len(counts)
     pairs = Counter(p for ts in lists for p in zip([None, *ts], ts))
-    common = {w for w, n in counts.items() if n >= shares[0] * total}
-    inner = {p: n for p, n in pairs.items() if set(p) <= common}
-    factors = katz_model.discounts(Counter(inner.values()))
+    factors = katz_model.discounts(Counter(pairs.values()))
     base = lambda w: (counts[w] + 0.1) / (total + 0.1 * (distinct + 1))
-    share = {p: (factors[n] if n <= 5 else 1) * n / counts[p[0]] for p, n in inner.items()}
+    share = {p: (factors[n] if n <= 5 else 1) * n / counts[p[0]] for p, n in pairs.items()}
     taken = Counter()
     for (h, _), s in share.items():
         taken[h] += s
     share = {(h, w): s * counts[h] / (counts[h] + 1) if taken[h] > 1 - 1e-9 else s for (h, w), s in share.items()}
-    left, lower = {h: 1.0 for h in common}, {h: 1.0 for h in common}
+    left, lower = {h: 1.0 for h in counts}, {h: 1.0 for h in counts}
     for (h, w), s in share.items():
         left[h] -= s
         lower[h] -= base(w)
-    prob = lambda h, w: share.get((h, w)) or (left[h] / lower[h] if h in common else 1) * base(w)
+    prob = lambda h, w: share.get((h, w)) or (left[h] / lower[h] if h in counts else 1) * base(w)
     want = []
     for row in scored.collect():
         ts = tokens(row.text)
@@ -57,7 +55,7 @@ def test_equals_plain(spark, tmp_path, monkeypatch, shares):
     for g, w in zip(got, sorted(want), strict=True):
         assert g[:3] == w[:3] and g[3:] == pytest.approx(w[3:])
     unknown = 0.1 / (total + 0.1 * (distinct + 1))
-    for history in [None, *list(common)[:20]]:
+    for history in [None, *list(counts)[:20]]:
         assert sum(prob(history, w) for w in counts) + (left[history] / lower[history]) * unknown == pytest.approx(1)
 
 
