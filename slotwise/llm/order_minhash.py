@@ -3,8 +3,9 @@
 Texts are sequences of shingles of five words, each labelled with its occurrence
 number. A sketch picks the shingles with the smallest hashes and keeps them in
 text order, so that texts share a sketch when the same shingles follow each other
-in the same order. Texts that share a sketch are linked to one centre, and the
-links are verified by aligning the shingle sequences within a band.
+in the same order. Texts that share a sketch are compared with one centre first,
+then with each other unless they are connected by then. Texts are compared by
+aligning the shingle sequences within a band.
 """
 
 from __future__ import annotations
@@ -122,8 +123,9 @@ def near_duplicates(
     included. Null texts count as empty and equal texts are always one class;
     texts without words are compared as a whole. Other columns are left out.
     Exact copies are one text from the start, and texts that share a sketch are
-    linked to one centre per sketch, so a class of any size gives a number of
-    links in proportion to its texts.
+    compared with one centre per sketch first, so a class of any size gives a
+    number of links in proportion to its texts. Only texts that share a sketch
+    but no class after that are compared pair by pair.
     """
     spark = docs.sparkSession
     folder = folder or run_dir(spark, "near-duplicates")
@@ -147,7 +149,9 @@ def near_duplicates(
     # The centre is picked by another order for each sketch, so that texts meet many different ones.
     order = F.struct(F.xxhash64("node", "sketch").alias("order"), F.col("node").alias("node"))
     centres = shared.groupBy("sketch").agg(F.min(order)["node"].alias("centre"), F.count("node").alias("texts"))
-    pairs = shared.join(centres.where("texts > 1"), "sketch").where("node != centre")
+    shared.join(centres.where("texts > 1"), "sketch").select("sketch", "node", "centre").write.parquet(f"{folder}/groups")
+    groups = spark.read.parquet(f"{folder}/groups")
+    pairs = groups.where("node != centre")
     pairs.select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct().write.parquet(
         f"{folder}/pairs"
     )
@@ -159,6 +163,16 @@ def near_duplicates(
     apart = pairs.join(label("a"), "a", "left").join(label("b"), "b", "left")
     apart = apart.where(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b")
     links = verified.union(_verify(apart, keyed, f"{folder}/second"))
+    classes = connected_components(links, f"{folder}/centre-classes")
+    # A centre may be unlike texts that are alike, so those that are still apart meet each other.
+    members = groups.join(classes, "node", "left").select("sketch", "node", F.coalesce("component", "node").alias("class"))
+    mixed = members.groupBy("sketch").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least != most")
+    members = members.join(mixed, "sketch", "left_semi")
+    left, right = (members.select("sketch", F.col("node").alias(n), F.col("class").alias(f"class_{n}")) for n in ("x", "y"))
+    met = left.join(right, (left["sketch"] == right["sketch"]) & (F.col("class_x") < F.col("class_y")))
+    met = met.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
+    met.join(pairs, ["a", "b"], "left_anti").write.parquet(f"{folder}/rest")
+    links = links.union(_verify(spark.read.parquet(f"{folder}/rest"), keyed, f"{folder}/third"))
     classes = connected_components(links, f"{folder}/all-classes")
     rows = keyed.select("key", "node").join(classes, "node", "left")
     rows = rows.withColumn("component", F.coalesce("component", "node"))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from corpus_rows import documents, odd_documents, prose
 
+from slotwise.llm import order_minhash
 from slotwise.llm.components import connected_components
 from slotwise.llm.order_minhash import alike, aligned, drop_near_duplicates, near_duplicates, shingles_of
 
@@ -70,6 +71,13 @@ def test_equals_all_pairs(spark, copies):
     assert sorted(((r.doc_id, r.class_id) for r in got.collect()), key=str) == plain_classes(rows)
 
 
+def test_all_texts_of_a_sketch_meet(spark, monkeypatch):
+    monkeypatch.setattr(order_minhash, "sketch", lambda shingles: np.zeros(1, np.uint64))
+    rows = [(i, edited(prose(500 + i // 2, 75), i, i % 2)) for i in range(12)]
+    got = {r.doc_id: r.class_id for r in near_duplicates(documents(spark, rows)).collect()}
+    assert got == {i: i // 2 * 2 for i, _ in rows}
+
+
 def test_one_of_each_class_stays(spark, copies):
     rows = [*copies, copies[0], (copies[0][0], copies[0][1]), (None, "no id here at all"), (None, "no id here at all")]
     docs = documents(spark, rows)
