@@ -10,6 +10,7 @@ aligning the shingle sequences within a band.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +28,8 @@ SIMILARITY = 0.8
 SKETCHES = 32
 #: Shingles picked by each sketch.
 PICKED = 6
+#: Texts with at most so many shingles are found exactly; their partners have at most a quarter more.
+SHORT = 10
 #: Cells of the hash matrix worked on at once.
 CELLS = 4_000_000
 SEEDS = np.random.default_rng(20240312).integers(1 << 62, 1 << 63, SKETCHES, np.uint64) | np.uint64(1)
@@ -55,10 +58,29 @@ def occurrences(shingles: np.ndarray) -> np.ndarray:
     return result
 
 
+def labels(shingles: np.ndarray) -> np.ndarray:
+    """One number for each shingle and its occurrence number."""
+    labelled = (shingles + occurrences(shingles).astype(np.uint64) * CHAIN) * MIX
+    return labelled ^ labelled >> np.uint64(31)
+
+
+def sketches_of(shingles: np.ndarray) -> np.ndarray:
+    """The numbers of which texts that are alike share at least one.
+
+    Two short texts that are alike lack at most a fifth of each other's shingles,
+    so they share one of the smallest of each, if one more than that is taken.
+    """
+    size, found = len(shingles), []
+    if 0 < size <= SHORT / SIMILARITY:
+        found.append(np.sort(labels(shingles))[: size - math.ceil(SIMILARITY * size - 1e-9) + 1])
+    if size > SHORT:
+        found.append(sketch(shingles))
+    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+
+
 def sketch(shingles: np.ndarray) -> np.ndarray:
     """One number for each sketch: its smallest labelled shingles, in text order."""
-    labelled = (shingles + occurrences(shingles).astype(np.uint64) * CHAIN) * MIX
-    labelled ^= labelled >> np.uint64(31)
+    labelled = labels(shingles)
     picked = min(PICKED, len(shingles))
     best, best_at = np.zeros((SKETCHES, 0), np.uint64), np.zeros((SKETCHES, 0), np.int64)
     step = max(picked, CELLS // SKETCHES)
@@ -136,7 +158,7 @@ def near_duplicates(
         for batch in batches:
             done = 0
             for texts in byte_slices(batch.column(1).cast(pa.large_binary()).to_pylist()):
-                found = [sketch(s) if len(s) else np.zeros(0, np.uint64) for s in shingles_of(texts)]
+                found = [sketches_of(s) for s in shingles_of(texts)]
                 values = pa.array(np.concatenate(found).view(np.int64))
                 offsets = np.concatenate(([0], np.cumsum([len(f) for f in found]))).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(offsets), values)

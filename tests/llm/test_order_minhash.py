@@ -72,12 +72,21 @@ def test_equals_all_pairs(spark, copies):
 
 
 def test_all_texts_of_a_sketch_meet(spark, monkeypatch):
-    monkeypatch.setattr(order_minhash, "sketch", lambda shingles: np.zeros(1, np.uint64))
+    monkeypatch.setattr(order_minhash, "sketches_of", lambda shingles: np.zeros(1, np.uint64))
     rows = [(i, edited(prose(500 + i // 2, 75), i, i % 2)) for i in range(12)]
     got = {r.doc_id: r.class_id for r in near_duplicates(documents(spark, rows)).collect()}
     assert got == {i: i // 2 * 2 for i, _ in rows}
 
 
+def test_short_texts_with_a_word_more(spark):
+    rows = []
+    for size in range(8, 20):
+        words = [f"w{size}x{i}" for i in range(size)]
+        rows += [(10 * size, " ".join(words)), (10 * size + 1, " ".join([*words, "more"]))]
+    got = {r.doc_id: r.class_id for r in near_duplicates(documents(spark, rows)).collect()}
+    assert got == {doc: doc // 10 * 10 for doc, _ in rows}
+
+
 def test_one_of_each_class_stays(spark, copies):
     rows = [*copies, copies[0], (copies[0][0], copies[0][1]), (None, "no id here at all"), (None, "no id here at all")]
     docs = documents(spark, rows)
