@@ -21,9 +21,12 @@ MAX_REPEATED_PERCENT = 30
 MAX_LOST_SHARE = 0.5
 #: Notices that sites put around an article.
 BOILERPLATE = (
-    "(?i)(lorem ipsum|all rights reserved|terms of (use|service)|privacy policy|cookie policy"
+    "(?i)(lorem ipsum|dolor sit amet|eiusmod tempor|magna aliqua|minim veniam|nostrud exercitation|irure dolor"
+    "|nulla pariatur|non proident|deserunt mollit|all rights reserved|terms of (use|service)|privacy policy|cookie policy"
     "|(accept|use|uses) cookies|(enable|requires) javascript|licensed under|sign up for our|subscribe to our)"
 )
+#: A line with fewer words than this for each of its notices is one itself; a longer one only mentions them.
+WORDS_PER_NOTICE = 15
 #: Marks between the entries of a menu, standing alone.
 SEPARATOR = "(?:^|[ \\t])[|»›•·>/]+(?=[ \\t]|$)"
 #: Two or more marks in a row that prose does not repeat.
@@ -76,7 +79,8 @@ def line_stays(line: Column) -> Column:
     count = F.size(words_of(line))
     marked = line.rlike(SENTENCE_MARK) | (count >= MIN_WORDS_WITHOUT_MARK)
     noisy = F.regexp_count(line, F.lit(SEPARATOR)) + F.regexp_count(line, F.lit(SHOUT))
-    return (count == 0) | (marked & ~line.rlike(BOILERPLATE) & (noisy * 5 <= count))
+    notices = F.regexp_count(line, F.lit(BOILERPLATE))
+    return (count == 0) | (marked & (notices * WORDS_PER_NOTICE <= count) & (noisy * 5 <= count))
 
 
 def clean_lines(

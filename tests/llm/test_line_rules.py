@@ -44,6 +44,17 @@ def test_verdicts(spark):
     assert (got[4].text, got[4].kept) == ("", False)
 
 
+def test_mentioned_notice_stays(spark):
+    article = prose(5, 200).replace("\n", " ") + " They read the privacy policy and the terms of service first."
+    filler = (
+        "Lorem ipsum dolor sit amet, consectetur adipiscing elit, sed do eiusmod tempor incididunt ut labore et dolore"
+        " magna aliqua. Ut enim ad minim veniam, quis nostrud exercitation ullamco laboris nisi ut aliquip."
+    )
+    notice = "We use cookies. Read our privacy policy to learn more about them."
+    got = clean_lines(documents(spark, [(1, f"{notice}\n{article}\n{filler}")])).first().cleaned
+    assert (got.text, got.kept) == (article, True)
+
+
 def test_other_columns_and_empty_table(spark):
     docs = documents(spark, []).withColumnRenamed("lang", "cleaned")
     result = clean_lines(docs)
