@@ -149,8 +149,14 @@ def near_duplicates(
     number of links in proportion to its texts. Only texts that share a sketch
     but no class after that are compared pair by pair.
     """
+    rows = _components(docs, id_col, text_col, folder or run_dir(docs.sparkSession, "near-duplicates"))
+    least = rows.groupBy("component").agg(F.min("key").alias("class_id"))
+    return rows.join(least, "component").select(F.col("key").alias(id_col), F.hex("node").alias("text_key"), "class_id")
+
+
+def _components(docs: DataFrame, id_col: str, text_col: str, folder: str) -> DataFrame:
+    """Id, digest of the text (``node``) and smallest digest in the class (``component``) of every row."""
     spark = docs.sparkSession
-    folder = folder or run_dir(spark, "near-duplicates")
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     keyed = docs.select(F.col(id_col).alias("key"), F.unhex(F.md5(text)).alias("node"), text.alias("text"))
 
@@ -197,9 +203,7 @@ def near_duplicates(
     links = links.union(_verify(spark.read.parquet(f"{folder}/rest"), keyed, f"{folder}/third"))
     classes = connected_components(links, f"{folder}/all-classes")
     rows = keyed.select("key", "node").join(classes, "node", "left")
-    rows = rows.withColumn("component", F.coalesce("component", "node"))
-    least = rows.groupBy("component").agg(F.min("key").alias("class_id"))
-    return rows.join(least, "component").select(F.col("key").alias(id_col), F.hex("node").alias("text_key"), "class_id")
+    return rows.withColumn("component", F.coalesce("component", "node"))
 
 
 def _verify(pairs: DataFrame, keyed: DataFrame, folder: str) -> DataFrame:
@@ -242,11 +246,9 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     one of them.
     """
     folder = run_dir(docs.sparkSession, "near-duplicates")
-    classes = near_duplicates(docs, id_col, text_col, folder)
-    first = F.min(F.struct(F.col(id_col).isNull(), id_col, "text_key"))
-    # Rows of one class share their class id; a class without ids is known by the text keys of its rows.
-    group = F.coalesce(F.col("class_id").cast("string"), F.col("text_key"))
-    kept = classes.groupBy(group).agg(first.alias("first"), F.count("*").alias("rows"))
+    classes = _components(docs, id_col, text_col, folder)
+    first = F.min(F.struct(F.col("key").isNull(), F.col("key").alias(id_col), F.hex("node").alias("text_key")))
+    kept = classes.groupBy("component").agg(first.alias("first"), F.count("*").alias("rows"))
     kept = kept.select(F.col("first")[id_col].alias("_kept_id"), F.col("first.text_key").alias("_kept_text"), "rows")
     match = F.col(id_col).eqNullSafe(F.col("_kept_id")) & (text_key(F.col(text_col)) == F.col("_kept_text"))
     joined = docs.join(kept.withColumnRenamed("rows", "_kept_rows"), match)

@@ -98,6 +98,12 @@ def test_one_of_each_class_stays(spark, copies):
     assert drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_classes_are_told_apart_without_ids(spark):
+    rows = [(7, prose(80, 90)), (7, prose(81, 90)), (None, prose(82, 90)), (None, edited(prose(82, 90), 1, 1))]
+    kept = [r.text for r in drop_near_duplicates(documents(spark, rows)).collect()]
+    assert len(kept) == 3 and {rows[0][1], rows[1][1]} < set(kept)
+
+
 def test_components_of_a_long_chain(spark, tmp_path):
     order = np.random.default_rng(1).permutation(200).tolist()
     links = [*zip(order[:120], order[1:120]), *zip(order[120:], order[121:]), (500, 500)]
