@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotwise.operators import lookups, sessions
+from slotwise.operators import lookups, metrics, sessions
 from slotwise.plans.context import BookingData
 
 
