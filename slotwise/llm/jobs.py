@@ -16,6 +16,7 @@ from slotwise.llm import (
     katz_model,
     line_rules,
     main_text,
+    merge_trees,
     order_minhash,
     phrase_parsing,
     piece_codec,
@@ -53,6 +54,19 @@ def encode_pieces(spark: SparkSession, data_dir: str, model_path: str | None = N
     )
 
 
+def encode_byte_pairs(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Byte-pair ids of every document and their decoded text, as counts and digests."""
+    coded = merge_trees.encode_and_decode(
+        read_table(spark, data_dir, "documents"), tokenizer_path or tokenizer_file("byte_bpe_50k.json")
+    )
+    return coded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def judge_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of every document and whether line-first cleaning keeps it."""
     cleaned = line_rules.clean_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
