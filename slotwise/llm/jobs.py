@@ -20,6 +20,7 @@ from slotwise.llm import (
     order_minhash,
     phrase_parsing,
     piece_codec,
+    target_resampling,
     token_records,
     web_archive,
     word_search,
@@ -154,3 +155,13 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that stand elsewhere too."""
     left = phrase_parsing.remove_repeats(read_table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def draw_benchmark_like(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a quarter of the documents by how much their words resemble those of the benchmark."""
+    drawn = target_resampling.resample(
+        read_table(spark, data_dir, "documents"),
+        read_table(spark, data_dir, "benchmark"),
+        run_dir(spark, "target-resampling"),
+    )
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
