@@ -6,6 +6,7 @@ returns one row per document, page or conversation.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from slotwise.llm import (
     chat_masks,
+    grid_quantizer,
     katz_model,
     line_rules,
     main_text,
@@ -165,3 +167,14 @@ def draw_benchmark_like(spark: SparkSession, data_dir: str) -> DataFrame:
         run_dir(spark, "target-resampling"),
     )
     return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code of every embedding, its error and that of its label, and a digest of the codebooks."""
+    codes, codebooks = grid_quantizer.compress(
+        read_table(spark, data_dir, "embeddings"), run_dir(spark, "vector-codes")
+    )
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return codes.select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
