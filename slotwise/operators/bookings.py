@@ -322,7 +322,12 @@ def request_outcomes(requests: DataFrame, deduped: DataFrame, admission: DataFra
         .when(F.col("success"), F.lit("admitted"))
         .otherwise(F.lit("conflict"))
     )
-    return rows.withColumn("status", status).select(
+    return outcome_details(rows.withColumn("status", status))
+
+
+def outcome_details(rows: DataFrame) -> DataFrame:
+    """What the status of each request tells its client."""
+    return rows.select(
         "request_id", "business_id", "session_id", "status",
         (F.col("status") == "admitted").alias("success"),
         F.when(F.col("status").isin("unavailable", "conflict"), F.lit(CONFLICT_CODE)).alias("code"),
@@ -363,17 +368,3 @@ def latest_contacts(outcomes: DataFrame, requests: DataFrame, validated: DataFra
         F.col("c.clean_name").alias("name"), F.col("c.masked_phone").alias("phone"),
         F.col("c.request_id").alias("last_request_id"), F.col("c.submitted_at").alias("last_submitted_at"),
     )
-
-
-def decide_requests(requests: DataFrame, catalog: DataFrame, current: DataFrame,
-                    businesses: DataFrame) -> dict[str, DataFrame]:
-    """The whole intake chain over distinct requests, each step's result by name."""
-    deduped = dedupe_submissions(requests)
-    accepted = accepted_requests(requests, deduped)
-    offered = offered_selections(accepted, catalog, businesses)
-    admission = admit_bookings(admission_candidates(offered, current, businesses))
-    return {
-        "payloads": booking_payloads(accepted),
-        "resolved": resolve_selection(offered),
-        "outcomes": request_outcomes(requests, deduped, admission),
-    }

@@ -55,8 +55,8 @@ def fresh_responses(lookups: DataFrame) -> DataFrame:
     return with_freshness(lookups).where("is_fresh").select(*ANSWER_COLUMNS)
 
 
-def slots_with_fallback(answered: DataFrame, businesses: DataFrame) -> DataFrame:
-    """Times each answer displayed; failed or service-less answers show the unexpired template."""
+def slots_with_fallback(answered: DataFrame, businesses: DataFrame, *also: str) -> DataFrame:
+    """Times each answer displayed, with the columns ``also``; failed or service-less answers show the unexpired template."""
     zones = businesses.select("business_id", F.col("timezone"))
     rows = answered.join(zones, "business_id", "left")
     zone = zone_or_default("timezone")
@@ -73,6 +73,7 @@ def slots_with_fallback(answered: DataFrame, businesses: DataFrame) -> DataFrame
         shown.alias("shown"),
         fallback.alias("is_fallback"),
         (~fallback & (F.size(shown) == 0)).alias("is_full"),
+        *also,
     )
 
 
@@ -83,6 +84,22 @@ def displayed_slots(lookups: DataFrame, businesses: DataFrame) -> DataFrame:
     )
 
 
+def settle_answers(lookups: DataFrame, businesses: DataFrame) -> DataFrame:
+    """All answers received so far: what each would show, whether it is fresh, and whether that is settled.
+
+    A session numbers its requests from 1 in the order it issues them. Once the
+    next-numbered request is known, and no earlier one is missing, no request
+    still to come can overtake the answer. One that is already overtaken stays so.
+    """
+    in_order = Window.partitionBy("session_id").orderBy("request_seq")
+    followed = (F.row_number().over(in_order) == F.col("request_seq")) & (
+        F.lead("request_seq").over(in_order) == F.col("request_seq") + 1
+    )
+    marked = with_freshness(lookups.withColumn("is_followed", F.coalesce(followed, F.lit(False))))
+    settled = marked.withColumn("is_settled", F.col("is_followed") | ~F.col("is_fresh"))
+    return slots_with_fallback(settled, businesses, "is_fresh", "is_settled")
+
+
 def stale_response_share(lookups: DataFrame) -> DataFrame:
     """Per business and UTC issue date: answers, those overtaken before arriving, and failures."""
     return (

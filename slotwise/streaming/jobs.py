@@ -12,15 +12,16 @@ Two patterns are used:
   :func:`active_sessions_stream`, :func:`replay_sessions`) are sums of parts:
   each micro-batch drops the ids it has seen before and writes partial results
   of the rest, which merge into the same table in any order. No row is too late.
-* Order-dependent jobs whose rows can change each other's result (slot-lookup
-  replay, intake and contacts) append their input to a log and re-derive only
-  the keys a micro-batch touches
-  (:class:`~slotwise.streaming.versioned.KeyedRecompute`), so their final
-  tables equal the batch results whatever the arrival order.
+* Jobs whose rows can change each other's result (:func:`replay_availability_log`,
+  :func:`intake_booking_requests`, :func:`upsert_contacts`) keep the requests of
+  each session or client in the streaming state and decide those of the touched
+  ones anew, so their final tables equal the batch results whatever the arrival
+  order. What they write is versioned by micro-batch; the latest version counts.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -28,24 +29,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from slotwise import schemas
-from slotwise.operators import availability, bookings, lookups, sessions
+from slotwise.functions.calendar import instant
+from slotwise.operators import lookups, sessions
 from slotwise.operators.catalog import build_catalog
 from slotwise.session import prepare, run_dir
 from slotwise.sources import read_stream, read_table
 from slotwise.sources.tables import table_path
-from slotwise.streaming.versioned import (
-    BATCH_COL,
-    KeyedRecompute,
-    keep_unseen,
-    latest_per_key,
-    read_batches,
-    write_batch,
-)
-
-# Session-keyed logs are cut into this many buckets so a micro-batch reads only
-# the buckets of the sessions it touches.
-LOG_BUCKETS = 64
+from slotwise.streaming.intake import IntakeStream
+from slotwise.streaming.versioned import BATCH_COL, keep_unseen, newest_versions, read_batches, write_batch
 
 
 @dataclass
@@ -154,18 +145,7 @@ def active_sessions_stream(spark: SparkSession, root: str, source: str | None =
 
 
 # ---------------------------------------------------------------------------
-# keyed recompute jobs
-
-def _recompute_job(spark: SparkSession, run: StreamRun, table: str, handler: KeyedRecompute) -> None:
-    stream = read_stream(spark, run.source, table, run.max_files_per_trigger)
-    query = (
-        stream.writeStream.foreachBatch(handler)
-        .option("checkpointLocation", run.checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _drain(query)
-
+# sessions
 
 SESSION_STATE_SCHEMA = T.StructType([
     T.StructField("session_id", T.LongType()),
@@ -206,163 +186,75 @@ def replay_sessions(spark: SparkSession, root: str, source: str | None = None, w
     return sessions.resolve_state(sessions.merge_partials(rows), businesses)
 
 
-DISPLAYED_SCHEMA = T.StructType([
+ANSWER_SCHEMA = T.StructType([
     T.StructField("session_id", T.LongType()),
     T.StructField("request_seq", T.LongType()),
     T.StructField("business_id", T.LongType()),
     T.StructField("service_id", T.LongType()),
     T.StructField("booking_date", T.DateType()),
+    T.StructField("responded_at", T.TimestampType()),
     T.StructField("shown", T.ArrayType(T.StringType())),
     T.StructField("is_fallback", T.BooleanType()),
     T.StructField("is_full", T.BooleanType()),
+    T.StructField("is_fresh", T.BooleanType()),
+    T.StructField("is_settled", T.BooleanType()),
 ])
 
 
 def replay_availability_log(spark: SparkSession, root: str, source: str | None = None, work: str | None = None,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Displayed slot lists from the lookup stream; a late request can still retract an answer."""
+                            max_files_per_trigger: int | None = None,
+                            complete_to: dt.datetime | None = None) -> DataFrame:
+    """Displayed slot lists from the lookup stream.
+
+    An answer is held until every request its session issued up to its arrival
+    is known: until the next-numbered request is there and no earlier one is
+    missing, or until the log is complete up to the answer's arrival.
+    ``complete_to`` is the instant up to which all requests have arrived; by
+    default the log has ended, so nothing more is to come. Pass it while
+    requests still arrive, for instance the current time less the longest delay.
+    """
     run = _run(spark, root, "availability_requests", "lookup-replay", source, work, max_files_per_trigger)
-    businesses = read_table(spark, root, "businesses")
-
-    def compute(log: DataFrame, keys: DataFrame) -> DataFrame:
-        return lookups.displayed_slots(log.join(keys, "session_id", "left_semi"), businesses)
-
-    handler = KeyedRecompute(run.work, schemas.AVAILABILITY_REQUESTS, ["session_id", "request_seq"],
-                             ["session_id"], compute, ["session_id"], snapshot=True, buckets=LOG_BUCKETS)
-    _recompute_job(spark, run, "availability_requests", handler)
-    return handler.current(spark, DISPLAYED_SCHEMA)
-
-
-OUTCOME_SCHEMA = T.StructType([
-    T.StructField("request_id", T.LongType()),
-    T.StructField("business_id", T.LongType()),
-    T.StructField("session_id", T.LongType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("success", T.BooleanType()),
-    T.StructField("code", T.StringType()),
-    T.StructField("booking_id", T.LongType()),
-])
-
+    businesses, out = read_table(spark, root, "businesses"), f"{run.work}/answers"
 
-def affected_requests(log: DataFrame, sessions_touched: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Requests whose outcome new input can change, and the requests needed to re-derive them.
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        requests = batch.select("session_id", F.explode("requests").alias("r")).select("session_id", "r.*")
+        answers = lookups.settle_answers(requests, businesses)
+        write_batch(answers.select(*ANSWER_SCHEMA.fieldNames()), out, batch_id)
+
+    # The state holds each session's requests, copies counted once, so no log is read again.
+    columns = ["request_seq", "business_id", "service_id", "kind", "booking_date", "issued_at", "responded_at", "failed", "slots"]
+    stream = read_stream(spark, run.source, "availability_requests", run.max_files_per_trigger)
+    per_session = stream.groupBy("session_id").agg(F.collect_set(F.struct(*columns)).alias("requests"))
+    query = (
+        per_session.writeStream.outputMode("update").foreachBatch(handle)
+        .option("checkpointLocation", run.checkpoint).trigger(availableNow=True).start()
+    )
+    _drain(query)
+    rows = read_batches(spark, out, ANSWER_SCHEMA)
+    if rows is None:
+        rows = spark.createDataFrame([], ANSWER_SCHEMA).withColumn(BATCH_COL, F.lit(0))
+    current = newest_versions(rows, ["session_id", "request_seq"], ANSWER_SCHEMA.fieldNames()).where("is_fresh")
+    if complete_to is not None:
+        current = current.where(F.col("is_settled") | (F.col("responded_at") <= instant(complete_to)))
+    return current.drop("responded_at", "is_fresh", "is_settled")
 
-    New submits change their sessions' double-submit decisions, which change
-    admission on those sessions' business-days; re-deciding a business-day
-    needs every session that submitted for it.
-    """
-    day = ["business_id", "booking_date"]
-    own = log.join(sessions_touched, "session_id", "left_semi")
-    days = own.where(F.col("booking_date").isNotNull()).select(*day).distinct()
-    same_days = log.join(days, day, "left_semi")
-    affected = own.select("request_id").unionByName(same_days.select("request_id")).distinct()
-    needed_sessions = own.select("session_id").unionByName(same_days.select("session_id")).distinct()
-    return affected, log.join(needed_sessions, "session_id", "left_semi")
-
-
-class IntakeStream:
-    """The booking intake as a stream: outcomes, quarantine and the bookings change log."""
-
-    def __init__(self, spark: SparkSession, root: str, run: StreamRun):
-        self.run = run
-        businesses = read_table(spark, root, "businesses")
-        self.businesses = businesses
-        self.catalog = build_catalog(businesses, read_table(spark, root, "services"),
-                                     read_table(spark, root, "seed_services"))
-        self.current = availability.current_bookings(read_table(spark, root, "bookings"))
-        self.quarantine = f"{run.work}/quarantine"
-        self.bookings_log = f"{run.work}/bookings"
-        self.handler = KeyedRecompute(run.work, schemas.BOOKING_REQUESTS, ["request_id"], ["session_id"],
-                                      self.compute, ["request_id"], side_effects=self.record)
-        self._steps: dict[str, DataFrame] = {}
-
-    def compute(self, log: DataFrame, keys: DataFrame) -> DataFrame:
-        affected, needed = affected_requests(log, keys)
-        steps = bookings.decide_requests(needed, self.catalog, self.current, self.businesses)
-        self._steps = steps
-        self._needed = needed
-        return steps["outcomes"].join(affected, "request_id", "left_semi").select(*OUTCOME_SCHEMA.fieldNames())
-
-    def record(self, new_rows: DataFrame, result: DataFrame, batch_id: int) -> None:
-        """Quarantine this batch's invalid requests and log booking changes of re-decided requests."""
-        spark = new_rows.sparkSession
-        validated = bookings.validate_requests(new_rows)
-        write_batch(validated.where("NOT is_valid"), self.quarantine, batch_id)
-        outcomes = read_batches(spark, self.handler.out_path, OUTCOME_SCHEMA, below=batch_id + 1)
-        now = outcomes.where(F.col(BATCH_COL) == batch_id)
-        admitted = bookings.stored_bookings(
-            now, self._needed, self._steps["payloads"], self._steps["resolved"]
-        ).withColumn("status", F.lit("confirmed"))
-        changes = admitted
-        logged = read_batches(spark, self.bookings_log, admitted.schema, below=batch_id)
-        if logged is not None:
-            # A booking that lost its slot to an earlier request is logged again, whole, as cancelled.
-            lost = now.where(F.col("status") != "admitted").select(F.col("request_id").alias("booking_id"))
-            was = latest_per_key(logged, ["booking_id"], admitted.columns).where(F.col("status") == "confirmed")
-            changes = admitted.unionByName(
-                was.join(lost, "booking_id", "left_semi").withColumn("status", F.lit("cancelled"))
-            )
-        write_batch(changes.withColumn("updated_at", F.current_timestamp()), self.bookings_log, batch_id)
-
-    def start(self, spark: SparkSession) -> None:
-        _recompute_job(spark, self.run, "booking_requests", self.handler)
-
-    def outcomes(self, spark: SparkSession) -> DataFrame:
-        return self.handler.current(spark, OUTCOME_SCHEMA)
 
+# ---------------------------------------------------------------------------
+# booking intake
 
 def intake_booking_requests(spark: SparkSession, root: str, source: str | None = None, work: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Outcome of every distinct request from the submission stream."""
     run = _run(spark, root, "booking_requests", "intake", source, work, max_files_per_trigger)
-    intake = IntakeStream(spark, root, run)
+    intake = IntakeStream(spark, root, run.source, run.work, run.max_files_per_trigger)
     intake.start(spark)
     return intake.outcomes(spark)
 
 
-CONTACT_SCHEMA = T.StructType([
-    T.StructField("business_id", T.LongType()),
-    T.StructField("client_id", T.LongType()),
-    T.StructField("name", T.StringType()),
-    T.StructField("phone", T.StringType()),
-    T.StructField("last_request_id", T.LongType()),
-    T.StructField("last_submitted_at", T.TimestampType()),
-])
-
-
 def upsert_contacts(spark: SparkSession, root: str, source: str | None = None, work: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Latest successful contact per business and client, upserted from the outcome stream."""
     run = _run(spark, root, "booking_requests", "contacts", source, work, max_files_per_trigger)
-    intake = IntakeStream(spark, root, run)
+    intake = IntakeStream(spark, root, run.source, run.work, run.max_files_per_trigger)
     intake.start(spark)
-    contacts_out = f"{run.work}/contacts"
-    key = ["business_id", "client_id"]
-    schema = T.StructType(list(CONTACT_SCHEMA.fields) + [T.StructField("is_marker", T.BooleanType())])
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        log = intake.handler.log(session).drop(BATCH_COL)
-        touched = batch.select("request_id").join(log.select("request_id", *key), "request_id").select(*key).distinct()
-        outcomes = intake.outcomes(session)
-        mine = log.join(touched, key, "left_semi")
-        contacts = bookings.latest_contacts(outcomes, mine, bookings.validate_requests(mine))
-        rows = contacts.withColumn("is_marker", F.lit(False)).unionByName(
-            touched.withColumn("is_marker", F.lit(True)), allowMissingColumns=True
-        )
-        write_batch(rows, contacts_out, batch_id)
-
-    outcome_stream = spark.readStream.schema(
-        T.StructType(list(OUTCOME_SCHEMA.fields) + [T.StructField(BATCH_COL, T.LongType())])
-    ).parquet(intake.handler.out_path)
-    query = (
-        outcome_stream.writeStream.foreachBatch(upsert)
-        .option("checkpointLocation", f"{run.work}/contacts-checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _drain(query)
-    rows = read_batches(spark, contacts_out, schema)
-    if rows is None:
-        return spark.createDataFrame([], CONTACT_SCHEMA)
-    return latest_per_key(rows, key, CONTACT_SCHEMA.fieldNames())
+    return intake.contacts(spark)

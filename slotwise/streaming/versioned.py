@@ -3,24 +3,18 @@
 Every micro-batch writes its rows into its own folder ``batch_id=<n>``. A
 retried batch (after a failure or a restart from the checkpoint) rewrites
 exactly that folder, so nothing is lost or repeated. The current table is
-read as *latest version per key*: for each key only the rows of the highest
-batch that wrote it count. A batch that re-derives a key writes all of that
-key's rows (or a marker row when none remain), so late data can also remove
-rows.
+read as *latest version per key*: for each key only the row of the highest
+batch that wrote it counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COL = "batch_id"
-MARKER_COL = "is_marker"
-BUCKET_COL = "key_bucket"
 
 
 def batch_folder(path: str, batch_id: int) -> str:
@@ -47,22 +41,10 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType, below: in
     return rows
 
 
-def with_markers(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Rows of the re-derived keys plus one marker per key, so emptied keys are visible."""
-    markers = keys.withColumn(MARKER_COL, F.lit(True))
-    return rows.withColumn(MARKER_COL, F.lit(False)).unionByName(markers, allowMissingColumns=True)
-
-
-def latest_per_key(rows: DataFrame, key_cols: list[str], value_cols: list[str]) -> DataFrame:
-    """Rows of each key's highest batch, without marker rows."""
-    renamed = {c: f"_k_{c}" for c in key_cols}
-    newest = rows.groupBy(*key_cols).agg(F.max(BATCH_COL).alias("_k_batch"))
-    newest = newest.select(*[F.col(c).alias(renamed[c]) for c in key_cols], "_k_batch")
-    cond = [rows[c].eqNullSafe(newest[renamed[c]]) for c in key_cols] + [rows[BATCH_COL] == newest["_k_batch"]]
-    current = rows.join(newest, cond, "inner")
-    if MARKER_COL in rows.columns:
-        current = current.where(~F.col(MARKER_COL))
-    return current.select(*value_cols)
+def newest_versions(rows: DataFrame, key_cols: list[str], value_cols: list[str]) -> DataFrame:
+    """The row of each key that the latest batch wrote."""
+    newest = rows.groupBy(*key_cols).agg(F.max_by(F.struct(*value_cols), BATCH_COL).alias("newest"))
+    return newest.select("newest.*")
 
 
 def keep_unseen(batch: DataFrame, path: str, batch_id: int, id_col: str, time_col: str) -> DataFrame:
@@ -82,85 +64,3 @@ def keep_unseen(batch: DataFrame, path: str, batch_id: int, id_col: str, time_co
         fresh = fresh.join(seen.where(F.col("day").isin(days)).select(id_col), id_col, "left_anti")
     write_batch(fresh.select(id_col, "day"), path, batch_id, ["day"])
     return fresh.select(batch.columns)
-
-
-class KeyedRecompute:
-    """``foreachBatch`` handler: append new input to a log, re-derive the keys it touches.
-
-    * New rows are de-duplicated on ``id_cols`` against the log of earlier
-      batches and appended as this batch's log folder.
-    * ``compute(log, keys)`` re-derives the result for the keys (``key_cols``)
-      of the new rows from the whole log, so the outcome never depends on
-      arrival order, lateness or repeats.
-    * The result is written as this batch's output version.
-    """
-
-    def __init__(self, base: str, input_schema: T.StructType, id_cols: list[str], key_cols: list[str],
-                 compute: Callable[[DataFrame, DataFrame], DataFrame], output_keys: list[str],
-                 snapshot: bool = False, side_effects: Callable[[DataFrame, DataFrame, int], None] | None = None,
-                 buckets: int | None = None):
-        self.log_path = f"{base}/log"
-        self.out_path = f"{base}/out"
-        self.buckets = buckets
-        self.input_schema = input_schema
-        self.id_cols = id_cols
-        self.key_cols = key_cols
-        self.compute = compute
-        self.output_keys = output_keys
-        self.snapshot = snapshot
-        self.side_effects = side_effects
-
-    def _log_schema(self) -> T.StructType:
-        if not self.buckets:
-            return self.input_schema
-        return T.StructType(list(self.input_schema.fields) + [T.StructField(BUCKET_COL, T.IntegerType())])
-
-    def _read_log(self, spark: SparkSession, below: int, touched: list[int] | None) -> DataFrame | None:
-        log = read_batches(spark, self.log_path, self._log_schema(), below=below)
-        if log is not None and touched is not None:
-            log = log.where(F.col(BUCKET_COL).isin(touched))
-        return log
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = batch.select(*self.input_schema.fieldNames()).dropDuplicates(self.id_cols)
-        touched = None
-        if self.buckets:
-            # Rows of one key always share a bucket, so a batch only needs the
-            # log folders of the buckets its own keys fall in (at most ``buckets``
-            # small integers come back to the driver).
-            bucket = F.pmod(F.xxhash64(*self.key_cols), F.lit(self.buckets)).cast("int")
-            fresh = fresh.withColumn(BUCKET_COL, bucket)
-            touched = [row[0] for row in fresh.select(BUCKET_COL).distinct().collect()]
-        prior = self._read_log(spark, batch_id, touched)
-        if prior is not None:
-            fresh = fresh.join(prior.select(*self.id_cols), self.id_cols, "left_anti")
-        write_batch(fresh, self.log_path, batch_id, [BUCKET_COL] if self.buckets else None)
-        log = self._read_log(spark, batch_id + 1, touched)
-        new_rows = log.where(F.col(BATCH_COL) == batch_id).drop(BATCH_COL)
-        keys = new_rows.select(*self.key_cols).distinct()
-        log = log.drop(BATCH_COL)
-        if self.buckets:
-            log, new_rows = log.drop(BUCKET_COL), new_rows.drop(BUCKET_COL)
-        result = self.compute(log, keys)
-        if self.snapshot:
-            result = with_markers(result, keys)
-        write_batch(result, self.out_path, batch_id)
-        if self.side_effects is not None:
-            self.side_effects(new_rows, result, batch_id)
-
-    def log(self, spark: SparkSession) -> DataFrame | None:
-        rows = read_batches(spark, self.log_path, self._log_schema())
-        if rows is not None and self.buckets:
-            rows = rows.drop(BUCKET_COL)
-        return rows
-
-    def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        """The current result table: latest version of every output key."""
-        fields = list(schema.fields)
-        if self.snapshot:
-            fields.append(T.StructField(MARKER_COL, T.BooleanType()))
-        rows = read_batches(spark, self.out_path, T.StructType(fields))
-        if rows is None:
-            return spark.createDataFrame([], schema)
-        return latest_per_key(rows, self.output_keys, schema.fieldNames())

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
+import random
 import shutil
 import tempfile
 from pathlib import Path
@@ -15,6 +17,7 @@ from helpers import normalize
 from slotwise.operators import bookings, lookups, sessions
 from slotwise.plans.context import BookingData
 from slotwise.streaming import jobs
+from slotwise.streaming.intake import IntakeStream
 
 
 def split_by_arrival(source: str, parts: int) -> list[Path]:
@@ -138,8 +141,7 @@ def test_intake_side_tables(spark, small):
     for f in files:
         shutil.copy(f, feed / f.name)
     work = tempfile.mkdtemp(prefix="run-")
-    run = jobs.StreamRun(source=str(feed), work=work, max_files_per_trigger=1)
-    intake = jobs.IntakeStream(spark, small.root, run)
+    intake = IntakeStream(spark, small.root, str(feed), work, max_files_per_trigger=1)
     intake.start(spark)
     quarantined = spark.read.parquet(intake.quarantine).select("request_id").distinct()
     invalid = small.validated.where("NOT is_valid").select("request_id")
@@ -150,3 +152,55 @@ def test_intake_side_tables(spark, small):
     admitted = {r.request_id for r in small.outcomes.where("status = 'admitted'").collect()}
     assert confirmed == admitted
     assert log.where("booking_date IS NULL OR service_id IS NULL OR created_at IS NULL").count() == 0
+
+
+def test_small_batch_reads_only_its_dates(spark, small, monkeypatch):
+    """A late request makes the stream read the dates its session booked, and its day is admitted anew."""
+    seen = []
+    logged = IntakeStream.logged
+
+    def watched(self, session, dates, before):
+        rows = logged(self, session, dates, before)
+        seen.append((dates, rows._jdf.queryExecution().executedPlan().toString()))
+        return rows
+
+    monkeypatch.setattr(IntakeStream, "logged", watched)
+    feed, work = Path(tempfile.mkdtemp(prefix="run-")), tempfile.mkdtemp(prefix="run-")
+    table = pq.read_table(f"{small.root}/booking_requests.parquet")
+    late = small.outcomes.where("status = 'admitted'").orderBy("request_id").first().request_id
+    is_late = [i == late for i in table.column("request_id").to_pylist()]
+    pq.write_table(table.filter([not x for x in is_late]), feed / "first.parquet")
+    jobs.intake_booking_requests(spark, small.root, source=str(feed), work=work)
+    pq.write_table(table.filter(is_late), feed / "second.parquet")
+    streamed = jobs.intake_booking_requests(spark, small.root, source=str(feed), work=work)
+    session = small.requests.where(f"request_id = {late}").first().session_id
+    own = {r[0] for r in small.requests.where(f"session_id = {session} AND booking_date IS NOT NULL").select("booking_date").collect()}
+    dates, plan = seen[-1]
+    assert set(dates) == own and len(own) < 5
+    assert "PartitionFilters" in plan and "booking_date" in plan.split("PartitionFilters", 1)[1].split("PushedFilters")[0]
+    assert rows_of(streamed, streamed.columns) == rows_of(small.outcomes, streamed.columns)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_answers_are_held_until_known_to_be_current(spark, small, seed):
+    """In any arrival order, no answer appears while a request up to the next one is missing, and none is withdrawn."""
+    table = pq.read_table(f"{small.root}/availability_requests.parquet")
+    order = list(range(table.num_rows))
+    random.Random(seed).shuffle(order)
+    feed, work = Path(tempfile.mkdtemp(prefix="run-")), tempfile.mkdtemp(prefix="run-")
+    expected = lookups.displayed_slots(small.lookups, small.t.businesses)
+    final, never = rows_of(expected, expected.columns), dt.datetime(1970, 1, 1)
+    known, published = set(), collections.Counter()
+    for part in range(3):
+        rows = table.take(order[part::3])
+        pq.write_table(rows, feed / f"{part}.parquet")
+        known |= set(zip(rows.column("session_id").to_pylist(), rows.column("request_seq").to_pylist()))
+        shown = jobs.replay_availability_log(spark, small.root, source=str(feed), work=work, complete_to=never)
+        for row in shown.select("session_id", "request_seq").collect():
+            assert all((row.session_id, seq) in known for seq in range(1, row.request_seq + 2))
+        now = rows_of(shown, expected.columns)
+        assert not published - now and not now - final
+        published = now
+    assert 0 < published.total() < final.total()
+    ended = jobs.replay_availability_log(spark, small.root, source=str(feed), work=work)
+    assert rows_of(ended, expected.columns) == final
