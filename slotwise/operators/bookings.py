@@ -31,6 +31,7 @@ from slotwise.functions.calendar import (
     local_minute,
     open_days,
     slot_minute,
+    template_array,
     zone_or_default,
 )
 from slotwise.functions.phones import is_valid_mask, mask_phone, phone_digits
@@ -308,6 +309,34 @@ def admit_bookings(candidates: DataFrame) -> DataFrame:
     )
 
 
+def conflict_alternatives(offered: DataFrame, candidates: DataFrame, admission: DataFrame, current: DataFrame,
+                          businesses: DataFrame) -> DataFrame:
+    """Times at which each refused request would have been admitted instead, on its date and for its service.
+
+    Every template time is tried against the stored bookings like a request of
+    its own. Requests admitted earlier that day are at most one per template
+    time, so they travel as one short list per business and date.
+    """
+    day = ["business_id", "booking_date"]
+    refused = offered.join(admission.where("NOT success").select("request_id"), "request_id", "left_semi")
+    tries = admission_candidates(refused.withColumn("slot_time", F.explode(template_array())), current, businesses)
+    end = F.col("slot_minute") + F.col("need")
+    admitted = candidates.join(admission.where("success").select("request_id"), "request_id", "left_semi")
+    taken = admitted.groupBy(*day).agg(F.collect_list(
+        F.struct(F.struct("submitted_at", "request_id").alias("turn"), F.col("slot_minute").alias("start"), end.alias("end"))
+    ).alias("taken"))
+    overlaps = F.exists("taken", lambda t: (
+        (t["turn"] < F.struct("submitted_at", "request_id")) & (t["start"] < end) & (F.col("slot_minute") < t["end"])
+    ))
+    free = tries.where("eligible").join(taken, day, "left").where(~F.coalesce(overlaps, F.lit(False)))
+    listed = free.groupBy("request_id").agg(F.sort_array(F.collect_list("slot_time")).alias("alternatives"))
+    alternatives = F.coalesce("alternatives", F.array().cast("array<string>"))
+    return refused.join(listed, "request_id", "left").select(
+        "request_id", "business_id", "service_id", "booking_date", "slot_time",
+        alternatives.alias("alternatives"), (F.size(alternatives) == 0).alias("day_full"),
+    )
+
+
 def request_outcomes(requests: DataFrame, deduped: DataFrame, admission: DataFrame) -> DataFrame:
     """One outcome per distinct request: the first step that stopped it, else admitted or conflict."""
     rows = (

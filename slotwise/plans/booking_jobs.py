@@ -61,6 +61,15 @@ def admit_bookings(spark: SparkSession, root: str) -> DataFrame:
     return BookingData(spark, root).admission
 
 
+def conflict_alternatives(spark: SparkSession, root: str) -> DataFrame:
+    """For every request that lost its time slot, the times that were still free on its date."""
+    data = BookingData(spark, root)
+    offered, current = data.materialize(data.offered), data.materialize(data.current_bookings)
+    candidates = data.materialize(ops.admission_candidates(offered, current, data.t.businesses))
+    admission = ops.admit_bookings(candidates)
+    return ops.conflict_alternatives(offered, candidates, admission, current, data.t.businesses)
+
+
 def request_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Outcome of every distinct request, computed over the whole table at once."""
     return BookingData(spark, root).outcomes

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotwise.operators import lookups, metrics, sessions
+from slotwise.operators import audits, lookups, metrics, sessions
 from slotwise.plans.context import BookingData
 
 
@@ -75,3 +75,10 @@ def unoffered_time_selections(spark: SparkSession, root: str) -> DataFrame:
     """Time selections the page was not offering at that moment."""
     data = BookingData(spark, root)
     return lookups.unoffered_time_selections(data.events, data.displayed, data.lookups)
+
+
+def audit_slot_answers(spark: SparkSession, root: str) -> DataFrame:
+    """Slot-lookup answers that offered taken times or withheld free ones, judged by the bookings of that moment."""
+    data = BookingData(spark, root)
+    lookup_rows = data.materialize(data.lookups)
+    return audits.audit_slot_answers(lookup_rows, data.t.bookings, data.t.businesses, data.stored_catalog)

@@ -1,5 +1,6 @@
 """Readers and writers for the platform's tables."""
 
+from slotwise.sources.documents import LoadedTable, load_documents
 from slotwise.sources.tables import Tables, read_table, read_stream
 from slotwise.sources.sinks import (
     read_partitioned,
@@ -9,6 +10,8 @@ from slotwise.sources.sinks import (
 )
 
 __all__ = [
+    "LoadedTable",
+    "load_documents",
     "Tables",
     "read_table",
     "read_stream",
