@@ -26,7 +26,8 @@ MONTH_LABELS = ["jan", "fev", "mar", "abr", "mai", "jun", "jul", "ago", "set", "
 # Spark's dayofweek numbers Sunday 1 and Monday 2; both are closed days.
 CLOSED_DAYS_OF_WEEK = (1, 2)
 
-_SLOT_PATTERN = r"^([0-9]{1,2}):([0-9]{2})$"
+# \z, unlike $, does not accept a line feed after the time.
+_SLOT_PATTERN = r"^([0-9]{1,2}):([0-9]{2})\z"
 
 
 def _col(c: str | Column) -> Column:

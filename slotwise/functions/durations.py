@@ -25,8 +25,7 @@ def label_minutes(c: str | Column) -> Column:
 
 
 def minutes_text(m: Column) -> Column:
-    """Shortest plain decimal text of a minute count: 45 -> '45', 1.5 -> '1.5'."""
-    return (
-        F.when(m == F.floor(m), F.floor(m).cast("bigint").cast("string"))
-        .otherwise(m.cast("double").cast("string"))
-    )
+    """Shortest plain decimal text of a minute count: 45 -> '45', 1.5 -> '1.5', never with an exponent."""
+    # A fraction under one needs many places, a large number many digits before the point.
+    places = F.when(F.abs(m) < 1, m.cast("decimal(38,37)").cast("string")).otherwise(m.cast("decimal(38,17)").cast("string"))
+    return F.when(m == F.floor(m), F.floor(m).cast("bigint").cast("string")).otherwise(F.rtrim(places, F.lit("0")))

@@ -40,6 +40,10 @@ def _nonblank(c: Column) -> Column:
     return c.isNotNull() & (c != "")
 
 
+#: An index as decimal digits, with nothing after them, not even a line feed.
+DIGITS = r"^[0-9]+\z"
+
+
 def annotate_events(events: DataFrame, catalog: DataFrame, businesses: DataFrame) -> DataFrame:
     """Each event with whether it takes effect and the field values it writes.
 
@@ -58,7 +62,7 @@ def annotate_events(events: DataFrame, catalog: DataFrame, businesses: DataFrame
         .join(services, ["business_id", "arg"], "left")
     )
     days = open_days(local_date("first_ts", zone_or_default("timezone")))
-    index = F.when(F.col("arg").rlike("^[0-9]+$"), F.col("arg").try_cast("int"))
+    index = F.when(F.col("arg").rlike(DIGITS), F.col("arg").try_cast("int"))
     chosen_date = F.when(index < F.size(days), F.element_at(days, index + 1))
     action, arg = F.col("action"), F.col("arg")
     rows = rows.select(
@@ -91,7 +95,7 @@ def event_writes(events: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     rows = events.join(services, ["business_id", "arg"], "left")
     action, arg = F.col("action"), F.col("arg")
-    index = F.when(arg.rlike("^[0-9]+$"), arg.try_cast("int"))
+    index = F.when(arg.rlike(DIGITS), arg.try_cast("int"))
     return rows.select(
         "event_id", "session_id", "client_id", "business_id", "ts", "arg",
         F.struct("ts", "event_id").alias("ord"),

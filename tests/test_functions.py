@@ -71,6 +71,9 @@ def test_duration_labels(spark, label, minutes):
 def test_minutes_text(spark):
     assert one(spark, 45.0, minutes_text, "double") == "45"
     assert one(spark, 1.5, minutes_text, "double") == "1.5"
+    assert one(spark, 0.0001, minutes_text, "double") == "0.0001"
+    assert one(spark, 12345678.25, minutes_text, "double") == "12345678.25"
+    assert one(spark, 0.1, minutes_text, "double") == "0.1"
 
 
 @pytest.mark.parametrize("price, label", [
@@ -126,7 +129,7 @@ def test_local_clock_per_zone(spark):
     assert (rows[1].d, rows[1].m) == (dt.date(2024, 1, 15), 22 * 60 + 30)
 
 
-@pytest.mark.parametrize("text, minute", [("9:00", 540), ("09:30", 570), ("19:00", 1140), ("abc", None), ("", None)])
+@pytest.mark.parametrize("text, minute", [("9:00", 540), ("09:30", 570), ("19:00", 1140), ("abc", None), ("", None), ("09:00\n", None)])
 def test_slot_minutes(spark, text, minute):
     assert one(spark, text, slot_minute) == minute
 
@@ -138,3 +141,9 @@ def test_fixed_list_fan_out(spark):
     assert rows == [(1, 0, "a"), (1, 2, "c"), (1, 2, "d"), (2, 0, "a"), (2, 2, "c"), (2, 2, "d")]
     empty = fixed.limit(0)
     assert fan_out_fixed_list(keys, empty, "seed_pos").count() == 0
+
+
+def test_date_index_with_a_line_feed_selects_nothing(spark):
+    from slotwise.operators.sessions import DIGITS
+
+    assert [one(spark, arg, lambda c: c.rlike(DIGITS)) for arg in ("3", "3\n", "-3", "")] == [True, False, False, False]
