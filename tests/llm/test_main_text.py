@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from corpus_rows import prose
 
@@ -21,6 +23,24 @@ PAGES = {
     "broken": (f"<article><p><b>First.<br><p>Second.</p><div class=ad>Buy.</div><p>{LONG[:40]}", f"First.\nSecond.\n{LONG[:40]}"),
     "unmarked": (f"<div id=menu>Menu</div><div>{LONG}</div><div>{LONG} again</div><div class=footer>End</div>", f"{LONG}\n{LONG} again"),
     "cut in a tag": ("<article><p>Text.</p><p cla", "Text."),
+    "page-wide wrappers": (
+        f"<form id=aspnet><div class='layout with-sidebar'><nav>Menu</nav><article><p>{LONG}</p></article>"
+        f"<div class='sidebar left'>Side</div><section id=comments><article><p>Nice!</p></article></section></div></form>",
+        LONG,
+    ),
+    "page-wide form without article": (f"<form action=/><div class=menu>Menu</div><p>{LONG}</p></form>", LONG),
+    "links in the article": (
+        f"<article><h1><a href=/>Title</a></h1><p>By <a>R&amp;D</a></p><p>{LONG}</p><ul><li><a href=x>Source</a></ul>"
+        f"<p><a>Last link</a></p></article><div>After</div>",
+        f"Title\nBy R&D\n{LONG}\nSource\nLast link",
+    ),
+    "names that only hold a noise word": (
+        f"<article><div class='entry-header'><h1>Title</h1></div><p class='share-price'>Up 3.</p><p>{LONG}</p>"
+        f"<div class='cookie-notice'>We use cookies.</div><div class='share buttons'>Share</div></article>",
+        f"Title\nUp 3.\n{LONG}",
+    ),
+    "two short lines": ("<div class=nav>Menu</div><p>Closed today.</p><p>Back soon.</p>", "Closed today.\nBack soon."),
+    "teasers beside the article": (f"<aside><article>Teaser</article></aside><main><p>{LONG}</p></main>", LONG),
     "nothing": ("<nav>Only a menu</nav>", ""),
     "empty": ("", ""),
 }
@@ -32,6 +52,14 @@ def test_page(name):
     assert main_text(source) == text
 
 
+@pytest.mark.parametrize("damage", ["<a b ", "<b>", "<div>", "</i>", '<a b="', "<p class='", "<!-- ", "<ul><li>", "<form>", "&", "< "])
+def test_damaged_pages_take_little_time(damage):
+    """Made-up damage: a megabyte of the same unfinished markup."""
+    started = time.process_time()
+    main_text(f"<article><p>{LONG}</p>" + damage * (1_000_000 // len(damage)))
+    assert time.process_time() - started < 20
+
+
 def test_table(spark):
     source, text = PAGES["full"]
     rows = [(1, "u", source, "x"), (1, "u", source, "x"), (None, None, None, None), (2, "v", "<p>" * 20_000 + LONG, "x")]
