@@ -13,10 +13,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwise.functions.calendar import (
+    HORIZON_DAYS,
     SLOT_TEMPLATE,
     instant,
     is_past_slot,
@@ -243,3 +244,47 @@ def drop_past_slots(lookups: DataFrame, businesses: DataFrame) -> DataFrame:
         .select("session_id", "request_seq", "business_id", "booking_date", "slot_time")
         .dropDuplicates(["session_id", "request_seq", "slot_time"])
     )
+
+
+def staff_agenda(blocking: DataFrame, current: DataFrame, catalog: DataFrame, services: DataFrame, businesses: DataFrame,
+                 as_of: dt.datetime) -> DataFrame:
+    """Appointments of the next 20 calendar days in time order, with client, service and the gap before each.
+
+    The gap is counted from the latest end of all earlier appointments, so it
+    is right after a long one that spans short ones, and negative for a double
+    booking. Appointments without a readable time come last in their day.
+    """
+    entry = ["business_id", "service_id"]
+    days = business_clock(businesses, as_of).select("business_id", "today")
+    unknown_today = local_date(instant(as_of), zone_or_default(F.lit(None).cast("string")))
+    rows = blocking.join(days, "business_id", "left").withColumn("today", F.coalesce("today", unknown_today))
+    rows = rows.where(F.col("booking_date").between(F.col("today"), F.date_add("today", HORIZON_DAYS - 1)))
+    clients = current.select("booking_id", "service_id", "customer_name", "customer_phone", "customer_notes")
+    published = catalog.select(*entry, F.struct("title").alias("entry"))
+    rows = rows.join(clients, "booking_id").join(published, entry, "left").join(
+        services.select(*entry, F.col("title").alias("stored_title")), entry, "left"
+    )
+    day = Window.partitionBy("business_id", "booking_date").orderBy(F.asc_nulls_last("start_minute"), "booking_id")
+    busy_until = F.max("end_minute").over(day.rowsBetween(Window.unboundedPreceding, -1))
+    return rows.select(
+        "booking_id", "business_id", "booking_date", F.row_number().over(day).cast("int").alias("seq"),
+        "start_minute", "end_minute", "status",
+        F.when(F.col("entry").isNotNull(), F.col("entry.title")).otherwise(F.col("stored_title")).alias("title"),
+        "customer_name", "customer_phone", "customer_notes", (F.col("start_minute") - busy_until).cast("int").alias("gap_minutes"),
+    )
+
+
+def booked_revenue(current: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per business, month and catalog category: value of confirmed bookings, and of cancelled ones."""
+    entries = catalog.select("business_id", "service_id", "category", "price")
+    rows = current.where(F.col("status").isin(CONFIRMED, "cancelled")).join(entries, ["business_id", "service_id"], "left")
+    is_confirmed = F.col("status") == CONFIRMED
+
+    def total(which: Column) -> Column:
+        return F.coalesce(F.sum(F.when(which, F.col("price"))), F.lit(0)).cast("decimal(22,2)")
+
+    return rows.groupBy("business_id", F.trunc("booking_date", "month").alias("month"), "category").agg(
+        F.count_if(is_confirmed).alias("n_confirmed"), F.count_if(~is_confirmed).alias("n_cancelled"),
+        total(is_confirmed).alias("revenue"), total(~is_confirmed).alias("lost_revenue"),
+        F.count_if(F.col("price").isNull()).alias("n_unpriced"),
+    )

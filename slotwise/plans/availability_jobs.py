@@ -76,3 +76,18 @@ def slot_occupancy(spark: SparkSession, root: str) -> DataFrame:
     """Per business and open day: candidate starts, those taken by bookings, bookings."""
     data = BookingData(spark, root)
     return ops.slot_occupancy(data.calendar, data.candidates, data.blocking)
+
+
+def publish_agenda(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write each business's appointments of the next 20 days in time order, a folder per business and date."""
+    data = BookingData(spark, root)
+    current = data.materialize(data.current_bookings)
+    blocking = ops.blocking_bookings(current, data.t.businesses, data.as_of)
+    agenda = ops.staff_agenda(blocking, current, data.catalog, data.t.services, data.t.businesses, data.as_of)
+    return data.publish(agenda, out or f"{run_dir(spark, 'agenda')}/agenda", ["business_id", "booking_date"])
+
+
+def booked_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Per business, month and category, what confirmed bookings are worth and what cancelled ones would have brought."""
+    data = BookingData(spark, root)
+    return ops.booked_revenue(data.current_bookings, data.catalog)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slotwise.operators import bookings as ops
-from slotwise.operators import metrics
+from slotwise.operators import clients, metrics
 from slotwise.plans.context import BookingData
 from slotwise.session import run_dir
 from slotwise.sources import read_partitioned, write_partitioned
@@ -141,3 +141,9 @@ def seed_fallback_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per business: whether its catalog and review feed come from the seed lists, and why."""
     data = BookingData(spark, root)
     return metrics.seed_fallback_coverage(data.t.businesses, data.t.services, data.t.reviews)
+
+
+def client_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per business and month of a first appointment, how many clients had one in later months."""
+    data = BookingData(spark, root)
+    return clients.client_retention(data.requests.join(data.admitted, "request_id", "left_semi"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotwise.operators import audits, lookups, metrics, sessions
+from slotwise.operators import audits, clients, lookups, metrics, sessions
 from slotwise.plans.context import BookingData
 
 
@@ -82,3 +82,9 @@ def audit_slot_answers(spark: SparkSession, root: str) -> DataFrame:
     data = BookingData(spark, root)
     lookup_rows = data.materialize(data.lookups)
     return audits.audit_slot_answers(lookup_rows, data.t.bookings, data.t.businesses, data.stored_catalog)
+
+
+def related_services(spark: SparkSession, root: str) -> DataFrame:
+    """Per catalog service, the others that the same sessions viewed."""
+    data = BookingData(spark, root)
+    return clients.related_services(data.t.session_events, data.catalog)
