@@ -26,6 +26,8 @@ from slotwise.llm.shared_files import file_system, new_name
 
 #: Words whose ids a worker remembers; beyond it the memory starts afresh.
 REMEMBERED_WORDS = 1_000_000
+#: New words that are encoded as one text, with an added token after each.
+WORDS_IN_A_TEXT = 500
 HEAD, DOCUMENT = "<QI", "<?q"
 HEAD_SIZE, DOCUMENT_SIZE = struct.calcsize(HEAD), struct.calcsize(DOCUMENT)
 #: Records handed on at once when files are read back.
@@ -67,6 +69,9 @@ class WordEncoder:
         whole = self.tokenizer.encode(probe, add_special_tokens=False).ids
         if whole != [i for w in probe.split() for i in self.tokenizer.encode(w, add_special_tokens=False).ids]:
             raise ValueError(f"{tokenizer_path}: white space must not change the ids of the words around it")
+        added = self.tokenizer.get_added_tokens_decoder().items()
+        #: Id and text of an added token, which cuts a text without a trace in what is around it.
+        self.mark = next(((i, t.content) for i, t in added if t.special and not (t.lstrip or t.rstrip or t.single_word)), None)
         self.known: dict[str, bytes] = {"": b""}
 
     def words(self, text: str) -> list[str]:
@@ -74,14 +79,36 @@ class WordEncoder:
             text = self.STOP.sub(r" \g<0>", text.lower())
         return text.replace("\n", " ").split(" ")
 
+    def _each(self, words: list[str]) -> Iterator[bytes]:
+        for coded in self.tokenizer.encode_batch_fast(words, add_special_tokens=False):
+            yield np.array(coded.ids, self.dtype).tobytes()
+
+    def encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """Packed ids of each word. Few long texts take less time than many short ones, so words are joined by marks."""
+        if not self.mark:
+            yield from self._each(words)
+            return
+        mark_id, mark = self.mark
+        groups = [words[i : i + WORDS_IN_A_TEXT] for i in range(0, len(words), WORDS_IN_A_TEXT)]
+        texts = [mark.join([*group, ""]) for group in groups]
+        for group, coded in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+            ids = np.array(coded.ids, self.dtype)
+            ends = np.flatnonzero(ids == mark_id)
+            if len(ends) != len(group):  # a word holds the mark itself
+                yield from self._each(group)
+                continue
+            data, size, start = ids.tobytes(), self.dtype.itemsize, 0
+            for end in (ends * size).tolist():
+                yield data[start:end]
+                start = end + size
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed ids of each text, as little-endian integers of ``dtype``."""
         words = [self.words(t) for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {"": b""}
         new = list(set(chain.from_iterable(words)) - self.known.keys())
-        for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(coded.ids, self.dtype).tobytes()
+        self.known.update(zip(new, self.encode_words(new), strict=True))
         known = self.known.__getitem__
         return [b"".join(map(known, w)) for w in words]
 

@@ -9,7 +9,7 @@ import pytest
 from corpus_rows import documents, odd_documents
 from tokenizers import Tokenizer
 
-from slotwise.llm.token_records import read_record, read_records, write_records
+from slotwise.llm.token_records import WordEncoder, read_record, read_records, write_records
 
 END = 2
 
@@ -33,6 +33,15 @@ def test_round_trip(spark, tokenizer_path, tmp_path):
     assert [r.start for r in got] == np.cumsum([0, *(r.n_tokens for r in got)])[:-1].tolist()
 
 
+def test_words_that_hold_marks(tokenizer_path):
+    """Made-up words with the names of added tokens inside, among enough others for several joined texts."""
+    coder, library = WordEncoder(tokenizer_path), Tokenizer.from_file(tokenizer_path)
+    words = [f"word{i}" for i in range(1200)]
+    words[3:3], words[700:700] = ["a<|startoftext|>b", "<|startoftext|>"], ["x<|endoftext|>", "<", "|>", "<|startoftext|"]
+    for word, ids in zip(words, coder.encode_words(words), strict=True):
+        assert np.frombuffer(ids, coder.dtype).tolist() == library.encode(word, add_special_tokens=False).ids, word
+
+
 def test_damage_is_noticed(spark, tokenizer_path, tmp_path):
     write_records(documents(spark, [(1, "some text here")]), f"{tmp_path}/records", tokenizer_path, END)
     path = next((tmp_path / "records").glob("tokens-*.bin"))
