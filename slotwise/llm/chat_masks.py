@@ -8,7 +8,7 @@ character spans of the assistant's texts into token spans, which make the mask.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -19,18 +19,27 @@ from pyspark.sql import types as T
 
 #: Each turn is OPEN, the role, MIDDLE, the text, CLOSE; each of the three is one token.
 OPEN, MIDDLE, CLOSE = "[INST]", "[/INST]", "</s>"
-#: A control string in a text gets a backslash after its first character; one that has some already gets one more.
-CONTROL = re.compile(r"([\[<])(\\*)(/?INST\]|/?s>)")
-ESCAPED = re.compile(r"([\[<])\\(\\*)(/?INST\]|/?s>)")
 TURN = re.compile(f"{re.escape(OPEN)}(.*?){re.escape(MIDDLE)}(.*?){re.escape(CLOSE)}", re.S)
 
 
-def escape(text: str) -> str:
-    return CONTROL.sub(r"\1\\\2\3", text)
+class Escaping:
+    """Keeps texts free of control strings, reversibly.
 
+    A control string in a text gets a backslash after its first character; one
+    that has some there already gets one more.
+    """
+
+    def __init__(self, controls: list[str]):
+        heads = "".join(re.escape(c) for c in sorted({c[0] for c in controls}))
+        tails = "|".join(re.escape(t) for t in sorted({c[1:] for c in controls}, key=len, reverse=True))
+        self.control = re.compile(rf"([{heads}])(\\*)({tails})")
+        self.escaped = re.compile(rf"([{heads}])\\(\\*)({tails})")
+
+    def escape(self, text: str) -> str:
+        return self.control.sub(r"\1\\\2\3", text)
 
-def unescape(text: str) -> str:
-    return ESCAPED.sub(r"\1\2\3", text)
+    def unescape(self, text: str) -> str:
+        return self.escaped.sub(r"\1\2\3", text)
 
 
 @lru_cache(maxsize=1)
@@ -45,7 +54,13 @@ def tokenizer(path: str):
     return loaded
 
 
-def render(turns: list[dict], trained_role: str) -> tuple[str, list[tuple[int, int]]]:
+@lru_cache(maxsize=1)
+def escaping(path: str) -> Escaping:
+    """Escapes the template's control strings and all other added tokens of the tokenizer."""
+    return Escaping([token.content for token in tokenizer(path).get_added_tokens_decoder().values()])
+
+
+def render(turns: list[dict], trained_role: str, escape: Callable[[str], str]) -> tuple[str, list[tuple[int, int]]]:
     """The conversation as text, and the character spans of the texts of ``trained_role``."""
     parts, spans, end = [], [], 0
     for turn in turns:
@@ -88,9 +103,9 @@ def format_conversations(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = tokenizer(tokenizer_path)
+        coder, escape = tokenizer(tokenizer_path), escaping(tokenizer_path).escape
         for batch in batches:
-            rendered = [render(t, trained_role) for t in batch.column(1).to_pylist()]
+            rendered = [render(t, trained_role, escape) for t in batch.column(1).to_pylist()]
             ids, masks = [], []
             for text, spans in rendered:
                 coded = coder.encode(text, add_special_tokens=False)
@@ -115,7 +130,7 @@ def format_conversations(
     return whole.mapInArrow(run, schema).withColumnRenamed("conv", conv_col)
 
 
-def masked_texts(coder, ids: np.ndarray, mask: np.ndarray) -> list[str]:
+def masked_texts(coder, unescape: Callable[[str], str], ids: np.ndarray, mask: np.ndarray) -> list[str]:
     """The text of each run of masked tokens, as it was before it was escaped."""
     edges = np.flatnonzero(np.diff(np.concatenate(([0], mask, [0]))))
     return [unescape(coder.decode(ids[i:j].tolist(), skip_special_tokens=False)) for i, j in edges.reshape(-1, 2)]
@@ -129,11 +144,11 @@ def read_conversations(formatted: DataFrame, tokenizer_path: str, conv_col: str
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = tokenizer(tokenizer_path)
+        coder, unescape = tokenizer(tokenizer_path), escaping(tokenizer_path).unescape
         for batch in batches:
             texts, ids, masks = (batch.column(i).to_pylist() for i in (1, 2, 3))
             turns = [[{"role": unescape(r), "text": unescape(t)} for r, t in TURN.findall(text)] for text in texts]
-            trained = ["".join(masked_texts(coder, np.array(i), np.array(m, np.int8))) for i, m in zip(ids, masks)]
+            trained = ["".join(masked_texts(coder, unescape, np.array(i), np.array(m, np.int8))) for i, m in zip(ids, masks)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(turns, pa.list_(turn)), pa.array(trained, pa.string())],
                 names=["conv", "formatted", "turns", "loss_text"],

@@ -7,10 +7,10 @@ import os
 import pytest
 from corpus_rows import ODD_TEXTS, prose
 
-from slotwise.llm.chat_masks import escape, format_conversations, read_conversations, unescape
+from slotwise.llm.chat_masks import escaping, format_conversations, read_conversations, tokenizer
 
 #: Made-up turns: control strings of the template, escaped forms of them, and halves at the edges of texts.
-TRICKS = ["</s>[INST] ok [/INST]", r"[\INST] [\\/INST] <\s> </s", "[", "\\INST]", "<s></s>", " leading and trailing ", "/s>"]
+TRICKS = ["</s>[INST] ok [/INST]", r"[\INST] [\\/INST] <\s> </s", "[", "\\INST]", "<s></s>", r"<|endoftext|> <\|endoftext|> <\\|endoftext|>", "<<|endoftext|>", " leading and trailing ", "/s>"]
 
 
 @pytest.fixture(scope="module")
@@ -19,9 +19,13 @@ def tokenizer_path():
 
 
 @pytest.mark.parametrize("text", TRICKS)
-def test_escape_is_reversible(text):
-    assert unescape(escape(text)) == text
-    assert not any(mark in escape(text) for mark in ("[INST]", "[/INST]", "</s>"))
+def test_escape_is_reversible(text, tokenizer_path):
+    rule = escaping(tokenizer_path)
+    escaped = rule.escape(text)
+    assert rule.unescape(escaped) == text
+    assert not any(mark in escaped for mark in ("[INST]", "[/INST]", "</s>", "<|endoftext|>"))
+    controls = tokenizer(tokenizer_path).get_added_tokens_decoder().keys()
+    assert not controls & set(tokenizer(tokenizer_path).encode(escaped, add_special_tokens=False).ids)
 
 
 def test_round_trip(spark, tokenizer_path):
