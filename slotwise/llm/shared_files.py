@@ -8,7 +8,9 @@ from pyarrow import fs
 
 
 def file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    """File system and path of a folder given as a path or URI (``file:``, ``hdfs:``, ``s3:`` ...)."""
+    """File system and path of a folder given as a path or URI (``file:``, ``hdfs:``, ``s3:``, ``s3a:`` ...)."""
+    if folder.startswith("s3a://"):  # Spark's name for the same scheme
+        folder = "s3://" + folder.removeprefix("s3a://")
     if folder.startswith("file:"):
         folder = "/" + folder.removeprefix("file:").lstrip("/")
     return fs.FileSystem.from_uri(folder) if "://" in folder else (fs.LocalFileSystem(), folder)

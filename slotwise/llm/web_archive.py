@@ -22,11 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.llm.shared_files import file_system, new_name
+from slotwise.session import shared_dir
 
 LINES_PER_BLOCK = 1000
 COMPRESSION = 4
 #: Records read at once; a batch ends earlier once its payloads reach this many bytes.
 ROWS_PER_BATCH, BYTES_PER_BATCH = 500, 32_000_000
+#: Compressed bytes of records that one task reads back.
+BYTES_PER_TASK = 8_000_000
 HEADER = re.compile(rb"^([!-9;-~]+): ?(.*?)\r$", re.M)
 
 
@@ -35,8 +38,9 @@ def capture_key(url: Column, record: Column | None = None) -> Column:
     url = F.coalesce(url.cast("string"), F.lit(""))
     host = F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#]*)", 1))
     rest = F.regexp_extract(url, r"(?s)^(?:[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)?([^#]*)", 1)
-    key = F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), F.lit(")"), rest, F.lit(" "))
-    key = F.regexp_replace(key, r"[\r\n\t]", "+")
+    key = F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), F.lit(")"), rest)
+    # The key ends with a space, so none may stand in it: an address would else also find those that go on after one.
+    key = F.concat(F.replace(F.regexp_replace(key, r"[\r\n\t]", "+"), F.lit(" "), F.lit("%20")), F.lit(" "))
     return key if record is None else F.concat(key, F.coalesce(record.cast("string"), F.lit("-")), F.lit(" "))
 
 
@@ -232,6 +236,9 @@ def read_captures(wanted: DataFrame, folder: str, url_col: str = "url", id_col:
     )
     key = capture_key(F.col(url_col), F.col(id_col) if id_col else None)
     keys = wanted.select(key.alias("key")).distinct().repartitionByRange("key").sortWithinPartitions("key")
-    places = keys.mapInArrow(look_up, "name string, offset long, length long").distinct()
+    shared_dir(wanted.sparkSession)
+    places = keys.mapInArrow(look_up, "name string, offset long, length long").distinct().checkpoint()
+    # A place is a few bytes, whatever the size of its record, so tasks are dealt by the records' lengths.
+    size = places.agg(F.sum("length")).first()[0] or 0
     columns = "record long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary"
-    return places.repartitionByRange("name", "offset").sortWithinPartitions("name", "offset").mapInArrow(read, columns)
+    return places.repartitionByRange(size // BYTES_PER_TASK + 1, "name", "offset").sortWithinPartitions("name", "offset").mapInArrow(read, columns)

@@ -51,6 +51,14 @@ def test_all_captures_of_an_address(spark, archive):
     assert {r.record for r in read_captures(wanted, archive).collect()} == set(range(500, 560))
 
 
+def test_address_does_not_find_longer_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(web_archive, "BYTES_PER_TASK", 100)
+    urls = ["http://a.org/x", "http://a.org/x y", "http://a.org/xy", "http://a.org/x%20y"]
+    write_archive(spark.createDataFrame([(i, u, f"page {i}", "x") for i, u in enumerate(urls)], SCHEMA), f"{tmp_path}/a")
+    found = lambda u: sorted(r.record for r in read_captures(spark.createDataFrame([(u,)], "url string"), f"{tmp_path}/a").collect())
+    assert [found(u) for u in urls] == [[0], [1, 3], [2], [1, 3]]
+
+
 def test_archives_are_plain_warc(archive):
     from pathlib import Path
 
