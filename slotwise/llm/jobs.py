@@ -34,8 +34,13 @@ ROWS_PER_BATCH = "1000"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A corpus table, with batches to Python workers kept small enough for long texts."""
+    """A corpus table, with batches to Python workers kept small enough for long texts.
+
+    Shuffle files go as soon as a query ends, so that a job of several written
+    tables needs disk for its largest step only.
+    """
     prepare(spark).conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -3,9 +3,9 @@
 Texts are sequences of shingles of five words, each labelled with its occurrence
 number. A sketch picks the shingles with the smallest hashes and keeps them in
 text order, so that texts share a sketch when the same shingles follow each other
-in the same order. Texts that share a sketch are compared with one centre first,
-then with each other unless they are connected by then. Texts are compared by
-aligning the shingle sequences within a band.
+in the same order. Texts that share a sketch are compared with one centre first.
+Those of sketches that still hold several classes are then matched by their rarest
+shingles. Texts are compared by aligning the shingle sequences within a band.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ SKETCHES = 32
 PICKED = 6
 #: Texts with at most so many shingles are found exactly; their partners have at most a quarter more.
 SHORT = 10
+#: Counters that tell common shingles from rare ones.
+COUNTERS = 1 << 19
 #: Cells of the hash matrix worked on at once.
 CELLS = 4_000_000
 SEEDS = np.random.default_rng(20240312).integers(1 << 62, 1 << 63, SKETCHES, np.uint64) | np.uint64(1)
@@ -146,8 +148,9 @@ def near_duplicates(
     texts without words are compared as a whole. Other columns are left out.
     Exact copies are one text from the start, and texts that share a sketch are
     compared with one centre per sketch first, so a class of any size gives a
-    number of links in proportion to its texts. Only texts that share a sketch
-    but no class after that are compared pair by pair.
+    number of links in proportion to its texts. Texts of sketches with several
+    classes after that are compared where they share one of their rarest shingles,
+    which texts that are alike always do.
     """
     rows = _components(docs, id_col, text_col, folder or run_dir(docs.sparkSession, "near-duplicates"))
     least = rows.groupBy("component").agg(F.min("key").alias("class_id"))
@@ -179,35 +182,34 @@ def _components(docs: DataFrame, id_col: str, text_col: str, folder: str) -> Dat
     centres = shared.groupBy("sketch").agg(F.min(order)["node"].alias("centre"), F.count("node").alias("texts"))
     shared.join(centres.where("texts > 1"), "sketch").select("sketch", "node", "centre").write.parquet(f"{folder}/groups")
     groups = spark.read.parquet(f"{folder}/groups")
+    texts = _shingle_table(keyed, groups.select("node").distinct(), f"{folder}/texts")
     pairs = groups.where("node != centre")
     pairs.select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct().write.parquet(
         f"{folder}/pairs"
     )
     pairs = spark.read.parquet(f"{folder}/pairs")
     # One link per text joins most classes; of the others only those between different classes are left to verify.
-    verified = _verify(pairs.groupBy("a").agg(F.min("b").alias("b")), keyed, f"{folder}/first")
+    verified = _verify(pairs.groupBy("a").agg(F.min("b").alias("b")), texts, f"{folder}/first")
     classes = connected_components(verified, f"{folder}/classes")
     label = lambda side: classes.select(F.col("node").alias(side), F.col("component").alias(f"class_{side}"))
     apart = pairs.join(label("a"), "a", "left").join(label("b"), "b", "left")
     apart = apart.where(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b")
-    links = verified.union(_verify(apart, keyed, f"{folder}/second"))
+    links = verified.union(_verify(apart, texts, f"{folder}/second"))
     classes = connected_components(links, f"{folder}/centre-classes")
-    # A centre may be unlike texts that are alike, so those that are still apart meet each other.
+    # A centre may be unlike texts that are alike, so the texts of sketches with several classes are matched anew.
     members = groups.join(classes, "node", "left").select("sketch", "node", F.coalesce("component", "node").alias("class"))
     mixed = members.groupBy("sketch").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least != most")
-    members = members.join(mixed, "sketch", "left_semi")
-    left, right = (members.select("sketch", F.col("node").alias(n), F.col("class").alias(f"class_{n}")) for n in ("x", "y"))
-    met = left.join(right, (left["sketch"] == right["sketch"]) & (F.col("class_x") < F.col("class_y")))
-    met = met.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
+    members = members.join(mixed, "sketch", "left_semi").select("node", "class").distinct()
+    met = _share_rare_shingles(members.join(texts, "node"), f"{folder}/rare")
     met.join(pairs, ["a", "b"], "left_anti").write.parquet(f"{folder}/rest")
-    links = links.union(_verify(spark.read.parquet(f"{folder}/rest"), keyed, f"{folder}/third"))
+    links = links.union(_verify(spark.read.parquet(f"{folder}/rest"), texts, f"{folder}/third"))
     classes = connected_components(links, f"{folder}/all-classes")
     rows = keyed.select("key", "node").join(classes, "node", "left")
     return rows.withColumn("component", F.coalesce("component", "node"))
 
 
-def _verify(pairs: DataFrame, keyed: DataFrame, folder: str) -> DataFrame:
-    """The pairs whose texts are alike, written under ``folder``."""
+def _shingle_table(keyed: DataFrame, nodes: DataFrame, path: str) -> DataFrame:
+    """The shingles of the texts in ``nodes``, once for each text, written to ``path``."""
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -217,21 +219,87 @@ def _verify(pairs: DataFrame, keyed: DataFrame, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(texts)), data], names=["node", "shingles"])
                 done += len(texts)
 
+    texts = keyed.join(nodes, "node", "left_semi").select("node", "text").mapInArrow(packed, "node binary, shingles binary")
+    texts.dropDuplicates(["node"]).write.parquet(path)
+    return keyed.sparkSession.read.parquet(path)
+
+
+def rarest(labelled: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The labelled shingles of a text of which every text that is alike has one among its own, the rarest first.
+
+    Two such texts lack at most a fifth of each other's shingles. So in any order
+    that both follow, the first fifth of each and one more have one in common.
+    """
+    taken = len(labelled) - math.ceil(SIMILARITY * len(labelled) - 1e-9) + 1
+    return labelled[np.lexsort((labelled, counts[labelled % np.uint64(len(counts))]))][:taken]
+
+
+def _share_rare_shingles(texts: DataFrame, folder: str) -> DataFrame:
+    """Pairs of texts of different classes that may be alike, by a rare shingle in common.
+
+    ``texts`` has ``node``, ``class`` and ``shingles``. What many texts share, such
+    as a template or a quoted passage, brings none of them together. How often
+    shingles occur is counted by their remainder, in a table of fixed size; a
+    coarse count changes how many pairs are compared, never which are found.
+    """
+    spark = texts.sparkSession
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for data in batch.column(0).to_pylist():
+                total += np.bincount((labels(np.frombuffer(data, np.uint64)) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["counter", "n"])
+
+    found = texts.select("shingles").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
+    found, counts = found.toPandas(), np.zeros(COUNTERS, np.int64)
+    counts[found["counter"]] = found["n"]
+    table = spark.sparkContext.broadcast(counts)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles = [np.frombuffer(data, np.uint64) for data in batch.column(2).to_pylist()]
+            chosen = [rarest(labels(s), table.value) for s in shingles]
+            sizes = np.array([len(c) for c in chosen], np.int64)
+            row = np.repeat(np.arange(len(chosen)), sizes)
+            place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            length = np.array([len(s) for s in shingles], np.int64)[row]
+            columns = [pa.array(c) for c in (np.concatenate(chosen).view(np.int64), place, length)] if chosen else []
+            if chosen:
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(c).take(pa.array(row)) for c in (0, 1)), *columns],
+                    names=["node", "class", "shingle", "place", "size"],
+                )
+
+    rare = texts.select("node", "class", "shingles").mapInArrow(
+        pick, "node binary, class binary, shingle long, place long, size long"
+    )
+    rare.write.parquet(folder)
+    rare = spark.read.parquet(folder)
+    mixed = rare.groupBy("shingle").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least != most")
+    rare = rare.join(mixed, "shingle", "left_semi")
+    x, y = (rare.select("shingle", *(F.col(c).alias(f"{c}_{n}") for c in ("node", "class", "place", "size"))) for n in "xy")
+    # At the first shingle that two texts share, what is left of both must suffice for the least similarity.
+    left = F.least(F.col("size_x") - F.col("place_x"), F.col("size_y") - F.col("place_y"))
+    enough = left * (1 + SIMILARITY) >= SIMILARITY * (F.col("size_x") + F.col("size_y")) - 1e-6
+    met = x.join(y, (x["shingle"] == y["shingle"]) & (F.col("class_x") < F.col("class_y")) & enough)
+    return met.select(F.greatest("node_x", "node_y").alias("a"), F.least("node_x", "node_y").alias("b")).distinct()
+
+
+def _verify(pairs: DataFrame, texts: DataFrame, path: str) -> DataFrame:
+    """The pairs whose texts are alike, written to ``path``."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sides = (batch.column(c).to_pylist() for c in ("left", "right"))
             passed = [alike(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) for x, y in zip(*sides, strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(passed, pa.bool_()))
 
-    spark = pairs.sparkSession
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = keyed.join(involved, "node", "left_semi").select("node", "text").mapInArrow(packed, "node binary, shingles binary")
-    texts.dropDuplicates(["node"]).write.parquet(f"{folder}/texts")
-    texts = spark.read.parquet(f"{folder}/texts")
     side = lambda key, name: texts.select(F.col("node").alias(key), F.col("shingles").alias(name))
     both = pairs.join(side("a", "left"), "a").join(side("b", "right"), "b").select("a", "b", "left", "right")
-    both.mapInArrow(compare, "a binary, b binary").write.parquet(f"{folder}/links")
-    return spark.read.parquet(f"{folder}/links")
+    both.mapInArrow(compare, "a binary, b binary").write.parquet(path)
+    return pairs.sparkSession.read.parquet(path)
 
 
 def text_key(text: Column) -> Column:
