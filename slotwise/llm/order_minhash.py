@@ -188,13 +188,7 @@ def _components(docs: DataFrame, id_col: str, text_col: str, folder: str) -> Dat
         f"{folder}/pairs"
     )
     pairs = spark.read.parquet(f"{folder}/pairs")
-    # One link per text joins most classes; of the others only those between different classes are left to verify.
-    verified = _verify(pairs.groupBy("a").agg(F.min("b").alias("b")), texts, f"{folder}/first")
-    classes = connected_components(verified, f"{folder}/classes")
-    label = lambda side: classes.select(F.col("node").alias(side), F.col("component").alias(f"class_{side}"))
-    apart = pairs.join(label("a"), "a", "left").join(label("b"), "b", "left")
-    apart = apart.where(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b")
-    links = verified.union(_verify(apart, texts, f"{folder}/second"))
+    links = _link(pairs, texts, f"{folder}/centres")
     classes = connected_components(links, f"{folder}/centre-classes")
     # A centre may be unlike texts that are alike, so the texts of sketches with several classes are matched anew.
     members = groups.join(classes, "node", "left").select("sketch", "node", F.coalesce("component", "node").alias("class"))
@@ -202,7 +196,7 @@ def _components(docs: DataFrame, id_col: str, text_col: str, folder: str) -> Dat
     members = members.join(mixed, "sketch", "left_semi").select("node", "class").distinct()
     met = _share_rare_shingles(members.join(texts, "node"), f"{folder}/rare")
     met.join(pairs, ["a", "b"], "left_anti").write.parquet(f"{folder}/rest")
-    links = links.union(_verify(spark.read.parquet(f"{folder}/rest"), texts, f"{folder}/third"))
+    links = links.union(_link(spark.read.parquet(f"{folder}/rest"), texts, f"{folder}/others"))
     classes = connected_components(links, f"{folder}/all-classes")
     rows = keyed.select("key", "node").join(classes, "node", "left")
     return rows.withColumn("component", F.coalesce("component", "node"))
@@ -287,6 +281,20 @@ def _share_rare_shingles(texts: DataFrame, folder: str) -> DataFrame:
     return met.select(F.greatest("node_x", "node_y").alias("a"), F.least("node_x", "node_y").alias("b")).distinct()
 
 
+def _link(pairs: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
+    """Enough of the pairs whose texts are alike to connect all that these pairs connect.
+
+    One pair of each text joins most classes; of the others only those between
+    different classes are left to verify.
+    """
+    verified = _verify(pairs.groupBy("a").agg(F.min("b").alias("b")), texts, f"{folder}/first")
+    classes = connected_components(verified, f"{folder}/classes")
+    label = lambda side: classes.select(F.col("node").alias(side), F.col("component").alias(f"class_{side}"))
+    apart = pairs.join(label("a"), "a", "left").join(label("b"), "b", "left")
+    apart = apart.where(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b")
+    return verified.union(_verify(apart, texts, f"{folder}/second"))
+
+
 def _verify(pairs: DataFrame, texts: DataFrame, path: str) -> DataFrame:
     """The pairs whose texts are alike, written to ``path``."""
 

@@ -78,6 +78,16 @@ def test_all_texts_of_a_sketch_meet(spark, monkeypatch):
     assert got == {i: i // 2 * 2 for i, _ in rows}
 
 
+def test_alike_texts_share_a_rare_shingle():
+    pick = random.Random(8)
+    for seed in range(60):
+        text = prose(700 + seed, pick.randrange(5, 200))
+        a, b = shingles_of([text.encode(), edited(text, seed, pick.randrange(1, 5)).encode()])
+        counts = np.random.default_rng(seed).integers(0, 4, 64)
+        chosen = [order_minhash.rarest(order_minhash.labels(s), counts) for s in (a, b)]
+        assert not alike(a, b) or len(np.intersect1d(*chosen))
+
+
 def test_short_texts_with_a_word_more(spark):
     rows = []
     for size in range(8, 20):
