@@ -53,3 +53,21 @@ def duckdb_rows(sql: str, data_dir: str, columns):
 def multiset_diff(left, right):
     a, b = collections.Counter(left), collections.Counter(right)
     return list((a - b).elements()), list((b - a).elements())
+
+
+def shuffled_bytes(df) -> int:
+    """Run ``df`` and add up the bytes that its exchanges moved between tasks."""
+    spark = df.sparkSession
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df.collect()
+        nodes, total = [df._jdf.queryExecution().executedPlan()], 0
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("dataSize").value()
+        nodes.extend(node.children().apply(i) for i in range(node.children().size()))
+    return total
