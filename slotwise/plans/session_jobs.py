@@ -74,7 +74,8 @@ def session_time_to_book(spark: SparkSession, root: str) -> DataFrame:
 def unoffered_time_selections(spark: SparkSession, root: str) -> DataFrame:
     """Time selections the page was not offering at that moment."""
     data = BookingData(spark, root)
-    return lookups.unoffered_time_selections(data.events, data.displayed, data.lookups)
+    displayed = lookups.slots_with_fallback(lookups.fresh_responses(data.lookups), data.t.businesses)
+    return lookups.unoffered_time_selections(data.t.session_events, displayed, data.t.availability_requests)
 
 
 def audit_slot_answers(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from helpers import shuffled_bytes
-from slotwise.operators import sessions
+from slotwise.operators import lookups, sessions
+from slotwise.schemas import TABLES
 
 T0 = 1_700_000_000
 
@@ -30,3 +31,12 @@ def test_many_clients_of_one_business_are_estimated(spark):
     one = log(spark, 100_000, F.lit("reset")).withColumn("business_id", F.lit(1).cast("long"))
     [week] = sessions.approx_distinct_clients(one).collect()
     assert abs(week.approx_clients - 100_000) <= 5_000 and week.n_events == 100_000
+
+
+def test_only_time_selections_are_searched_for_copies(spark):
+    events = log(spark, 20_000, F.when(F.col("id") % 1000 == 0, "select_time").otherwise("set_category"))
+    requests = spark.createDataFrame([], TABLES["availability_requests"])
+    shown = lookups.displayed_slots(requests, spark.createDataFrame([], TABLES["businesses"]))
+    flagged = lookups.unoffered_time_selections(events.union(events), shown, requests)
+    assert shuffled_bytes(flagged) < 20_000
+    assert sorted(r.event_id for r in flagged.collect()) == list(range(999, 20_000, 1000))
