@@ -66,8 +66,8 @@ class KatzModel:
         factors = F.array(*(F.lit(f) for f in self.factors.tolist()))
         return count * F.when(count <= DISCOUNTED, F.get(factors, count.cast("int"))).otherwise(1.0)
 
-    def rare_gains(self) -> DataFrame:
-        """How much more each pair with a rare word scores than backing off does."""
+    def rare_gains(self, common: bool) -> DataFrame:
+        """How much more each pair with a rare word scores than backing off does, for common or for rare first words."""
         tables = self.pairs.sparkSession.sparkContext.broadcast((self.words, np.log10(self.divisors) + self.backoff))
 
         def look_up(first: np.ndarray, *others: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -77,11 +77,11 @@ class KatzModel:
         own = F.log10(self.kept(F.col("n"))) - F.log10(self.unigram(F.col("second_n")))
         pairs = self.rare_pairs.select("first", "common", "key", own.alias("own"))
         price = (F.log10("divisor") + F.col("backoff")).alias("price")
-        after_common = _map_arrays(
-            pairs.where("common").select("first", "key", "own"), look_up, "key long, own double, price double"
-        )
-        after_rare = pairs.where("not common").join(self.rare_words.select(F.col("key").alias("first"), price), "first")
-        return after_common.union(after_rare.select("key", "own", "price")).select("key", (F.col("own") - F.col("price")).alias("gain"))
+        if common:
+            priced = _map_arrays(pairs.where("common").select("first", "key", "own"), look_up, "key long, own double, price double")
+        else:
+            priced = pairs.where("not common").join(self.rare_words.select(F.col("key").alias("first"), price), "first")
+        return priced.select("key", (F.col("own") - F.col("price")).alias("gain"))
 
 
 def token_stream(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -289,13 +289,12 @@ def score(docs: DataFrame, model: KatzModel, folder: str, id_col: str = "doc_id"
     )
     factors, divisors = model.factors, spark.sparkContext.broadcast(model.divisors)
 
-    def gains(rows: np.ndarray, keys: np.ndarray, seen: np.ndarray, gain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How much more the pair in each row scores than backing off does; known already for pairs with a rare word."""
+    def gains(rows: np.ndarray, keys: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How much more the pair of common words in each row scores than backing off does."""
         _, unigram, _, _, backoff = tables.value
-        common, gain = keys >= 0, gain.copy()
-        keys, seen = keys[common], seen[common]
-        gain[common] = np.log10(pair_shares(keys, seen, factors, divisors.value)) - backoff[keys >> 32] - unigram[keys & SECOND]
-        return rows, gain
+        return rows, np.log10(pair_shares(keys, seen, factors, divisors.value)) - backoff[keys >> 32] - unigram[keys & SECOND]
+
+    looked_up = ("rare", "pairs", "after_common", "after_rare")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, unigram, pairs, pair_scores, backoff = tables.value
@@ -310,9 +309,13 @@ def score(docs: DataFrame, model: KatzModel, folder: str, id_col: str = "doc_id"
                 base = np.where(common, unigram[number], 0.0) if len(words) else np.zeros(len(stream))
                 weight = np.where(before >= 0, backoff[before], 0.0) if len(words) else base
                 full = np.where(held >= 0, pair_scores[held], base + weight) if len(pairs) else base + weight
-                open_pairs = held < 0
-                lists = []
-                for values, chosen in ((stream.astype(np.int64), ~common), (keys, open_pairs)):
+                lists, rare = [], keys < 0
+                for values, chosen in (
+                    (stream.astype(np.int64), ~common),
+                    (keys, (held < 0) & ~rare),
+                    (keys, rare & (before >= 0)),
+                    (keys, rare & (before < 0)),
+                ):
                     offsets = np.concatenate(([0], np.cumsum(np.bincount(text[chosen], minlength=len(texts)))))
                     lists.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values[chosen])))
                 sums = [np.bincount(text, v, len(texts)) for v in (common, base, full)]
@@ -326,13 +329,13 @@ def score(docs: DataFrame, model: KatzModel, folder: str, id_col: str = "doc_id"
                         pa.array(sums[2]),
                         *lists,
                     ],
-                    names=["row", "key", "tokens", "known", "base", "full", "rare", "pairs"],
+                    names=["row", "key", "tokens", "known", "base", "full", *looked_up],
                 )
                 done, row = done + len(texts), row + len(texts)
 
     rows = docs.select(F.col(id_col).alias("key"), F.col(text_col).cast("string").alias("text"))
     numbers = {"tokens": T.LongType(), "known": T.LongType(), "base": T.DoubleType(), "full": T.DoubleType()}
-    kinds = numbers | dict.fromkeys(("rare", "pairs"), T.ArrayType(T.LongType()))
+    kinds = numbers | dict.fromkeys(looked_up, T.ArrayType(T.LongType()))
     schema = T.StructType([T.StructField("row", T.LongType()), rows.schema["key"], *(T.StructField(k, t) for k, t in kinds.items())])
     rows.mapInArrow(run, schema).write.parquet(f"{folder}/sums")
     sums = spark.read.parquet(f"{folder}/sums")
@@ -340,16 +343,23 @@ def score(docs: DataFrame, model: KatzModel, folder: str, id_col: str = "doc_id"
     def log_unigram(count: Column) -> Column:
         return F.log10(model.unigram(F.coalesce(count, F.lit(0))))
 
+    def add_up(name: str, found: DataFrame) -> DataFrame:
+        """Sums for each text, written so that the shuffle files of one lookup are gone before the next one starts."""
+        found.groupBy("row").agg(*(F.sum(c).alias(c) for c in found.columns if c != "row")).write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     # Each rare word of a text is also the one before another token, which backs off from it.
     rare = sums.select("row", F.explode("rare").alias("key")).join(model.rare_words, "key", "left")
     weight = F.coalesce("backoff", F.lit(0.0)).alias("gain")
-    rare = rare.select("row", F.col("n").isNotNull().cast("long").alias("hits"), log_unigram(F.col("n")).alias("lower"), weight)
-    others = model.pairs.where(F.col("n") < PAIR_SHARE * model.tokens).select("key", "n", F.lit(0.0).alias("gain"))
-    others = others.union(model.rare_gains().select("key", F.lit(0).cast("long"), "gain"))
-    seen = sums.select("row", F.explode("pairs").alias("key")).join(others, "key").select("row", "key", "n", "gain")
-    seen = _map_arrays(seen, gains, "row long, gain double")
-    found = rare.union(seen.select("row", F.lit(0).cast("long"), F.lit(0.0), "gain")).groupBy("row")
-    found = found.agg(*(F.sum(c).alias(c) for c in ("hits", "lower", "gain")))
+    hits = F.col("n").isNotNull().cast("long").alias("hits")
+    found = add_up("rare-word-sums", rare.select("row", hits, log_unigram(F.col("n")).alias("lower"), weight))
+    others = model.pairs.where(F.col("n") < PAIR_SHARE * model.tokens)
+    seen = sums.select("row", F.explode("pairs").alias("key")).join(others, "key").select("row", "key", "n")
+    found = found.unionByName(add_up("pair-sums", _map_arrays(seen, gains, "row long, gain double")), allowMissingColumns=True)
+    for name in ("after_common", "after_rare"):
+        seen = sums.select("row", F.explode(name).alias("key")).join(model.rare_gains(name == "after_common"), "key")
+        found = found.unionByName(add_up(f"{name}-sums", seen.select("row", "gain")), allowMissingColumns=True)
+    found = found.groupBy("row").agg(*(F.sum(c).alias(c) for c in ("hits", "lower", "gain")))
     more = lambda name: F.coalesce(name, F.lit(0))
     return sums.join(found, "row", "left").select(
         F.col("key").alias(id_col),

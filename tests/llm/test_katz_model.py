@@ -72,3 +72,9 @@ def test_empty_tables(spark, tmp_path):
     row = katz_model.score(documents(spark, [(1, None)]), model, f"{tmp_path}/a").first()
     assert (row.n_tokens, row.n_known) == (1, 0) and np.isfinite(row.score)
     assert katz_model.score(documents(spark, []), model, f"{tmp_path}/b").count() == 0
+
+
+def test_lookups_end_one_by_one(spark, tmp_path):
+    model = katz_model.fit(odd_documents(spark), str(tmp_path))
+    scored = katz_model.score(odd_documents(spark), model, f"{tmp_path}/scores")
+    assert all("/scores/" in f and "sums/" in f for f in scored.inputFiles())  # no table of words or pairs is joined late
