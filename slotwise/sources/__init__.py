@@ -5,6 +5,7 @@ from slotwise.sources.tables import Tables, read_table, read_stream
 from slotwise.sources.sinks import (
     read_partitioned,
     write_partitioned,
+    write_small_folders,
     write_text_documents,
     read_text_documents,
 )
@@ -17,6 +18,7 @@ __all__ = [
     "read_stream",
     "read_partitioned",
     "write_partitioned",
+    "write_small_folders",
     "write_text_documents",
     "read_text_documents",
 ]
