@@ -177,16 +177,16 @@ def _components(docs: DataFrame, id_col: str, text_col: str, folder: str) -> Dat
     found = keyed.select("node", "text").mapInArrow(sketches, "node binary, sketches array<long>")
     found.select("node", F.explode("sketches").alias("sketch")).distinct().write.parquet(f"{folder}/sketches")
     shared = spark.read.parquet(f"{folder}/sketches")
-    # The centre is picked by another order for each sketch, so that texts meet many different ones.
-    order = F.struct(F.xxhash64("node", "sketch").alias("order"), F.col("node").alias("node"))
-    centres = shared.groupBy("sketch").agg(F.min(order)["node"].alias("centre"), F.count("node").alias("texts"))
-    shared.join(centres.where("texts > 1"), "sketch").select("sketch", "node", "centre").write.parquet(f"{folder}/groups")
+    several = shared.groupBy("sketch").agg(F.count("node").alias("texts")).where("texts > 1")
+    shared.join(several, "sketch").write.parquet(f"{folder}/groups")
     groups = spark.read.parquet(f"{folder}/groups")
     texts = _shingle_table(keyed, groups.select("node").distinct(), f"{folder}/texts")
-    pairs = groups.where("node != centre")
-    pairs.select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct().write.parquet(
-        f"{folder}/pairs"
-    )
+    # The centre is the text that meets the most others in all its sketches: of edited copies, the one nearest to all.
+    met = groups.groupBy("node").agg(F.sum("texts").alias("met"))
+    centres = groups.join(met, "node").groupBy("sketch").agg(F.max(F.struct("met", "node"))["node"].alias("centre"))
+    pairs = groups.join(centres, "sketch").where("node != centre")
+    pairs = pairs.groupBy(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b"))
+    pairs.agg(F.count("*").alias("shared")).write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
     links = _link(pairs, texts, f"{folder}/centres")
     classes = connected_components(links, f"{folder}/centre-classes")
@@ -278,16 +278,19 @@ def _share_rare_shingles(texts: DataFrame, folder: str) -> DataFrame:
     left = F.least(F.col("size_x") - F.col("place_x"), F.col("size_y") - F.col("place_y"))
     enough = left * (1 + SIMILARITY) >= SIMILARITY * (F.col("size_x") + F.col("size_y")) - 1e-6
     met = x.join(y, (x["shingle"] == y["shingle"]) & (F.col("class_x") < F.col("class_y")) & enough)
-    return met.select(F.greatest("node_x", "node_y").alias("a"), F.least("node_x", "node_y").alias("b")).distinct()
+    met = met.groupBy(F.greatest("node_x", "node_y").alias("a"), F.least("node_x", "node_y").alias("b"))
+    return met.agg(F.count("*").alias("shared"))
 
 
 def _link(pairs: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
     """Enough of the pairs whose texts are alike to connect all that these pairs connect.
 
-    One pair of each text joins most classes; of the others only those between
-    different classes are left to verify.
+    ``shared`` tells how much the texts of a pair were seen to have in common. Comparing
+    each text with its likeliest partner joins most classes; of the other pairs only
+    those between different classes are left to verify.
     """
-    verified = _verify(pairs.groupBy("a").agg(F.min("b").alias("b")), texts, f"{folder}/first")
+    likeliest = pairs.groupBy("a").agg(F.max(F.struct("shared", "b"))["b"].alias("b"))
+    verified = _verify(likeliest, texts, f"{folder}/first")
     classes = connected_components(verified, f"{folder}/classes")
     label = lambda side: classes.select(F.col("node").alias(side), F.col("component").alias(f"class_{side}"))
     apart = pairs.join(label("a"), "a", "left").join(label("b"), "b", "left")

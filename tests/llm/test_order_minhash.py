@@ -78,6 +78,17 @@ def test_all_texts_of_a_sketch_meet(spark, monkeypatch):
     assert got == {i: i // 2 * 2 for i, _ in rows}
 
 
+def test_copies_of_one_text_are_compared_with_it(spark, monkeypatch):
+    compared, verify = [], order_minhash._verify
+    monkeypatch.setattr(order_minhash, "_verify", lambda pairs, *rest: compared.append(pairs.count()) or verify(pairs, *rest))
+    base = prose(900, 200).split(" ")
+    rows = [(0, " ".join(base))]
+    for i in range(1, 40):  # each copy lacks other words, so it is like the whole text but like few other copies
+        rows.append((i, " ".join(w for at, w in enumerate(base) if at not in {(7 * i + 41 * k) % 200 for k in range(5)})))
+    assert {r.class_id for r in near_duplicates(documents(spark, rows)).collect()} == {0}
+    assert sum(compared) < 4 * len(rows)
+
+
 def test_alike_texts_share_a_rare_shingle():
     pick = random.Random(8)
     for seed in range(60):
