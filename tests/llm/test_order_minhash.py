@@ -84,7 +84,7 @@ def test_copies_of_one_text_are_compared_with_it(spark, monkeypatch):
     base = prose(900, 200).split(" ")
     rows = [(0, " ".join(base))]
     for i in range(1, 40):  # each copy lacks other words, so it is like the whole text but like few other copies
-        rows.append((i, " ".join(w for at, w in enumerate(base) if at not in {(7 * i + 41 * k) % 200 for k in range(5)})))
+        rows.append((i, " ".join(w for at, w in enumerate(base) if at not in {(7 * i + 41 * k) % 200 for k in range(4)})))
     assert {r.class_id for r in near_duplicates(documents(spark, rows)).collect()} == {0}
     assert sum(compared) < 4 * len(rows)
 
