@@ -184,20 +184,22 @@ def _components(docs: DataFrame, id_col: str, text_col: str, folder: str) -> Dat
     # The centre is the text that meets the most others in all its sketches: of edited copies, the one nearest to all.
     met = groups.groupBy("node").agg(F.sum("texts").alias("met"))
     centres = groups.join(met, "node").groupBy("sketch").agg(F.max(F.struct("met", "node"))["node"].alias("centre"))
-    pairs = groups.join(centres, "sketch").where("node != centre")
-    pairs = pairs.groupBy(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b"))
+    pairs = groups.join(centres, "sketch").where("node != centre").groupBy(F.col("node").alias("a"), F.col("centre").alias("b"))
     pairs.agg(F.count("*").alias("shared")).write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
-    links = _link(pairs, texts, f"{folder}/centres")
-    classes = connected_components(links, f"{folder}/centre-classes")
+    alone = pairs.select("*", F.col("a").alias("class_a"), F.col("b").alias("class_b"))
+    classes = connected_components(_link(alone, texts, f"{folder}/centres").select("a", "b"), f"{folder}/centre-classes")
     # A centre may be unlike texts that are alike, so the texts of sketches with several classes are matched anew.
     members = groups.join(classes, "node", "left").select("sketch", "node", F.coalesce("component", "node").alias("class"))
     mixed = members.groupBy("sketch").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least != most")
     members = members.join(mixed, "sketch", "left_semi").select("node", "class").distinct()
     met = _share_rare_shingles(members.join(texts, "node"), f"{folder}/rare")
-    met.join(pairs, ["a", "b"], "left_anti").write.parquet(f"{folder}/rest")
-    links = links.union(_link(spark.read.parquet(f"{folder}/rest"), texts, f"{folder}/others"))
-    classes = connected_components(links, f"{folder}/all-classes")
+    known = pairs.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+    new = (F.greatest("a", "b") == known["high"]) & (F.least("a", "b") == known["low"])
+    met.join(known, new, "left_anti").write.parquet(f"{folder}/rest")
+    links = _link(spark.read.parquet(f"{folder}/rest"), texts, f"{folder}/others")
+    links = links.select(F.col("class_a").alias("a"), F.col("class_b").alias("b"))
+    classes = connected_components(classes.toDF("a", "b").union(links), f"{folder}/all-classes")
     rows = keyed.select("key", "node").join(classes, "node", "left")
     return rows.withColumn("component", F.coalesce("component", "node"))
 
@@ -241,8 +243,9 @@ def _share_rare_shingles(texts: DataFrame, folder: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            for data in batch.column(0).to_pylist():
-                total += np.bincount((labels(np.frombuffer(data, np.uint64)) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+            for texts in byte_slices(batch.column(0).to_pylist()):
+                found = np.concatenate([labels(np.frombuffer(data, np.uint64)) for data in texts])
+                total += np.bincount((found % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["counter", "n"])
 
@@ -278,38 +281,44 @@ def _share_rare_shingles(texts: DataFrame, folder: str) -> DataFrame:
     left = F.least(F.col("size_x") - F.col("place_x"), F.col("size_y") - F.col("place_y"))
     enough = left * (1 + SIMILARITY) >= SIMILARITY * (F.col("size_x") + F.col("size_y")) - 1e-6
     met = x.join(y, (x["shingle"] == y["shingle"]) & (F.col("class_x") < F.col("class_y")) & enough)
-    met = met.groupBy(F.greatest("node_x", "node_y").alias("a"), F.least("node_x", "node_y").alias("b"))
+    met = met.groupBy(*(F.col(f"{c}_{n}").alias(to) for c, n, to in (
+        ("node", "y", "a"), ("node", "x", "b"), ("class", "y", "class_a"), ("class", "x", "class_b"),
+    )))
     return met.agg(F.count("*").alias("shared"))
 
 
 def _link(pairs: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
-    """Enough of the pairs whose texts are alike to connect all that these pairs connect.
+    """Enough of the pairs whose texts are alike to connect all classes that these pairs connect.
 
     ``shared`` tells how much the texts of a pair were seen to have in common. Comparing
-    each text with its likeliest partner joins most classes; of the other pairs only
-    those between different classes are left to verify.
+    each text with its likeliest partner joins most classes. Of the other pairs, those
+    whose classes lead to the same one over at most two of these links are left out.
     """
-    likeliest = pairs.groupBy("a").agg(F.max(F.struct("shared", "b"))["b"].alias("b"))
-    verified = _verify(likeliest, texts, f"{folder}/first")
-    classes = connected_components(verified, f"{folder}/classes")
-    label = lambda side: classes.select(F.col("node").alias(side), F.col("component").alias(f"class_{side}"))
-    apart = pairs.join(label("a"), "a", "left").join(label("b"), "b", "left")
-    apart = apart.where(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b")
-    return verified.union(_verify(apart, texts, f"{folder}/second"))
+    likeliest = pairs.groupBy("a").agg(F.max(F.struct("shared", "b", "class_a", "class_b")).alias("best"))
+    verified = _verify(likeliest.select("a", "best.b", "best.class_a", "best.class_b"), texts, f"{folder}/first")
+    joined = verified.groupBy(F.col("class_a").alias("class")).agg(F.min("class_b").alias("next"))
+    further = joined.select(F.col("class").alias("next"), F.col("next").alias("last"))
+    joined = joined.join(further, "next", "left").select("class", F.coalesce("last", "next").alias("last"))
+    others = pairs.join(likeliest.select("a", F.col("best.b").alias("likeliest")), "a").where("b != likeliest")
+    for side in ("a", "b"):
+        others = others.join(joined.select(F.col("class").alias(f"class_{side}"), F.col("last").alias(f"last_{side}")), f"class_{side}", "left")
+    apart = others.where(F.coalesce("last_a", "class_a") != F.coalesce("last_b", "class_b"))
+    return verified.union(_verify(apart.select(verified.columns), texts, f"{folder}/second"))
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, path: str) -> DataFrame:
-    """The pairs whose texts are alike, written to ``path``."""
+    """The pairs whose texts are alike, with their classes, written to ``path``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sides = (batch.column(c).to_pylist() for c in ("left", "right"))
             passed = [alike(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) for x, y in zip(*sides, strict=True)]
-            yield batch.select(["a", "b"]).filter(pa.array(passed, pa.bool_()))
+            yield batch.select(columns).filter(pa.array(passed, pa.bool_()))
 
+    columns = ["a", "b", "class_a", "class_b"]
     side = lambda key, name: texts.select(F.col("node").alias(key), F.col("shingles").alias(name))
-    both = pairs.join(side("a", "left"), "a").join(side("b", "right"), "b").select("a", "b", "left", "right")
-    both.mapInArrow(compare, "a binary, b binary").write.parquet(path)
+    both = pairs.join(side("a", "left"), "a").join(side("b", "right"), "b").select(*columns, "left", "right")
+    both.mapInArrow(compare, ", ".join(f"{c} binary" for c in columns)).write.parquet(path)
     return pairs.sparkSession.read.parquet(path)
 
 

@@ -130,3 +130,10 @@ def test_components_of_a_long_chain(spark, tmp_path):
     links = [*zip(order[:120], order[1:120]), *zip(order[120:], order[121:]), (500, 500)]
     got = connected_components(spark.createDataFrame(links, "a long, b long"), str(tmp_path))
     assert {r.node: r.component for r in got.collect()} == {n: min(p) for p in (order[:120], order[120:]) for n in p}
+
+
+def test_stars_need_no_round(spark, tmp_path):
+    links = spark.createDataFrame([(n, n // 10 * 10) for n in range(40)], "a long, b long")
+    got = connected_components(links, str(tmp_path))
+    assert {r.node: r.component for r in got.collect()} == {n: n // 10 * 10 for n in range(40)}
+    assert not list(tmp_path.iterdir())
