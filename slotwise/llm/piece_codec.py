@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 SPACE = "▁"
 NO_PAIR = np.int64(2**62)
-#: Words whose ids a worker remembers; beyond it the memory starts afresh.
+#: Words whose ids a task remembers; beyond it the memory starts afresh.
 REMEMBERED_WORDS = 600_000
 #: Characters of text encoded at once.
 SLICE_CHARS = 8_000_000
@@ -107,7 +107,8 @@ class PieceCodec:
         # A run of spaces and what follows is a unit; line feeds stand alone unless a longer piece has one.
         alone = "" if any("\n" in p and len(p) > 1 for p in normal) else "\n"
         self.units = re.compile(f"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+" + f"|{alone}" * bool(alone))
-        self.known: dict[str, tuple[int, ...]] = {}
+        #: Ids of words as 32-bit integers in bytes, a third of what Python numbers take.
+        self.known: dict[str, bytes] = {}
 
     def _build_tables(self, normal: dict[str, int], scores: list[float]) -> None:
         """Symbol of each character; rank and merged symbol of each pair; characters that meet in a piece."""
@@ -134,7 +135,7 @@ class PieceCodec:
         keys[(left < 0) | (right < 0)] = -2
         return self.pairs.find(keys)
 
-    def merge_words(self, words: list[str]) -> list[tuple[int, ...]]:
+    def merge_words(self, words: list[str]) -> list[bytes]:
         """Ids of each word (a run of spaces and what follows), by merge rounds over all words."""
         codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
         ends = np.cumsum([len(w) for w in words])
@@ -172,13 +173,13 @@ class PieceCodec:
         tokens = final[alive]
         counts = np.cumsum(alive)[ends - 1]
         starts = np.append(0, counts[:-1])
-        flat = tokens.tolist()
-        ids = [tuple(flat[i:j]) for i, j in zip(starts.tolist(), counts.tolist(), strict=True)]
+        flat = tokens.astype(np.int32).tobytes()
+        ids = [flat[i:j] for i, j in zip((4 * starts).tolist(), (4 * counts).tolist(), strict=True)]
         for i in np.unique(np.searchsorted(counts, np.flatnonzero(tokens < 0), side="right")).tolist():
-            ids[i] = tuple(self._with_bytes(ids[i]))
+            ids[i] = np.fromiter(self._with_bytes(tokens[starts[i] : counts[i]].tolist()), np.int32).tobytes()
         return ids
 
-    def _with_bytes(self, word: tuple[int, ...]) -> Iterator[int]:
+    def _with_bytes(self, word: list[int]) -> Iterator[int]:
         for i in word:
             if i >= 0:
                 yield i
@@ -194,7 +195,7 @@ class PieceCodec:
         if new:
             self.known.update(zip(new, self.merge_words(new), strict=True))
         known = self.known.__getitem__
-        return [list(chain.from_iterable(map(known, words))) for words in units]
+        return [np.frombuffer(b"".join(map(known, words)), np.int32).tolist() for words in units]
 
     def decode(self, ids: list[int]) -> str:
         """The text of the ids; the space that encoding puts in front is taken off."""
@@ -248,6 +249,7 @@ def encode_and_decode(
                     names=["key", "ids", "decoded"],
                 )
                 done += len(part)
+        pieces.known.clear()  # the worker may live on and serve other steps
 
     rows = docs.select(F.col(id_col).alias("key"), F.col(text_col).cast("string").alias("text"))
     schema = T.StructType(

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from corpus_rows import documents, odd_documents
 
-from slotwise.llm.piece_codec import PieceCodec, encode_and_decode
+from slotwise.llm.piece_codec import PieceCodec, codec, encode_and_decode
 
 
 @pytest.fixture(scope="module")
@@ -36,3 +37,12 @@ def test_decodes_any_ids(model_path):
 def test_empty_table(spark, model_path):
     result = encode_and_decode(documents(spark, []), model_path)
     assert result.columns == ["doc_id", "ids", "decoded"] and result.count() == 0
+
+
+def test_workers_keep_no_words(spark, model_path):
+    def remembered(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"words": [len(codec(model_path).known)]})
+
+    encode_and_decode(odd_documents(spark), model_path).count()
+    assert {r.words for r in spark.range(64).mapInArrow(remembered, "words long").collect()} == {0}
